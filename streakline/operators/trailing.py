@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Fractional measures are accumulated in this exact type.
-EXACT_DECIMAL = T.DecimalType(38, 18)
+# Fractional measures are accumulated in this exact type (values are taken to 12 decimals).
+EXACT_DECIMAL = T.DecimalType(38, 12)
 
 
 def _prepare(rows: DataFrame, keys: list[str], day: str, order: list[str],

@@ -16,7 +16,9 @@ from streakline.constants import (
     GAMES_WINDOW, MIN_GAME_PA, MIN_GAMES, MIN_PA, PA_WINDOW, STRIKEOUT_KINDS, WALK_KINDS,
 )
 from streakline.functions import safe_ratio
-from streakline.operators.trailing import running_before, trailing_as_of, trailing_snapshot
+from streakline.operators.trailing import (
+    EXACT_DECIMAL, running_before, trailing_as_of, trailing_snapshot,
+)
 from streakline.plans.enrich import enhanced_at_bats
 from streakline.session import materialize
 
@@ -36,11 +38,15 @@ def batter_game_rows(enhanced: DataFrame, min_pa: int = MIN_GAME_PA) -> DataFram
         F.count(F.lit(1)).alias("pa"),
         F.count(F.when(F.col("h"), 1)).alias("h"),
         F.count(F.when(F.col("bip"), 1)).alias("bip"),
-        F.coalesce(F.sum("xba"), F.lit(0.0)).alias("xba_sum"),
+        F.coalesce(F.sum(F.col("xba").cast(EXACT_DECIMAL)), F.lit(0).cast(EXACT_DECIMAL)).alias("xba_sum"),
         F.bool_or("tracked").alias("tracked"))
+    # The expected-hit flag compares an exact decimal sum, so it cannot flip with summation order.
     return (games.where(F.col("pa") >= min_pa)
             .withColumn("hg", F.col("h") >= 1)
-            .withColumn("xhg", F.col("xba_sum") >= 1))
+            .withColumn("xhg", F.col("xba_sum") >= 1)
+            .withColumn("xba_sum", F.col("xba_sum").cast("double"))
+            .select("game_date", "game_pk", "home", "batter", "pa", "h", "bip", "xba_sum",
+                    "tracked", "hg", "xhg"))
 
 
 def batter_games(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,9 +72,7 @@ def game_rates(games: DataFrame, split: list[str], n: int = GAMES_WINDOW, suffix
     """Per-game rates over the previous n full games of (batter, *split), as of each morning."""
     s = trailing_snapshot(
         games, ["batter", *split], "game_date", GAME_ORDER, n,
-        {"tg": _flag("tracked"), "hg": _flag("hg"), "xhg": _flag("xhg"), "pa": F.col("pa"),
-         "bip": F.col("bip"), "h": F.col("h"), "xba_sum": F.col("xba_sum")},
-        fractional=("xba_sum",))
+        game_measures(), fractional=("xba_sum",))
     sfx = f"_{n}g{suffix}"
     return s.select(
         "game_date", "batter", *split,
@@ -81,10 +85,22 @@ def game_rates(games: DataFrame, split: list[str], n: int = GAMES_WINDOW, suffix
         safe_ratio("xba_sum", "tg").alias(f"xh_per_g{sfx}"))
 
 
-PA_MEASURES = {"tpa": _flag("tracked"), "bip": _flag("bip"), "h": _flag("h"), "x": F.col("xba")}
-BF_MEASURES = {"tbf": _flag("tracked"), "k": F.col("events").isin(*STRIKEOUT_KINDS).cast("int"),
-               "bb": F.col("events").isin(*WALK_KINDS).cast("int"), "hits": _flag("h"),
-               "x": F.col("xba")}
+def pa_measures() -> dict[str, Column]:
+    """Per-PA measures of a batter: tracked PA, balls in play, hits, expected hits."""
+    return {"tpa": _flag("tracked"), "bip": _flag("bip"), "h": _flag("h"), "x": F.col("xba")}
+
+
+def bf_measures() -> dict[str, Column]:
+    """Per-batter-faced measures of a pitcher: tracked, strikeouts, walks, hits, expected hits."""
+    return {"tbf": _flag("tracked"), "k": F.col("events").isin(*STRIKEOUT_KINDS).cast("int"),
+            "bb": F.col("events").isin(*WALK_KINDS).cast("int"), "hits": _flag("h"),
+            "x": F.col("xba")}
+
+
+def game_measures() -> dict[str, Column]:
+    """Per-game measures of a batter: tracked games, hit games, expected-hit games and totals."""
+    return {"tg": _flag("tracked"), "hg": _flag("hg"), "xhg": _flag("xhg"), "pa": F.col("pa"),
+            "bip": F.col("bip"), "h": F.col("h"), "xba_sum": F.col("xba_sum")}
 
 
 def _pa_columns(s: DataFrame, keys: list[str], sfx: str, as_of: bool = False) -> DataFrame:
@@ -110,7 +126,7 @@ def _bf_columns(s: DataFrame, keys: list[str], sfx: str, as_of: bool = False) ->
 
 def pa_rates(enhanced: DataFrame, keys: list[str], n: int = PA_WINDOW, suffix: str = "") -> DataFrame:
     """Batter per-PA rates over the previous n rows of `keys` (batter first), as of each morning."""
-    s = trailing_snapshot(enhanced, keys, "game_date", PA_ORDER, n, PA_MEASURES, fractional=("x",))
+    s = trailing_snapshot(enhanced, keys, "game_date", PA_ORDER, n, pa_measures(), fractional=("x",))
     return _pa_columns(s, keys, f"_{n}pa{suffix}")
 
 
@@ -125,7 +141,7 @@ def bullpen_rows(enhanced: DataFrame) -> DataFrame:
 
 def bf_rates(rows: DataFrame, keys: list[str], n: int = PA_WINDOW, suffix: str = "") -> DataFrame:
     """Pitching rates over the previous n batters faced by `keys`, as of each morning."""
-    s = trailing_snapshot(rows, keys, "game_date", PA_ORDER, n, BF_MEASURES, fractional=("x",))
+    s = trailing_snapshot(rows, keys, "game_date", PA_ORDER, n, bf_measures(), fractional=("x",))
     return _bf_columns(s, keys, f"_{n}bf{suffix}")
 
 
@@ -182,9 +198,7 @@ def as_of_families(enhanced: DataFrame, as_of: Column) -> dict[str, DataFrame]:
 
     def game_state(split, suffix):
         s = trailing_as_of(games, ["batter", *split], "game_date", GAME_ORDER, GAMES_WINDOW,
-                           {"tg": _flag("tracked"), "hg": _flag("hg"), "xhg": _flag("xhg"),
-                            "pa": F.col("pa"), "bip": F.col("bip"), "h": F.col("h"),
-                            "xba_sum": F.col("xba_sum")}, as_of, fractional=("xba_sum",))
+                           game_measures(), as_of, fractional=("xba_sum",))
         sfx = f"_{GAMES_WINDOW}g{suffix}"
         return s.select("batter", *split, F.col("rows").alias(f"g{sfx}"),
                         safe_ratio("hg", "rows").alias(f"hg_rate{sfx}"),
@@ -195,12 +209,12 @@ def as_of_families(enhanced: DataFrame, as_of: Column) -> dict[str, DataFrame]:
                         safe_ratio("xba_sum", "tg").alias(f"xh_per_g{sfx}"))
 
     def pa_state(keys, suffix):
-        s = trailing_as_of(enhanced, keys, "game_date", PA_ORDER, PA_WINDOW, PA_MEASURES, as_of,
+        s = trailing_as_of(enhanced, keys, "game_date", PA_ORDER, PA_WINDOW, pa_measures(), as_of,
                            fractional=("x",))
         return _pa_columns(s, keys, f"_{PA_WINDOW}pa{suffix}", as_of=True)
 
     def bf_state(rows, keys, suffix):
-        s = trailing_as_of(rows, keys, "game_date", PA_ORDER, PA_WINDOW, BF_MEASURES, as_of,
+        s = trailing_as_of(rows, keys, "game_date", PA_ORDER, PA_WINDOW, bf_measures(), as_of,
                            fractional=("x",))
         return _bf_columns(s, keys, f"_{PA_WINDOW}bf{suffix}", as_of=True)
 
