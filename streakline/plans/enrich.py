@@ -189,9 +189,13 @@ def enhance(at_bats: DataFrame, games: DataFrame, players: DataFrame, coef) -> D
     return ab.select(*ENHANCED_COLUMNS)
 
 
-def enhanced_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The enriched at-bat table computed from the raw sources (lazy plan)."""
-    at_bats = load_at_bats(spark, source_dir)
+def enhanced_at_bats(spark: SparkSession, source_dir: str, feed: DataFrame | None = None) -> DataFrame:
+    """The enriched at-bat table computed from the raw sources (lazy plan).
+
+    `feed` replaces the plate-appearance feed of `source_dir` (e.g. a filtered copy).
+    """
+    feed = read_raw(spark, source_dir, "pa_feed") if feed is None else feed
+    at_bats = at_bats_from_feed(feed)
     players = load_players(spark, source_dir)
     return enhance(at_bats, load_games(spark, source_dir, at_bats), players, hp_coefficients(players))
 

@@ -32,9 +32,10 @@ def quarantined_rows(feed: DataFrame) -> DataFrame:
             .select("game_pk", "at_bat_number", "fetched_at", "events", "reason"))
 
 
-def typed_at_bats(rows: DataFrame) -> DataFrame:
-    """Project loadable feed rows onto the at-bat table columns."""
+def typed_at_bats(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Project loadable feed rows onto the at-bat table columns (plus `extra` feed columns)."""
     return rows.select(
+        *extra,
         "game_pk",
         F.col("at_bat_number").alias("at_bat"),
         "game_date", "batter", "pitcher",
