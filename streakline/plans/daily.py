@@ -29,6 +29,6 @@ def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     recommendations(scored, slate_day).write.mode("overwrite").parquet(f"{published}/decision")
     report = report_grid(scored)
     report.write.mode("overwrite").parquet(f"{published}/report")
-    out = spark.read.parquet(f"{published}/report")
+    out = spark.read.schema(report.schema).parquet(f"{published}/report")
     scored.unpersist()
     return out

@@ -15,6 +15,7 @@ from streakline.functions import event_name
 from streakline.operators.median import exact_median
 from streakline.plans.refresh import at_bats_from_feed, game_table, player_table
 from streakline.schemas import ENHANCED_COLUMNS
+from streakline.session import materialize
 from streakline.sources import read_raw
 
 # Approximate-median accuracy: rank error at most 1/10000 of a group's count.
@@ -161,42 +162,47 @@ def enhance(at_bats: DataFrame, games: DataFrame, players: DataFrame, coef) -> D
     """
     medians = F.broadcast(event_medians(at_bats).select("events", "bip"))
     w_game = Window.partitionBy("game_pk")
-    w_side_batter = Window.partitionBy("game_pk", "home", "batter")
-    ab = (at_bats
-          .withColumn("tracked", F.coalesce(F.sum("xba").over(w_game), F.lit(0.0)) > 0)
-          .withColumn("_first", F.min("at_bat").over(w_side_batter)))
+    first = F.min("at_bat").over(Window.partitionBy("game_pk", "home", "batter"))
+    ab = at_bats.select(
+        "game_pk", "at_bat", "game_date", "batter", "pitcher", "xba", "home", "rhb", "rhp",
+        (F.coalesce(F.sum("xba").over(w_game), F.lit(0.0)) > 0).alias("tracked"),
+        first.alias("_first"), event_name("event_code").alias("events"))
     slot = F.dense_rank().over(Window.partitionBy("game_pk", "home").orderBy("_first"))
-    ab = (ab.withColumn("lineup", F.when(slot <= 9, slot).cast("int"))
-          .withColumn("events", event_name("event_code"))
-          .drop("away_team", "home_team", "_first"))
+    ab = ab.select("*", F.when(slot <= 9, slot).cast("int").alias("lineup"))
     g = games.select("game_pk", "away_team", "home_team", "away_starter", "home_starter", "park_factor")
-    ab = ab.join(g, "game_pk")
     home = F.col("home")
-    ab = (ab.withColumn("team", F.when(home, F.col("home_team")).otherwise(F.col("away_team")))
-          .withColumn("opponent", F.when(home, F.col("away_team")).otherwise(F.col("home_team")))
-          .withColumn("opp_sp", F.when(home, F.col("away_starter")).otherwise(F.col("home_starter")))
-          .withColumn("park_factor", F.coalesce(F.col("park_factor"), F.lit(100)).cast("int"))
-          .withColumn("_year", F.year("game_date")))
+    ab = ab.join(g, "game_pk").select(
+        *[c for c in ab.columns if c != "_first"],
+        F.when(home, F.col("home_team")).otherwise(F.col("away_team")).alias("team"),
+        F.when(home, F.col("away_team")).otherwise(F.col("home_team")).alias("opponent"),
+        F.when(home, F.col("away_starter")).otherwise(F.col("home_starter")).alias("opp_sp"),
+        F.coalesce(F.col("park_factor"), F.lit(100)).cast("int").alias("park_factor"),
+        F.year("game_date").alias("_year"))
     bat = players.select(F.col("year").alias("_year"), F.col("player_id").alias("batter"),
-                         "name", "bats", "hp_to_1b", "speed")
+                         "name", "bats", F.col("hp_to_1b").alias("_hp"), "speed")
     pit = players.select(F.col("year").alias("_year"), F.col("player_id").alias("pitcher"),
                          "throws", F.col("name").alias("opp_sp_name"))
-    ab = ab.join(bat, ["_year", "batter"], "left").join(pit, ["_year", "pitcher"], "left")
-    ab = (ab.withColumn("hp_to_1b", imputed_hp("hp_to_1b", "speed", F.col("rhb"), coef))
-          .withColumn("h", F.col("events").isin(*HIT_KINDS))
-          .join(medians, "events", "left")
-          .withColumn("bip", F.coalesce(F.col("bip"), F.lit(False))))
-    return ab.select(*ENHANCED_COLUMNS)
+    ab = (ab.join(bat, ["_year", "batter"], "left").join(pit, ["_year", "pitcher"], "left")
+          .join(medians, "events", "left"))
+    return ab.select(
+        *[c for c in ENHANCED_COLUMNS if c not in ("hp_to_1b", "h", "bip")],
+        imputed_hp("_hp", "speed", F.col("rhb"), coef).alias("hp_to_1b"),
+        F.col("events").isin(*HIT_KINDS).alias("h"),
+        F.coalesce(F.col("bip"), F.lit(False)).alias("bip"),
+    ).select(*ENHANCED_COLUMNS)
 
 
 def enhanced_at_bats(spark: SparkSession, source_dir: str, feed: DataFrame | None = None) -> DataFrame:
-    """The enriched at-bat table computed from the raw sources (lazy plan).
+    """The enriched at-bat table computed from the raw sources.
 
-    `feed` replaces the plate-appearance feed of `source_dir` (e.g. a filtered copy).
+    `feed` replaces the plate-appearance feed of `source_dir` (e.g. a filtered copy). The
+    current at-bats and the player table each feed several branches (games, medians, the
+    main join; the regression and two joins), so both are written once to the work folder
+    and read back rather than recomputed per branch.
     """
     feed = read_raw(spark, source_dir, "pa_feed") if feed is None else feed
-    at_bats = at_bats_from_feed(feed)
-    players = load_players(spark, source_dir)
+    at_bats = materialize(at_bats_from_feed(feed), "at-bats")
+    players = materialize(load_players(spark, source_dir), "players")
     return enhance(at_bats, load_games(spark, source_dir, at_bats), players, hp_coefficients(players))
 
 

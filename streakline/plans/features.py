@@ -145,17 +145,114 @@ def bf_rates(rows: DataFrame, keys: list[str], n: int = PA_WINDOW, suffix: str =
     return _bf_columns(s, keys, f"_{n}bf{suffix}")
 
 
+# The eight families as (name, entity columns, kind). For one pass over all of them, rows are
+# copied once per family under a generic key (fam, k1, k2, ks): same bytes shuffled as eight
+# separate passes, but one set of stages.
+PA_FAMILIES = [
+    ("batter_pa", ["batter"], "pa", ""),
+    ("batter_pa_hand", ["batter", "rhp"], "pa", "_vs_hp"),
+    ("batter_vs_pitcher", ["batter", "pitcher"], "pa", "_vs_opp_sp"),
+    ("pitcher", ["pitcher"], "bf", ""),
+    ("pitcher_side", ["pitcher", "rhb"], "bf", "_vs_hb"),
+    ("bullpen", ["opponent"], "bf", "_bullpen"),
+]
+GAME_FAMILIES = [("batter_game", [], ""), ("batter_game_home", ["home"], "_home_away")]
+KEY = ["fam", "k1", "k2", "ks"]
+
+
+def _long_key(c: str) -> Column:
+    return F.col(c).cast("long")
+
+
+def _keyed_rows(enhanced: DataFrame) -> DataFrame:
+    """Plate-appearance rows once per PA family, under the generic family key."""
+    measures = {"tracked": _flag("tracked"), "bip": _flag("bip"), "h": _flag("h"),
+                "k": F.col("events").isin(*STRIKEOUT_KINDS).cast("int"),
+                "bb": F.col("events").isin(*WALK_KINDS).cast("int"), "x": F.col("xba")}
+    parts = []
+    for i, (name, keys, _, _) in enumerate(PA_FAMILIES):
+        rows = enhanced
+        if name in ("pitcher", "pitcher_side"):
+            rows = pitcher_rows(enhanced)
+        elif name == "bullpen":
+            rows = bullpen_rows(enhanced)
+        numeric = [k for k in keys if k != "opponent"]
+        k1 = _long_key(numeric[0]) if numeric else F.lit(-1).cast("long")
+        k2 = _long_key(numeric[1]) if len(numeric) > 1 else F.lit(-1).cast("long")
+        ks = F.col("opponent") if "opponent" in keys else F.lit("")
+        parts.append(rows.select(F.lit(i).alias("fam"), k1.alias("k1"), k2.alias("k2"), ks.alias("ks"),
+                                 "game_date", *PA_ORDER, *[e.alias(m) for m, e in measures.items()]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _split_family(s: DataFrame, i: int, keys: list[str], kind: str, sfx: str, as_of: bool) -> DataFrame:
+    part = s.where(F.col("fam") == i)
+    numeric = [k for k in keys if k != "opponent"]
+    cols = []
+    if numeric:
+        cols.append(F.col("k1").alias(numeric[0]))
+    if len(numeric) > 1:
+        typ = "boolean" if numeric[1] in ("rhp", "rhb") else "long"
+        cols.append(F.col("k2").cast(typ).alias(numeric[1]))
+    if "opponent" in keys:
+        cols.append(F.col("ks").alias("opponent"))
+    part = part.select(*([] if as_of else ["game_date"]), *cols, *[c for c in s.columns if c not in (*KEY, "game_date")])
+    if kind == "pa":
+        part = part.withColumnRenamed("tracked", "tpa")
+        return _pa_columns(part, keys, f"_{PA_WINDOW}pa{sfx}", as_of=as_of)
+    part = part.withColumnRenamed("tracked", "tbf").withColumnRenamed("h", "hits")
+    return _bf_columns(part, keys, f"_{PA_WINDOW}bf{sfx}", as_of=as_of)
+
+
+def _keyed_games(games: DataFrame) -> DataFrame:
+    parts = []
+    for i, (_, split, _) in enumerate(GAME_FAMILIES):
+        k2 = _long_key(split[0]) if split else F.lit(-1).cast("long")
+        parts.append(games.select(F.lit(i).alias("fam"), F.col("batter").alias("k1"), k2.alias("k2"),
+                                  F.lit("").alias("ks"), "game_date", *GAME_ORDER, "tracked", "hg", "xhg",
+                                  "pa", "bip", "h", "xba_sum"))
+    return parts[0].unionByName(parts[1])
+
+
+def _split_game_family(s: DataFrame, i: int, split: list[str], sfx: str, as_of: bool) -> DataFrame:
+    part = s.where(F.col("fam") == i)
+    cols = [F.col("k1").alias("batter")] + ([F.col("k2").cast("boolean").alias(split[0])] if split else [])
+    part = part.select(*([] if as_of else ["game_date"]), *cols, "rows", "tg", "hg", "xhg", "pa", "bip", "h", "xba_sum")
+    full = f"_{GAMES_WINDOW}g{sfx}"
+    lead = [] if as_of else ["game_date"]
+    return part.select(
+        *lead, "batter", *split,
+        F.col("rows").alias(f"g{full}"),
+        safe_ratio("hg", "rows").alias(f"hg_rate{full}"),
+        safe_ratio("xhg", "tg").alias(f"xhg_rate{full}"),
+        safe_ratio("pa", "rows").alias(f"pa_per_g{full}"),
+        safe_ratio("bip", "rows").alias(f"bip_per_g{full}"),
+        safe_ratio("h", "rows").alias(f"h_per_g{full}"),
+        safe_ratio("xba_sum", "tg").alias(f"xh_per_g{full}"))
+
+
+def _game_measures_keyed() -> dict[str, Column]:
+    return {"tg": _flag("tracked"), "hg": _flag("hg"), "xhg": _flag("xhg"), "pa": F.col("pa"),
+            "bip": F.col("bip"), "h": F.col("h"), "xba_sum": F.col("xba_sum")}
+
+
+def _keyed_measures() -> dict[str, Column]:
+    return {m: F.col(m) for m in ["tracked", "bip", "h", "k", "bb", "x"]}
+
+
 def _families(enhanced: DataFrame, games: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "batter_game": game_rates(games, []),
-        "batter_game_home": game_rates(games, ["home"], suffix="_home_away"),
-        "batter_pa": pa_rates(enhanced, ["batter"]),
-        "batter_pa_hand": pa_rates(enhanced, ["batter", "rhp"], suffix="_vs_hp"),
-        "batter_vs_pitcher": pa_rates(enhanced, ["batter", "pitcher"], suffix="_vs_opp_sp"),
-        "pitcher": bf_rates(pitcher_rows(enhanced), ["pitcher"]),
-        "pitcher_side": bf_rates(pitcher_rows(enhanced), ["pitcher", "rhb"], suffix="_vs_hb"),
-        "bullpen": bf_rates(bullpen_rows(enhanced), ["opponent"], suffix="_bullpen"),
-    }
+    """All eight morning snapshots from two passes of the trailing operator."""
+    pa = materialize(trailing_snapshot(_keyed_rows(enhanced), KEY, "game_date", PA_ORDER, PA_WINDOW,
+                                       _keyed_measures(), fractional=("x",)), "pa-families")
+    g = materialize(trailing_snapshot(_keyed_games(games), KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
+                                      _game_measures_keyed(), fractional=("xba_sum",)), "game-families")
+    out = {name: _split_family(pa, i, keys, kind, sfx, False) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
+    for i, (name, split, sfx) in enumerate(GAME_FAMILIES):
+        out[name] = _split_game_family(g, i, split, sfx, False)
+    return out
 
 
 def trailing_batter_game(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,39 +292,14 @@ def trailing_bullpen(spark: SparkSession, source_dir: str) -> DataFrame:
 def as_of_families(enhanced: DataFrame, as_of: Column) -> dict[str, DataFrame]:
     """Each family's state after all rows before `as_of`, one row per entity."""
     games = batter_game_rows(enhanced)
-
-    def game_state(split, suffix):
-        s = trailing_as_of(games, ["batter", *split], "game_date", GAME_ORDER, GAMES_WINDOW,
-                           game_measures(), as_of, fractional=("xba_sum",))
-        sfx = f"_{GAMES_WINDOW}g{suffix}"
-        return s.select("batter", *split, F.col("rows").alias(f"g{sfx}"),
-                        safe_ratio("hg", "rows").alias(f"hg_rate{sfx}"),
-                        safe_ratio("xhg", "tg").alias(f"xhg_rate{sfx}"),
-                        safe_ratio("pa", "rows").alias(f"pa_per_g{sfx}"),
-                        safe_ratio("bip", "rows").alias(f"bip_per_g{sfx}"),
-                        safe_ratio("h", "rows").alias(f"h_per_g{sfx}"),
-                        safe_ratio("xba_sum", "tg").alias(f"xh_per_g{sfx}"))
-
-    def pa_state(keys, suffix):
-        s = trailing_as_of(enhanced, keys, "game_date", PA_ORDER, PA_WINDOW, pa_measures(), as_of,
-                           fractional=("x",))
-        return _pa_columns(s, keys, f"_{PA_WINDOW}pa{suffix}", as_of=True)
-
-    def bf_state(rows, keys, suffix):
-        s = trailing_as_of(rows, keys, "game_date", PA_ORDER, PA_WINDOW, bf_measures(), as_of,
-                           fractional=("x",))
-        return _bf_columns(s, keys, f"_{PA_WINDOW}bf{suffix}", as_of=True)
-
-    return {
-        "batter_game": game_state([], ""),
-        "batter_game_home": game_state(["home"], "_home_away"),
-        "batter_pa": pa_state(["batter"], ""),
-        "batter_pa_hand": pa_state(["batter", "rhp"], "_vs_hp"),
-        "batter_vs_pitcher": pa_state(["batter", "pitcher"], "_vs_opp_sp"),
-        "pitcher": bf_state(pitcher_rows(enhanced), ["pitcher"], ""),
-        "pitcher_side": bf_state(pitcher_rows(enhanced), ["pitcher", "rhb"], "_vs_hb"),
-        "bullpen": bf_state(bullpen_rows(enhanced), ["opponent"], "_bullpen"),
-    }
+    pa = trailing_as_of(_keyed_rows(enhanced), KEY, "game_date", PA_ORDER, PA_WINDOW, _keyed_measures(),
+                        as_of, fractional=("x",))
+    g = trailing_as_of(_keyed_games(games), KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
+                       _game_measures_keyed(), as_of, fractional=("xba_sum",))
+    out = {name: _split_family(pa, i, keys, kind, sfx, True) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
+    for i, (name, split, sfx) in enumerate(GAME_FAMILIES):
+        out[name] = _split_game_family(g, i, split, sfx, True)
+    return out
 
 
 # ---------------------------------------------------------------- labels and model input

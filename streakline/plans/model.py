@@ -35,7 +35,7 @@ from streakline.session import materialize, work_dir
 from streakline.sources import read_raw
 
 LABEL = "label"
-REG_PARAMS = [0.0001, 0.001, 0.01, 0.1, 1.0]
+REG_PARAMS = [0.0, 0.001, 0.01, 0.1]
 
 
 def model_root(spark: SparkSession, source_dir: str) -> str:
@@ -190,7 +190,7 @@ def hit_probability() -> F.Column:
     return vector_to_array(F.col("probability")).getItem(1)
 
 
-def fit_hit_model(rows: DataFrame, split: DataFrame, parallelism: int = 4) -> PipelineModel:
+def fit_hit_model(rows: DataFrame, split: DataFrame, parallelism: int = 8) -> PipelineModel:
     """Scale (all rows) -> assemble -> PCA (train rows) -> cross-validated logistic regression."""
     moments = feature_moments(rows)
     scaler = scaler_stage(moments)

@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -51,12 +52,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the reliable checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write `df` as Parquet below the shared work folder and continue from the written copy.
 
     Used where one intermediate feeds several branches of a plan: the branches read the
-    stored rows instead of recomputing the whole lineage, and a lost executor cannot force
-    a recomputation from the raw inputs.
+    stored rows (with column pruning and pushed filters) instead of recomputing the lineage,
+    and a lost executor cannot force a recomputation from the raw inputs. Unlike an RDD
+    checkpoint, the plan runs once.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
