@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from streakline.plans import enrich, enrich_sql, features, features_sql, refresh, refresh_sql
+from streakline.plans import (
+    backtest, backtest_sql, calendar, calendar_sql, enrich, enrich_sql, features, features_sql, refresh,
+    refresh_sql, slate, slate_sql, store, store_sql,
+)
 
 CASES = [
     ("refresh_at_bats", refresh.refresh_at_bats, refresh_sql.REFRESH_AT_BATS_SQL),
@@ -48,3 +51,35 @@ def test_job_matches_reference_sql(spark, sf001, name, job, sql):
 def test_model_input_matches_reference_sql(spark, sf01):
     n = assert_same_rows(features.build_model_input(spark, sf01), features_sql.BUILD_MODEL_INPUT_SQL, sf01)
     assert n > 0
+
+
+MORE_CASES_SF001 = [
+    ("month_bounds", calendar.month_bounds, calendar_sql.MONTH_BOUNDS_SQL),
+    ("season_bounds", calendar.season_bounds, calendar_sql.SEASON_BOUNDS_SQL),
+    ("backfill_year", calendar.backfill_year, calendar_sql.BACKFILL_YEAR_SQL),
+    ("todays_slate", slate.todays_slate, slate_sql.TODAYS_SLATE_SQL),
+    ("asof_state", slate.asof_state, slate_sql.ASOF_STATE_SQL),
+    ("past_day_slate", slate.past_day_slate, slate_sql.PAST_DAY_SLATE_SQL),
+    ("refresh_counts", store.refresh_counts, store_sql.REFRESH_COUNTS_SQL),
+    ("daily_refresh", store.daily_refresh, store_sql.DAILY_REFRESH_SQL),
+    ("rebuild_all_seasons", store.rebuild_all_seasons, store_sql.REBUILD_ALL_SEASONS_SQL),
+]
+
+BACKTEST_CASES_SF01 = [
+    ("top2_per_day", backtest.top2_per_day, backtest_sql.TOP2_PER_DAY_SQL),
+    ("backtest_daily", backtest.backtest_daily, backtest_sql.BACKTEST_DAILY_SQL),
+    ("streaks", backtest.streaks, backtest_sql.STREAKS_SQL),
+    ("streak_histogram", backtest.streak_histogram, backtest_sql.STREAK_HISTOGRAM_SQL),
+    ("backtest_summary", backtest.backtest_summary, backtest_sql.BACKTEST_SUMMARY_SQL),
+    ("todays_slate_sf01", slate.todays_slate, slate_sql.TODAYS_SLATE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES_SF001, ids=[c[0] for c in MORE_CASES_SF001])
+def test_more_jobs_match_reference_sql(spark, sf001, name, job, sql):
+    assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("name,job,sql", BACKTEST_CASES_SF01, ids=[c[0] for c in BACKTEST_CASES_SF01])
+def test_backtest_matches_reference_sql(spark, sf01, name, job, sql):
+    assert assert_same_rows(job(spark, sf01), sql, sf01) > 0
