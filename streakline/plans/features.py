@@ -289,12 +289,46 @@ def trailing_bullpen(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- as-of state for one date
 
-def as_of_families(enhanced: DataFrame, as_of: Column) -> dict[str, DataFrame]:
-    """Each family's state after all rows before `as_of`, one row per entity."""
+def family_keys(slate: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (fam, k1, k2, ks) keys a set of slate rows needs from each PA and game family.
+
+    Slate rows carry batter, home, rhp, rhb, opp_sp and opponent; the key tables are as
+    large as the slate (one day of games), so they are broadcast.
+    """
+    minus = F.lit(-1).cast("long")
+    pa_parts = [
+        (0, F.col("batter"), minus, F.lit("")),
+        (1, F.col("batter"), F.col("rhp").cast("long"), F.lit("")),
+        (2, F.col("batter"), F.col("opp_sp"), F.lit("")),
+        (3, F.col("opp_sp"), minus, F.lit("")),
+        (4, F.col("opp_sp"), F.col("rhb").cast("long"), F.lit("")),
+        (5, minus, minus, F.col("opponent")),
+    ]
+    pa = None
+    for i, k1, k2, ks in pa_parts:
+        part = slate.select(F.lit(i).alias("fam"), k1.cast("long").alias("k1"), k2.alias("k2"), ks.alias("ks"))
+        pa = part if pa is None else pa.unionByName(part)
+    g = slate.select(F.lit(0).alias("fam"), F.col("batter").alias("k1"), minus.alias("k2"), F.lit("").alias("ks")) \
+        .unionByName(slate.select(F.lit(1).alias("fam"), F.col("batter").alias("k1"),
+                                  F.col("home").cast("long").alias("k2"), F.lit("").alias("ks")))
+    return F.broadcast(pa.distinct()), F.broadcast(g.distinct())
+
+
+def as_of_families(enhanced: DataFrame, as_of: Column, slate: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Each family's state after all rows before `as_of`, one row per entity.
+
+    With `slate`, only the entities those rows need are kept before any shuffle, so scoring
+    one day reads every at-bat once but aggregates only the day's batters, starters and teams.
+    """
     games = batter_game_rows(enhanced)
-    pa = trailing_as_of(_keyed_rows(enhanced), KEY, "game_date", PA_ORDER, PA_WINDOW, _keyed_measures(),
+    pa_rows, game_rows = _keyed_rows(enhanced), _keyed_games(games)
+    if slate is not None:
+        pa_keys, game_keys = family_keys(slate)
+        pa_rows = pa_rows.join(pa_keys, KEY, "left_semi")
+        game_rows = game_rows.join(game_keys, KEY, "left_semi")
+    pa = trailing_as_of(pa_rows, KEY, "game_date", PA_ORDER, PA_WINDOW, _keyed_measures(),
                         as_of, fractional=("x",))
-    g = trailing_as_of(_keyed_games(games), KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
+    g = trailing_as_of(game_rows, KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
                        _game_measures_keyed(), as_of, fractional=("xba_sum",))
     out = {name: _split_family(pa, i, keys, kind, sfx, True) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
     for i, (name, split, sfx) in enumerate(GAME_FAMILIES):

@@ -30,12 +30,12 @@ from streakline.operators.islands import streak_runs
 from streakline.plans.backtest import daily_results, streak_histogram_rows, summary_row, top_picks
 from streakline.plans.enrich import enhanced_at_bats
 from streakline.plans.features import FEATURES, build_model_input
-from streakline.plans.slate import past_slate_rows, slate_date_value, slate_features, todays_slate_for
+from streakline.plans.slate import past_slate_rows, slate_date_value, slate_features_with
 from streakline.session import materialize, work_dir
 from streakline.sources import read_raw
 
 LABEL = "label"
-REG_PARAMS = [0.0, 0.001, 0.01, 0.1]
+REG_PARAMS = [0.0, 0.01, 0.1]
 
 
 def model_root(spark: SparkSession, source_dir: str) -> str:
@@ -199,7 +199,7 @@ def fit_hit_model(rows: DataFrame, split: DataFrame, parallelism: int = 8) -> Pi
     train = assembler.transform(scaler.transform(data.where(~F.col("is_test")))).cache()
     k = components_needed(explained_variance(train))
     pca = PCA(k=k, inputCol="features", outputCol="pcs").fit(train)
-    lr = LogisticRegression(featuresCol="pcs", labelCol=LABEL, standardization=False, maxIter=100)
+    lr = LogisticRegression(featuresCol="pcs", labelCol=LABEL, standardization=False, maxIter=50)
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=CV_FOLDS, seed=SEED,
                         evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
@@ -362,12 +362,10 @@ def score_rows(model: PipelineModel | None, features: DataFrame) -> DataFrame:
 
 def score_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score each eligible slate batter with the saved hit model and rank by probability."""
-    feats = slate_features(spark, source_dir)
-    day = slate_date_value(read_raw(spark, source_dir, "slate_units"))
-    slate = todays_slate_for(spark, source_dir, day).select(
-        "game_pk", "batter", "name", "lineup", "opp_sp_name", "game_time")
+    feats = materialize(slate_features_with(spark, source_dir, keep=("name", "lineup", "opp_sp_name", "game_time")),
+                        "slate-features")
     scored = score_rows(None if feats.isEmpty() else load_hit_model(spark, source_dir), feats)
-    out = rank_by_probability(scored.join(slate, ["game_pk", "batter"]))
+    out = rank_by_probability(scored)
     return out.select("game_date", "game_pk", "home", "team", "opponent", "batter", "name", "lineup",
                       "opp_sp_name", "game_time", "p", "rank")
 

@@ -110,13 +110,17 @@ def _zero_fill(df: DataFrame, cols: list[str]) -> DataFrame:
         .fillna(0.0, subset=[c for c in cols if not c.startswith(("g_", "pa_", "bf_"))])
 
 
-def slate_feature_rows(slate: DataFrame, enhanced: DataFrame, day) -> DataFrame:
-    """The 36 features of each slate batter from at-bats before `day` (missing history: zeros)."""
-    fam = as_of_families(enhanced, F.lit(day).cast("date"))
+def slate_feature_rows(slate: DataFrame, enhanced: DataFrame, day, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 36 features of each slate batter from at-bats before `day` (missing history: zeros).
+
+    `keep` names further slate columns to carry into the result (e.g. name, game_time).
+    """
     bats, throws = F.col("bats"), F.col("throws")
     base = (slate.where(F.col("opp_sp").isNotNull() & (F.col("opp_sp") != 0))
             .withColumn("rhp", F.coalesce(throws == "R", F.lit(False)))
             .withColumn("rhb", F.coalesce((bats == "R") | ((bats == "S") & (throws == "L")), F.lit(False))))
+    base = materialize(base, "slate")
+    fam = as_of_families(enhanced, F.lit(day).cast("date"), slate=base)
 
     def attach(df: DataFrame, table: DataFrame, on: list[str], rename: dict[str, str] | None = None) -> DataFrame:
         t = table.withColumnsRenamed(rename or {})
@@ -131,21 +135,25 @@ def slate_feature_rows(slate: DataFrame, enhanced: DataFrame, day) -> DataFrame:
     df = attach(df, fam["pitcher_side"], ["opp_sp", "rhb"], {"pitcher": "opp_sp"})
     df = attach(df, fam["bullpen"], ["opponent"])
     df = attach(df, fam["batter_vs_pitcher"], ["batter", "opp_sp"], {"pitcher": "opp_sp"})
-    df = df.drop("hp_to_1b").join(latest_hp(enhanced), "batter", "left")
+    slate_batters = F.broadcast(base.select("batter").distinct())
+    hp = latest_hp(enhanced.join(slate_batters, "batter", "left_semi"))
+    df = df.drop("hp_to_1b").join(hp, "batter", "left")
     df = apply_thresholds(df)
     out = df.select("game_date", "game_pk", "home", "team", "opponent", "opp_sp", "batter",
-                    *[F.col(f).cast("double").alias(f) for f in FEATURES])
-    return out.na.drop("any")
+                    *[F.col(f).cast("double").alias(f) for f in FEATURES], *keep)
+    return out.na.drop("any", subset=[c for c in out.columns if c not in keep])
 
 
-def slate_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def slate_features_with(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     units = read_raw(spark, source_dir, "slate_units")
     day = slate_date_value(units)
     slate = todays_slate_for(spark, source_dir, day)
-    enhanced = materialize(enhanced_at_bats(spark, source_dir))
-    if day is None:
-        return slate_feature_rows(slate, enhanced, "1970-01-01")
-    return slate_feature_rows(slate, enhanced, day)
+    enhanced = materialize(enhanced_at_bats(spark, source_dir), "enhanced")
+    return slate_feature_rows(slate, enhanced, "1970-01-01" if day is None else day, keep)
+
+
+def slate_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return slate_features_with(spark, source_dir)
 
 
 # ---------------------------------------------------------------- a past day rebuilt from at-bats
