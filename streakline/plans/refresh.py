@@ -164,8 +164,15 @@ def starting_pitchers(spark: SparkSession, source_dir: str) -> DataFrame:
 def since_scan(spark: SparkSession, source_dir: str, from_date: str = "2023-01-01") -> DataFrame:
     """At-bats of the games played on or after `from_date`.
 
-    Games are selected by date first (the date filter reaches the scan), and at-bats are
-    then restricted to those games by a semi join, never by a collected id list.
+    A game can only be dated on or after `from_date` if some feed row of it is, so candidate
+    games come from a scan with the date predicate pushed into Parquet; only their rows are
+    then read in full, and the game table's own date decides. At-bats are restricted by semi
+    joins, never by a collected id list.
     """
-    games = refresh_games(spark, source_dir).where(F.col("game_date") >= F.lit(from_date).cast("date"))
-    return refresh_at_bats(spark, source_dir).join(games.select("game_pk"), "game_pk", "left_semi")
+    d = F.lit(from_date).cast("date")
+    feed = read_raw(spark, source_dir, "pa_feed")
+    candidates = feed.where(F.col("game_date") >= d).select("game_pk").distinct()
+    at_bats = at_bats_from_feed(feed.join(candidates, "game_pk", "left_semi"))
+    games = (at_bats.groupBy("game_pk").agg(F.min_by("game_date", "at_bat").alias("game_date"))
+             .where(F.col("game_date") >= d))
+    return at_bats.join(games.select("game_pk"), "game_pk", "left_semi")

@@ -135,6 +135,9 @@ def feed_known_before(feed: DataFrame, as_of: str, seasons: list[int]) -> DataFr
     window (opening day to the earlier of 6 October and the day before `as_of`)."""
     d = F.lit(as_of).cast("date")
     y = F.year("game_date")
+    # Plain date bounds first, so the scan can skip row groups outside the refreshed seasons.
+    lo, hi = f"{min(seasons)}-01-01", f"{max(seasons)}-12-31"
+    feed = feed.where(F.col("game_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     return feed.where((F.col("fetched_at") < d.cast("timestamp")) & y.isin(seasons)
                       & (F.col("game_date") >= season_start(y))
                       & (F.col("game_date") <= F.least(season_end(y), F.date_sub(d, 1))))
