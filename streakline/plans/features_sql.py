@@ -207,3 +207,14 @@ MODEL_INPUT_ALL = (*ENHANCED_ALL, BATTER_GAMES_CTES, GAME_DAYS_CTES, TBG_CTE, TB
                    TBPH_CTE, TBVP_CTE, TP_CTE, TPS_CTE, TBULL_CTE, MODEL_INPUT_CTES)
 
 BUILD_MODEL_INPUT_SQL = with_ctes(*MODEL_INPUT_ALL, "SELECT * FROM model_input")
+
+BATTER_HIT_STREAKS_SQL = with_ctes(*ENHANCED_ALL, BATTER_GAMES_CTES, """
+marked AS (
+  SELECT batter, game_date, hg,
+    sum(CASE WHEN hg THEN 0 ELSE 1 END) OVER (PARTITION BY batter ORDER BY game_date, game_pk, home
+                                             ROWS UNBOUNDED PRECEDING) AS isl
+  FROM batter_games
+)
+SELECT batter, min(game_date) AS start_date, max(game_date) AS end_date, count(*) AS games
+FROM marked WHERE hg GROUP BY batter, isl
+""")

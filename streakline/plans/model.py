@@ -279,7 +279,9 @@ def random_forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = materialize(build_model_input(spark, source_dir))
     if rows.isEmpty():
         return spark.createDataFrame([], "feature string, importance double, importance_sd double")
-    imp, _, _ = forest_importance(rows, split_dates(rows), f"{model_root(spark, source_dir)}/forest")
+    root = model_root(spark, source_dir)
+    imp, report, _ = forest_importance(rows, split_dates(rows), f"{root}/forest")
+    report.write.mode("overwrite").parquet(f"{root}/forest_accuracy")
     return imp
 
 

@@ -23,8 +23,7 @@ from streakline.operators.replace import (
 )
 from streakline.plans.enrich import enhanced_at_bats
 from streakline.plans.refresh import (
-    at_bats_from_feed, current_at_bats, game_table, player_table, quarantined_rows, typed_at_bats,
-    with_event_check,
+    at_bats_from_feed, current_at_bats, game_table, player_table, quarantined_rows, with_event_check,
 )
 from streakline.schemas import AT_BAT_COLUMNS, ENHANCED_COLUMNS, GAME_COLUMNS, PLAYER_COLUMNS
 from streakline.session import work_dir
@@ -81,6 +80,19 @@ def refresh_players_store(people_docs: DataFrame, sprint_speed: DataFrame, seaso
                               _staging(spark, store, "players"), name="players")
 
 
+def write_refresh_log(spark: SparkSession, store: str, run: str, counts: list[RefreshCounts],
+                      quarantined: int | None = None) -> None:
+    """Report rows deleted and added per table (and quarantined rows) for one run.
+
+    One folder per run label, overwritten when the same run is repeated.
+    """
+    rows = [(c.table, c.deleted, c.added) for c in counts]
+    if quarantined is not None:
+        rows.append(("quarantine_at_bats", 0, quarantined))
+    spark.createDataFrame(rows, "table string, deleted long, added long") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{store}/refresh_log/run={run}")
+
+
 def stored_table(spark: SparkSession, store: str, name: str, columns: list[str]) -> DataFrame | None:
     df = read_stored(spark, f"{store}/{name}")
     return None if df is None else df.select(*columns)
@@ -89,7 +101,8 @@ def stored_table(spark: SparkSession, store: str, name: str, columns: list[str])
 def refresh_at_bats_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the at-bat refresh over the whole feed into the store; return the stored table."""
     store = store_root(spark, source_dir, "refresh")
-    refresh_at_bats_store(read_raw(spark, source_dir, "pa_feed"), store)
+    counts, quarantined = refresh_at_bats_store(read_raw(spark, source_dir, "pa_feed"), store)
+    write_refresh_log(spark, store, "at_bats", [counts], quarantined)
     return stored_table(spark, store, "at_bats", AT_BAT_COLUMNS)
 
 
@@ -98,15 +111,16 @@ def refresh_players_table(spark: SparkSession, source_dir: str) -> DataFrame:
     store = store_root(spark, source_dir, "refresh")
     people, speed = read_raw(spark, source_dir, "people_docs"), read_raw(spark, source_dir, "sprint_speed")
     seasons = sorted(r[0] for r in people.select("season").union(speed.select("season")).distinct().collect())
-    refresh_players_store(people, speed, seasons, store)
+    write_refresh_log(spark, store, "players", [refresh_players_store(people, speed, seasons, store)])
     return stored_table(spark, store, "players", PLAYER_COLUMNS)
 
 
 def refresh_games_table(spark: SparkSession, source_dir: str) -> DataFrame:
     store = store_root(spark, source_dir, "refresh")
     at_bats = at_bats_from_feed(read_raw(spark, source_dir, "pa_feed"))
-    refresh_games_store(at_bats, read_raw(spark, source_dir, "schedule_docs"),
-                        read_raw(spark, source_dir, "park_pages"), store)
+    counts = refresh_games_store(at_bats, read_raw(spark, source_dir, "schedule_docs"),
+                                 read_raw(spark, source_dir, "park_pages"), store)
+    write_refresh_log(spark, store, "games", [counts])
     return stored_table(spark, store, "games", GAME_COLUMNS)
 
 
@@ -147,7 +161,7 @@ def run_daily_refresh(spark: SparkSession, source_dir: str, store: str, as_of: s
     """Refresh at-bats, games and players of the seasons due on `as_of` into `store`."""
     seasons = refreshed_seasons(as_of)
     feed = feed_known_before(read_raw(spark, source_dir, "pa_feed"), as_of, seasons)
-    ab_counts, _ = refresh_at_bats_store(feed, store)
+    ab_counts, quarantined = refresh_at_bats_store(feed, store)
     stored_ab = stored_table(spark, store, "at_bats", AT_BAT_COLUMNS)
     current = stored_ab.where(F.year("game_date").isin(seasons))
     incoming_games = at_bats_from_feed(feed).select("game_pk").distinct()
@@ -156,7 +170,9 @@ def run_daily_refresh(spark: SparkSession, source_dir: str, store: str, as_of: s
                                        read_raw(spark, source_dir, "park_pages"), store)
     players_counts = refresh_players_store(read_raw(spark, source_dir, "people_docs"),
                                            read_raw(spark, source_dir, "sprint_speed"), seasons, store)
-    return [ab_counts, games_counts, players_counts]
+    counts = [ab_counts, games_counts, players_counts]
+    write_refresh_log(spark, store, f"daily-{as_of}", counts, quarantined)
+    return counts
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, as_of: str = "2024-09-16") -> DataFrame:

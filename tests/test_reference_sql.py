@@ -32,6 +32,7 @@ CASES = [
     ("batter_games", features.batter_games, features_sql.BATTER_GAMES_SQL),
     ("game_days", features.game_days, features_sql.GAME_DAYS_SQL),
     ("batter_running_totals", features.batter_running_totals, features_sql.BATTER_RUNNING_TOTALS_SQL),
+    ("batter_hit_streaks", features.batter_hit_streaks, features_sql.BATTER_HIT_STREAKS_SQL),
     ("trailing_batter_game", features.trailing_batter_game, features_sql.TRAILING_BATTER_GAME_SQL),
     ("trailing_batter_game_home", features.trailing_batter_game_home, features_sql.TRAILING_BATTER_GAME_HOME_SQL),
     ("trailing_batter_pa", features.trailing_batter_pa, features_sql.TRAILING_BATTER_PA_SQL),
