@@ -285,12 +285,33 @@ def random_forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return imp
 
 
+NETWORK_ITERATIONS = [5, 10, 20, 40, 80]
+
+
 def network_model(rows: DataFrame, split: DataFrame, path: str | None = None, hidden: int = 100):
-    """Feed-forward network (one hidden layer) on scaled rows: (report, scored rows)."""
+    """Feed-forward network (one hidden layer) on scaled rows: (report, scored rows).
+
+    MLlib's network has no weight penalty, so training is stopped early: the iteration
+    budget is chosen by accuracy on a validation share of the training dates (never the
+    test dates), then the network is refitted on all training rows.
+    """
     data = _scaled_vectors(rows, split).cache()
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol=LABEL,
-                                         layers=[len(FEATURES), hidden, 2], seed=SEED, maxIter=200)
-    model = mlp.fit(data.where(~F.col("is_test")))
+    train = data.where(~F.col("is_test"))
+    inner = split_dates(train, test_share=0.2, seed=SEED + 1).withColumnRenamed("is_test", "_val")
+    tuned = train.join(F.broadcast(inner), "game_date")
+
+    def net(iterations: int) -> MultilayerPerceptronClassifier:
+        return MultilayerPerceptronClassifier(featuresCol="features", labelCol=LABEL,
+                                              layers=[len(FEATURES), hidden, 2], seed=SEED,
+                                              maxIter=iterations)
+    best_iter, best_acc = NETWORK_ITERATIONS[0], -1.0
+    fit_rows, val_rows = tuned.where(~F.col("_val")), tuned.where(F.col("_val"))
+    for iterations in NETWORK_ITERATIONS:
+        scored_val = net(iterations).fit(fit_rows).transform(val_rows)
+        acc = scored_val.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
+        if acc is not None and acc > best_acc:
+            best_iter, best_acc = iterations, acc
+    model = net(best_iter).fit(train)
     if path:
         model.write().overwrite().save(path)
     scored = model.transform(data).withColumn("p", hit_probability())

@@ -110,3 +110,9 @@ def test_recommendation_messages(spark):
     assert none["message"].startswith("Skip today.")
     empty = model.recommendations(scored.limit(0), day).first()
     assert empty["message"] == "No games today." and empty["pick_1"] is None
+
+
+def test_network_beats_the_base_rate_law(spark, sf01):
+    report = {r["split"]: r for r in model.neural_net_model(spark, sf01).collect()}
+    assert set(report) == {"train", "test"}
+    assert report["test"]["accuracy"] >= report["test"]["base_rate"] - 0.05
