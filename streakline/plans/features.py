@@ -9,7 +9,7 @@ trailing operator; every value uses only rows of earlier game dates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakline.constants import (
@@ -69,13 +69,12 @@ def batter_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def hit_streak_runs(games: DataFrame) -> DataFrame:
     """Each batter's runs of consecutive full games with a hit (a hitless full game ends a run).
 
-    Windows are per batter over one row per full game, a size bounded by a career.
+    A run is identified by the number of hitless games before it, counted with the running
+    totals operator (windows per batter-day only), so no batter's history goes to one task.
     """
-    daily = games.select("batter", "game_date", "game_pk", "home",
-                         F.col("hg").cast("long").alias("result"))
-    w = Window.partitionBy("batter").orderBy("game_date", "game_pk", "home").rowsBetween(Window.unboundedPreceding, 0)
-    marked = daily.withColumn("_island", F.sum(1 - F.col("result")).over(w))
-    return (marked.where(F.col("result") > 0).groupBy("batter", "_island")
+    marked = running_before(games, ["batter"], "game_date", GAME_ORDER,
+                            {"_island": (~F.col("hg")).cast("int")}, carry=["hg"])
+    return (marked.where(F.col("hg")).groupBy("batter", "_island")
             .agg(F.min("game_date").alias("start_date"), F.max("game_date").alias("end_date"),
                  F.count(F.lit(1)).alias("games"))
             .drop("_island"))
