@@ -25,7 +25,9 @@ from streakline.plans.enrich import enhanced_at_bats
 from streakline.plans.refresh import (
     at_bats_from_feed, current_at_bats, game_table, player_table, quarantined_rows, with_event_check,
 )
-from streakline.schemas import AT_BAT_COLUMNS, ENHANCED_COLUMNS, GAME_COLUMNS, PLAYER_COLUMNS
+from streakline.schemas import (
+    AT_BAT_COLUMNS, AT_BATS, ENHANCED_COLUMNS, GAME_COLUMNS, GAMES, PLAYER_COLUMNS, PLAYERS,
+)
 from streakline.session import work_dir
 from streakline.sources import read_raw
 
@@ -93,9 +95,15 @@ def write_refresh_log(spark: SparkSession, store: str, run: str, counts: list[Re
         .coalesce(1).write.mode("overwrite").parquet(f"{store}/refresh_log/run={run}")
 
 
-def stored_table(spark: SparkSession, store: str, name: str, columns: list[str]) -> DataFrame | None:
+STORED_SCHEMAS = {"at_bats": AT_BATS, "games": GAMES, "players": PLAYERS}
+
+
+def stored_table(spark: SparkSession, store: str, name: str, columns: list[str]) -> DataFrame:
+    """A stored table's columns; an empty frame of the table's schema when nothing was stored."""
     df = read_stored(spark, f"{store}/{name}")
-    return None if df is None else df.select(*columns)
+    if df is None:
+        return spark.createDataFrame([], STORED_SCHEMAS[name]).select(*columns)
+    return df.select(*columns)
 
 
 def refresh_at_bats_table(spark: SparkSession, source_dir: str) -> DataFrame:

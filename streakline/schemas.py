@@ -138,8 +138,27 @@ AT_BATS = T.StructType([
 ])
 AT_BAT_COLUMNS = [f.name for f in AT_BATS.fields]
 
-GAME_COLUMNS = ["game_pk", "game_date", "away_team", "home_team", "away_starter", "home_starter", "park_factor"]
-PLAYER_COLUMNS = ["year", "player_id", "name", "bats", "throws", "hp_to_1b", "speed"]
+GAMES = T.StructType([
+    T.StructField("game_pk", T.LongType()),
+    T.StructField("game_date", T.DateType()),
+    T.StructField("away_team", T.StringType()),
+    T.StructField("home_team", T.StringType()),
+    T.StructField("away_starter", T.LongType()),
+    T.StructField("home_starter", T.LongType()),
+    T.StructField("park_factor", T.IntegerType()),
+])
+GAME_COLUMNS = [f.name for f in GAMES.fields]
+
+PLAYERS = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("player_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("bats", T.StringType()),
+    T.StructField("throws", T.StringType()),
+    T.StructField("hp_to_1b", T.DoubleType()),
+    T.StructField("speed", T.DoubleType()),
+])
+PLAYER_COLUMNS = [f.name for f in PLAYERS.fields]
 
 ENHANCED_COLUMNS = [
     "game_date", "game_pk", "home", "team", "opponent", "at_bat", "batter", "pitcher", "xba",
