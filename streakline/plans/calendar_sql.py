@@ -21,3 +21,18 @@ BACKFILL_YEAR_SQL = """
 SELECT game_date, CAST(year(game_date) - week(game_date) % 7 - 1 AS INTEGER) AS backfill_year
 FROM (SELECT DISTINCT game_date FROM pa_feed) WHERE isodow(game_date) = 1
 """
+
+PULL_WINDOWS_SQL = """
+WITH span AS (
+  SELECT game_year AS season,
+    CASE WHEN game_year = 2020 THEN make_date(2020, 7, 23) ELSE make_date(game_year, 3, 23) END AS s,
+    least(make_date(game_year, 10, 6), CAST(CAST(max(fetched_at) AS DATE) - CAST(1 AS INTEGER) AS DATE)) AS e
+  FROM pa_feed GROUP BY game_year
+),
+w AS (
+  SELECT season, e, CAST(i + 1 AS INTEGER) AS "window", CAST(s + CAST(i * 22 AS INTEGER) AS DATE) AS start_date
+  FROM span, range(0, 400) AS t(i)
+  WHERE s <= e AND s + CAST(i * 22 AS INTEGER) <= e
+)
+SELECT season, "window", start_date, least(e, CAST(start_date + CAST(21 AS INTEGER) AS DATE)) AS end_date FROM w
+"""

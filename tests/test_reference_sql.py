@@ -58,6 +58,7 @@ MORE_CASES_SF001 = [
     ("month_bounds", calendar.month_bounds, calendar_sql.MONTH_BOUNDS_SQL),
     ("season_bounds", calendar.season_bounds, calendar_sql.SEASON_BOUNDS_SQL),
     ("backfill_year", calendar.backfill_year, calendar_sql.BACKFILL_YEAR_SQL),
+    ("pull_windows", calendar.pull_windows, calendar_sql.PULL_WINDOWS_SQL),
     ("todays_slate", slate.todays_slate, slate_sql.TODAYS_SLATE_SQL),
     ("asof_state", slate.asof_state, slate_sql.ASOF_STATE_SQL),
     ("past_day_slate", slate.past_day_slate, slate_sql.PAST_DAY_SLATE_SQL),
