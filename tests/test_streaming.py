@@ -45,3 +45,43 @@ def test_stream_matches_batch_after_all_files_and_restart(spark):
     assert counts == {dt.date(2023, 6, 1): (2, 4, 3), dt.date(2023, 6, 2): (1, 1, 1)}
     quarantined = spark.read.parquet(f"{store}/quarantine_at_bats").count()
     assert quarantined == 1
+
+
+def test_streamed_trailing_rates_equal_batch_rates(spark):
+    from streakline.constants import HIT_KINDS
+    from streakline.functions import event_name
+    from streakline.plans.enrich import event_medians, game_tracking
+    from streakline.plans.features import pa_rates
+
+    t = [dt.datetime(2023, 6, d, 9) for d in range(2, 12)]
+    day = [dt.date(2023, 5, d) for d in range(1, 11)]
+    # Batch 1: an event kind ("field_out") whose median starts at 0 (not in play) ...
+    files = [
+        [_row(1, 1, t[0], day[0], "field_out", 7, 0.0), _row(1, 2, t[0], day[0], "field_out", 8, 0.0),
+         _row(1, 3, t[0], day[0], "single", 7, 0.5)],
+        [_row(2, 1, t[1], day[1], "field_out", 8, 0.0), _row(2, 2, t[1], day[1], "double", 9, 0.6)],
+        # ... and later rows push it above 0, flipping the flag for batters of earlier games.
+        [_row(3, 1, t[2], day[2], "field_out", 9, 0.3), _row(3, 2, t[2], day[2], "field_out", 9, 0.4),
+         _row(3, 3, t[2], day[2], "field_out", 9, 0.5), _row(3, 4, t[2], day[2], "field_out", 9, 0.6)],
+        [_row(2, 1, t[3], day[1], "strikeout", 8, None)],           # game 2 re-pulled, shorter
+        [_row(4, 1, t[4], day[3], "walk", 7, None), _row(4, 2, t[4], day[3], "single", 8, 0.2)],
+    ]
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    store = tempfile.mkdtemp(prefix="stream-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, PA_FEED).coalesce(1).write.parquet(f"{feed_dir}/part{i}")
+    run_feed_stream(spark, f"{feed_dir}/*", store, max_files_per_batch=1)
+
+    everything = spark.createDataFrame([r for rows in files for r in rows], PA_FEED)
+    at_bats = at_bats_from_feed(everything)
+    flags = event_medians(at_bats).select("events", "bip")
+    enriched = (at_bats.withColumn("events", event_name("event_code"))
+                .join(game_tracking(at_bats).select("game_pk", "tracked"), "game_pk")
+                .join(flags, "events", "left").withColumn("h", F.col("events").isin(*HIT_KINDS)))
+    cols = ["game_date", "batter", "pa_200pa", "bip_per_pa_200pa", "h_per_pa_200pa", "xh_per_pa_200pa"]
+    want = sorted(tuple(r) for r in pa_rates(enriched, ["batter"]).select(*cols).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{store}/trailing_batter_pa").select(*cols).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3]
+        assert all(abs(a - b) < 1e-12 for a, b in zip(g[3:], w[3:]))
