@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
@@ -149,15 +149,15 @@ def correlations(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     schema = "feature_a string, feature_b string, corr double"
     complete = rows.select(*FEATURES).na.drop("any")
-    if complete.isEmpty():
-        return spark.createDataFrame([], schema)
-    vec = VectorAssembler(inputCols=FEATURES, outputCol="v").transform(complete).select("v")
-    matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    matrix = None
+    if complete.limit(2).count() >= 2:
+        vec = VectorAssembler(inputCols=FEATURES, outputCol="v").transform(complete).select("v")
+        matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
     out = []
     for i, a in enumerate(FEATURES):
         for j, b in enumerate(FEATURES[:i]):
-            c = float(matrix[i][j])
-            out.append((a, b, None if math.isnan(c) else c))
+            c = None if matrix is None else float(matrix[i][j])
+            out.append((a, b, None if c is None or math.isnan(c) else c))
     return spark.createDataFrame(out, schema)
 
 

@@ -116,3 +116,8 @@ def test_network_beats_the_base_rate_law(spark, sf01):
     report = {r["split"]: r for r in model.neural_net_model(spark, sf01).collect()}
     assert set(report) == {"train", "test"}
     assert report["test"]["accuracy"] >= report["test"]["base_rate"] - 0.05
+
+
+def test_correlations_without_rows_are_null(spark, rows):
+    out = model.correlations(rows.limit(1)).collect()
+    assert len(out) == 630 and all(r["corr"] is None for r in out)

@@ -6,7 +6,6 @@ import datetime as dt
 import random
 import statistics
 
-from pyspark.sql import functions as F
 
 from streakline.operators.islands import streak_runs
 from streakline.operators.median import exact_median
