@@ -60,3 +60,20 @@ def test_replayed_batches_count_deletes_adds_and_quarantine(spark):
     got = {r["batch_date"]: (r["deleted"], r["added"], r["quarantined"]) for r in refresh_replay(_feed(spark, rows)).collect()}
     assert got[dt.date(2023, 6, 2)] == (0, 3, 0)
     assert got[dt.date(2023, 6, 5)] == (3, 2, 1)
+
+
+def test_daily_refresh_runs_again_to_the_same_tables(spark, sf001):
+    from streakline.plans.store import run_daily_refresh, stored_table
+    from streakline.schemas import AT_BAT_COLUMNS, GAME_COLUMNS, PLAYER_COLUMNS
+
+    store = tempfile.mkdtemp(prefix="daily-")
+    first = run_daily_refresh(spark, sf001, store, "2015-04-20")
+    tables = {n: sorted(map(tuple, stored_table(spark, store, n, cols).collect()))
+              for n, cols in [("at_bats", AT_BAT_COLUMNS), ("games", GAME_COLUMNS), ("players", PLAYER_COLUMNS)]}
+    again = run_daily_refresh(spark, sf001, store, "2015-04-20")
+    for n, cols in [("at_bats", AT_BAT_COLUMNS), ("games", GAME_COLUMNS), ("players", PLAYER_COLUMNS)]:
+        assert sorted(map(tuple, stored_table(spark, store, n, cols).collect())) == tables[n]
+    by_table = {c.table: c for c in again}
+    assert by_table["at_bats"].deleted == by_table["at_bats"].added == first[0].added > 0
+    log = spark.read.parquet(f"{store}/refresh_log").collect()
+    assert {r["table"] for r in log} >= {"at_bats", "games", "players", "quarantine_at_bats"}
