@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from streakline.plans.enrich_sql import ENHANCED_ALL
+from streakline.plans.features_sql import BATTER_GAMES_CTES, FEATURE_COLUMNS_SQL
 from streakline.plans.refresh_sql import PARK_FACTOR_CTES, VENUES_CTES
 from streakline.plans.sqltext import with_ctes
 
@@ -83,3 +84,100 @@ FROM enhanced
 WHERE game_date = (SELECT max(game_date) FROM enhanced) AND lineup IS NOT NULL
 GROUP BY game_date, game_pk, home, team, opponent, batter
 """)
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"coalesce(CAST({num} AS DOUBLE) / NULLIF({den}, 0), 0.0)"
+
+
+def _asof_rows(name: str, source: str, keys: list[str], order: str, n: int, where: str = "TRUE") -> str:
+    k = ", ".join(keys)
+    return f"""
+{name}_last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY {order}) AS rn
+    FROM {source} WHERE game_date < (SELECT d FROM slate_day) AND {where}
+  ) WHERE rn <= {n}
+)"""
+
+
+def _asof_pa(name: str, keys: list[str], sfx: str) -> str:
+    k = ", ".join(keys)
+    return _asof_rows(name, "enhanced", keys, "game_date DESC, game_pk DESC, home DESC, at_bat DESC", 200) + f""",
+{name} AS (
+  SELECT {k}, count(*) AS pa{sfx}, {_ratio("count(*) FILTER (WHERE bip)", "count(*)")} AS bip_per_pa{sfx},
+    {_ratio("count(*) FILTER (WHERE h)", "count(*)")} AS h_per_pa{sfx},
+    {_ratio("sum(coalesce(xba, 0))", "count(*) FILTER (WHERE tracked)")} AS xh_per_pa{sfx}
+  FROM {name}_last GROUP BY {k}
+)"""
+
+
+def _asof_bf(name: str, keys: list[str], sfx: str, where: str) -> str:
+    k = ", ".join(keys)
+    return _asof_rows(name, "enhanced", keys, "game_date DESC, game_pk DESC, home DESC, at_bat DESC", 200, where) + f""",
+{name} AS (
+  SELECT {k}, count(*) AS bf{sfx},
+    {_ratio("count(*) FILTER (WHERE events IN ('strikeout', 'strikeout_double_play'))", "count(*)")} AS k_rate{sfx},
+    {_ratio("count(*) FILTER (WHERE events IN ('walk', 'hit_by_pitch'))", "count(*)")} AS bb_rate{sfx},
+    {_ratio("count(*) FILTER (WHERE h)", "count(*)")} AS h_per_bf{sfx},
+    {_ratio("sum(coalesce(xba, 0))", "count(*) FILTER (WHERE tracked)")} AS xh_per_bf{sfx}
+  FROM {name}_last GROUP BY {k}
+)"""
+
+
+def _asof_games(name: str, keys: list[str], sfx: str) -> str:
+    k = ", ".join(keys)
+    return _asof_rows(name, "batter_games", keys, "game_date DESC, game_pk DESC, home DESC", 50) + f""",
+{name} AS (
+  SELECT {k}, count(*) AS g{sfx},
+    {_ratio("count(*) FILTER (WHERE hg)", "count(*)")} AS hg_rate{sfx},
+    {_ratio("count(*) FILTER (WHERE xhg)", "count(*) FILTER (WHERE tracked)")} AS xhg_rate{sfx},
+    {_ratio("sum(pa)", "count(*)")} AS pa_per_g{sfx}, {_ratio("sum(bip)", "count(*)")} AS bip_per_g{sfx},
+    {_ratio("sum(h)", "count(*)")} AS h_per_g{sfx}, {_ratio("sum(xba_sum)", "count(*) FILTER (WHERE tracked)")} AS xh_per_g{sfx}
+  FROM {name}_last GROUP BY {k}
+)"""
+
+
+_FEATURE_NAMES = [c.strip() for c in FEATURE_COLUMNS_SQL.replace("\n", " ").split(",")]
+_FILLED = [f for f in _FEATURE_NAMES if f not in ("hp_to_1b", "park_factor")] + [
+    "g_50g", "pa_200pa", "bf_200bf", "bf_200bf_bullpen"]
+
+SLATE_FEATURES_SQL = with_ctes(
+    *ENHANCED_ALL, BATTER_GAMES_CTES, SLATE_CTES,
+    _asof_games("ag", ["batter"], "_50g"), _asof_games("agh", ["batter", "home"], "_50g_home_away"),
+    _asof_pa("ap", ["batter"], "_200pa"), _asof_pa("aph", ["batter", "rhp"], "_200pa_vs_hp"),
+    _asof_pa("avp", ["batter", "pitcher"], "_200pa_vs_opp_sp"),
+    _asof_bf("abf", ["pitcher"], "_200bf", "pitcher <> 0"),
+    _asof_bf("abfs", ["pitcher", "rhb"], "_200bf_vs_hb", "pitcher <> 0"),
+    _asof_bf("abull", ["opponent"], "_200bf_bullpen", "pitcher IS DISTINCT FROM opp_sp"),
+    f"""
+slate_base AS (
+  SELECT *, coalesce(throws = 'R', false) AS s_rhp,
+    coalesce(bats = 'R' OR (bats = 'S' AND throws = 'L'), false) AS s_rhb
+  FROM slate WHERE opp_sp IS NOT NULL AND opp_sp <> 0
+),
+latest_hp AS (
+  SELECT batter, arg_max(hp_to_1b, (game_date, game_pk, home, at_bat)) FILTER (WHERE hp_to_1b IS NOT NULL) AS hp_to_1b
+  FROM enhanced GROUP BY batter
+),
+slate_featured AS (
+  SELECT s.game_date, s.game_pk, s.home, s.team, s.opponent, s.opp_sp, s.batter,
+    lh.hp_to_1b, CAST(s.park_factor AS DOUBLE) AS park_factor,
+    {", ".join(f"coalesce({f}, 0) AS {f}" for f in _FILLED)}
+  FROM slate_base s
+  LEFT JOIN latest_hp lh ON lh.batter = s.batter
+  LEFT JOIN ag ON ag.batter = s.batter
+  LEFT JOIN agh ON agh.batter = s.batter AND agh.home = s.home
+  LEFT JOIN ap ON ap.batter = s.batter
+  LEFT JOIN aph ON aph.batter = s.batter AND aph.rhp = s.s_rhp
+  LEFT JOIN avp ON avp.batter = s.batter AND avp.pitcher = s.opp_sp
+  LEFT JOIN abf ON abf.pitcher = s.opp_sp
+  LEFT JOIN abfs ON abfs.pitcher = s.opp_sp AND abfs.rhb = s.s_rhb
+  LEFT JOIN abull ON abull.opponent = s.opponent
+)
+SELECT game_date, game_pk, home, team, opponent, opp_sp, batter,
+  {", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in _FEATURE_NAMES)}
+FROM slate_featured
+WHERE g_50g >= 25 AND pa_200pa >= 100 AND bf_200bf >= 100 AND bf_200bf_bullpen >= 100
+  AND COLUMNS(*) IS NOT NULL
+""")

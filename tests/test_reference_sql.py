@@ -62,6 +62,7 @@ MORE_CASES_SF001 = [
     ("todays_slate", slate.todays_slate, slate_sql.TODAYS_SLATE_SQL),
     ("asof_state", slate.asof_state, slate_sql.ASOF_STATE_SQL),
     ("past_day_slate", slate.past_day_slate, slate_sql.PAST_DAY_SLATE_SQL),
+    ("slate_features", slate.slate_features, slate_sql.SLATE_FEATURES_SQL),
     ("refresh_counts", store.refresh_counts, store_sql.REFRESH_COUNTS_SQL),
     ("daily_refresh", store.daily_refresh, store_sql.DAILY_REFRESH_SQL),
     ("rebuild_all_seasons", store.rebuild_all_seasons, store_sql.REBUILD_ALL_SEASONS_SQL),
@@ -74,6 +75,7 @@ BACKTEST_CASES_SF01 = [
     ("streak_histogram", backtest.streak_histogram, backtest_sql.STREAK_HISTOGRAM_SQL),
     ("backtest_summary", backtest.backtest_summary, backtest_sql.BACKTEST_SUMMARY_SQL),
     ("todays_slate_sf01", slate.todays_slate, slate_sql.TODAYS_SLATE_SQL),
+    ("slate_features_sf01", slate.slate_features, slate_sql.SLATE_FEATURES_SQL),
 ]
 
 
