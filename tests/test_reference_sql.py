@@ -6,8 +6,8 @@ import pytest
 
 from conftest import assert_same_rows
 from streakline.plans import (
-    backtest, backtest_sql, calendar, calendar_sql, enrich, enrich_sql, features, features_sql, refresh,
-    refresh_sql, slate, slate_sql, store, store_sql,
+    backtest, backtest_sql, calendar, calendar_sql, enrich, enrich_sql, features, features_sql, model,
+    model_sql, refresh, refresh_sql, slate, slate_sql, store, store_sql,
 )
 
 CASES = [
@@ -76,6 +76,8 @@ BACKTEST_CASES_SF01 = [
     ("backtest_summary", backtest.backtest_summary, backtest_sql.BACKTEST_SUMMARY_SQL),
     ("todays_slate_sf01", slate.todays_slate, slate_sql.TODAYS_SLATE_SQL),
     ("slate_features_sf01", slate.slate_features, slate_sql.SLATE_FEATURES_SQL),
+    ("date_split_sf01", model.date_split, model_sql.DATE_SPLIT_SQL),
+    ("standardize_features_sf01", model.standardize_features, model_sql.STANDARDIZE_FEATURES_SQL),
 ]
 
 
