@@ -428,8 +428,13 @@ def model_input_rows(enhanced: DataFrame, min_game_pa: int = MIN_GAME_PA) -> Dat
 
 
 def build_model_input(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feature table for training and scoring (built on a materialized enriched table)."""
-    return model_input_rows(materialize(enhanced_at_bats(spark, source_dir)))
+    """Write the feature table for training and scoring and return the written copy.
+
+    Built on a materialized enriched table; training, scoring and backtests then read the
+    written features instead of re-running the eight trailing families.
+    """
+    return materialize(model_input_rows(materialize(enhanced_at_bats(spark, source_dir), "enhanced")),
+                       "model-input")
 
 
 def write_model_input(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
