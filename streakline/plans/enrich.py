@@ -212,7 +212,7 @@ def write_enhanced_at_bats(spark: SparkSession, source_dir: str, path: str) -> D
     (df.repartition("season").sortWithinPartitions("game_date", "game_pk", "home", "at_bat")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("season").parquet(path))
-    return spark.read.parquet(path).select(*ENHANCED_COLUMNS)
+    return spark.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
 
 
 def latest_hp(enhanced: DataFrame) -> DataFrame:

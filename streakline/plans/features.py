@@ -442,4 +442,4 @@ def write_model_input(spark: SparkSession, source_dir: str, path: str) -> DataFr
     df = build_model_input(spark, source_dir).withColumn("season", F.year("game_date"))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("season").parquet(path))
-    return spark.read.parquet(path).drop("season")
+    return spark.read.schema(df.schema).parquet(path).drop("season")

@@ -138,7 +138,7 @@ def enhance_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
     df = _with_season(enhanced_at_bats(spark, source_dir))
     (df.repartition("season").sortWithinPartitions("game_date", "game_pk", "home", "at_bat")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(path))
-    return spark.read.parquet(path).select(*ENHANCED_COLUMNS)
+    return spark.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
 
 
 # ---------------------------------------------------------------- scheduled refresh
