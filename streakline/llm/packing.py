@@ -39,27 +39,49 @@ SALTS = 64
 class WordTokenizer:
     """Token ids of whole texts, with the ids of recent words remembered.
 
-    The vocabulary's split pattern never joins characters across white space, so a text's ids
-    are those of its blank-separated words one after the other.
+    The vocabulary's split pattern never joins characters across white space, nor letters with
+    punctuation, so a text's ids are those of its words and marks one after the other.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         for text in texts:
+            # The vocabulary has lower case only. A capital sigma depends on its place in the
+            # word, and special tokens are told apart by case; such texts are left as they are.
+            if "<|" not in text and "Σ" not in text:
+                text = text.lower()
             words = text.replace("\n", " ").replace("\t", " ").split(" ")
-            new = list(set(words).difference(self.words))
+            new = set(words).difference(self.words)
             if new:
                 if len(self.words) > CACHED_WORDS:
                     self.words.clear()
-                    new = list(set(words))
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.words[word] = np.array(found.ids, "<u4").tobytes()
+                    new = set(words)
+                self._learn(new)
             yield b"".join(map(self.words.__getitem__, words))
 
+    def _learn(self, new: set[str]) -> None:
+        marked = {w for w in new if w[-1:] in (".", ",") and w[:-1].lower().isalpha()}
+        plain = [w for w in {w[:-1] for w in marked} | new if w.isalpha() and w not in self.words]
+        if plain:  # one call for all: each word ends with the only piece that closes a word
+            ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(plain):
+                joined, first = ids.tobytes(), 0
+                for word, end in zip(plain, (4 * ends).tolist()):
+                    self.words[word] = joined[first:end]
+                    first = end
+        rest = [*new.difference(self.words, marked), *{w[:-1] for w in marked}.difference(self.words), ".", ","]
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        for word in marked:
+            self.words[word] = self.words[word[:-1]] + self.words[word[-1]]
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
