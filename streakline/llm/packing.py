@@ -51,25 +51,30 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        for text in texts:
-            # The vocabulary has lower case only. A capital sigma depends on its place in the
-            # word, and special tokens are told apart by case; such texts are left as they are.
-            if "<|" not in text and "Σ" not in text:
-                text = text.lower()
-            words = text.replace("\n", " ").replace("\t", " ").split(" ")
-            new = set(words).difference(self.words)
+        for first in range(0, len(texts), 256):
+            split = [self._split(t) for t in texts[first:first + 256]]
+            new = set().union(*split).difference(self.words)
+            if len(self.words) + len(new) > CACHED_WORDS:
+                self.words.clear()
+                new = set().union(*split)
             if new:
-                if len(self.words) > CACHED_WORDS:
-                    self.words.clear()
-                    new = set(words)
                 self._learn(new)
-            yield b"".join(map(self.words.__getitem__, words))
+            for words in split:
+                yield b"".join(map(self.words.__getitem__, words))
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        # The vocabulary has lower case only. A capital sigma depends on its place in the word,
+        # and special tokens are told apart by case; such texts are left as they are.
+        if "<|" not in text and "Σ" not in text:
+            text = text.lower()
+        return text.replace("\n", " ").replace("\t", " ").split(" ")
 
     def _learn(self, new: set[str]) -> None:
         marked = {w for w in new if w[-1:] in (".", ",") and w[:-1].lower().isalpha()}
         plain = [w for w in {w[:-1] for w in marked} | new if w.isalpha() and w not in self.words]
         if plain:  # one call for all: each word ends with the only piece that closes a word
-            ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) == len(plain):
                 joined, first = ids.tobytes(), 0

@@ -89,16 +89,21 @@ def _counts(texts: list[bytes], words: Words) -> dict[str, np.ndarray]:
     }
 
 
-def fit(texts: list[bytes], good: np.ndarray, steps: int = 200, ridge: float = 1e-3) -> QualityModel | None:
+def fit(texts: list[str], good: np.ndarray, steps: int = 200, ridge: float = 1e-3) -> QualityModel | None:
     """Fit and calibrate on labelled texts; None unless both kinds are there."""
     good = np.asarray(good, float)
     held = np.arange(len(texts)) % 4 == 3
     if min(good[~held].sum(), (1 - good[~held]).sum()) < 1:
         return None
-    bucket, at, share = _ngrams(texts, split_words(texts))
-    cell, where = np.unique(at * (2 * BUCKETS) + bucket, return_inverse=True)
-    value = np.bincount(where, weights=share)
-    row, column = np.divmod(cell, 2 * BUCKETS)
+    cells, values, done = [], [], 0
+    for part in chunks(texts):
+        bucket, at, share = _ngrams(part, split_words(part))
+        cell, where = np.unique((at + done) * (2 * BUCKETS) + bucket, return_inverse=True)
+        cells.append(cell)
+        values.append(np.bincount(where, weights=share))
+        done += len(part)
+    value = np.concatenate(values)
+    row, column = np.divmod(np.concatenate(cells), 2 * BUCKETS)
     scale = 1 / np.sqrt(np.bincount(column, value**2, 2 * BUCKETS) / len(texts) + 1e-6)
     value = value * scale[column]
     balance = np.where(good > 0, 0.5 / good[~held].mean(), 0.5 / (1 - good[~held].mean())) * ~held / (~held).sum()
@@ -155,14 +160,14 @@ def _score(texts: list[bytes], model: QualityModel | None) -> pd.DataFrame:
     return out
 
 
-def learn(docs: DataFrame, quality: DataFrame, rows: int = 3000) -> QualityModel | None:
+def learn(docs: DataFrame, quality: DataFrame, rows: int = 2000) -> QualityModel | None:
     """Fit to at most `rows` labelled documents, picked by the hash of their id."""
     chosen = quality.where(F.col("quality").isNotNull()).select("doc_id", "quality").orderBy(
         F.xxhash64("doc_id"), "quality").limit(rows)
     # At most `rows` ids and labels, so they can go to every task.
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").isNotNull())
               .orderBy(F.xxhash64("doc_id")).toPandas())
-    return fit([t.encode("utf-8", "replace") for t in sample.text], sample.quality.to_numpy())
+    return fit(sample.text.tolist(), sample.quality.to_numpy())
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
