@@ -152,27 +152,27 @@ def _linked(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= PERCENT * (a + b - shared)
 
 
-def _block_links(members: pd.DataFrame) -> pd.DataFrame:
+def _block_links(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect the classes of one pair of blocks as all their links would."""
-    members = members.drop_duplicates("class").reset_index(drop=True)
-    sizes = members["shingles"].map(len).to_numpy()
-    owner = np.repeat(np.arange(len(members)), sizes)
-    _, column, count = np.unique(np.concatenate(members["shingles"].tolist()), return_inverse=True, return_counts=True)
-    common = np.flatnonzero(count[column] > 1)
-    _, column = np.unique(column[common], return_inverse=True)
-    owner = owner[common]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    shared = np.zeros((len(members), len(members)), np.float32)
-    width = max(1, (1 << 24) // max(1, len(members)))
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    elements = np.concatenate(sets)
+    order = np.argsort(elements, kind="stable")
+    elements, owner = elements[order], owner[order]
+    same = elements[1:] == elements[:-1]
+    common = np.append(same, False) | np.append(False, same)
+    elements, owner = elements[common], owner[common]
+    column = np.cumsum(np.diff(elements, prepend=elements[:1]) != 0)
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    width = min((1 << 24) // len(sets) + 1, int(column[-1]) + 1) if len(column) else 1
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [first, first + width])
-        part = np.zeros((len(members), width), np.float32)
+        part = np.zeros((len(sets), width), np.float32)
         part[owner[a:b], column[a:b] - first] = 1
         shared += part @ part.T
     linked = 100 * shared >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
     np.fill_diagonal(linked, False)
-    names, links, left = members["class"].to_numpy(), [], set(range(len(members)))
+    links, left = [], set(np.flatnonzero(linked.any(0)).tolist())
     while left:  # walk each connected part once
         queue = [left.pop()]
         while queue:
@@ -182,7 +182,17 @@ def _block_links(members: pd.DataFrame) -> pd.DataFrame:
                     left.remove(there)
                     queue.append(there)
                     links.append((names[here], names[there]))
-    return pd.DataFrame(links, columns=["a", "b"])
+    return links
+
+
+def _links_of_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links of several pairs of blocks, told apart by hub, _i and _j."""
+    rows = rows.drop_duplicates(["hub", "_i", "_j", "class"]).sort_values(["hub", "_i", "_j"])
+    names, sets = rows["class"].to_numpy(), rows["shingles"].tolist()
+    at = rows[["hub", "_i", "_j"]].to_numpy()
+    first = np.append(np.flatnonzero(np.append(True, (at[1:] != at[:-1]).any(1))), len(at))
+    links = [x for a, b in zip(first[:-1], first[1:]) if b - a > 1 for x in _block_links(names[a:b], sets[a:b])]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -220,7 +230,10 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     dealt = rest.join(blocks, "hub").withColumn("_own", own).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
         "hub", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"), "class", "shingles")
-    return compared.unionByName(dealt.groupBy("hub", "_i", "_j").applyInPandas(_block_links, "a long, b long"))
+    # Most pairs of blocks are small; a task gets some megabytes of them at a time.
+    total = rest.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    together = F.pmod(F.xxhash64("hub", "_i", "_j"), F.lit(1 + 2 * total // BLOCK_ELEMENTS))
+    return compared.unionByName(dealt.groupBy(together).applyInPandas(_links_of_blocks, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
