@@ -106,8 +106,10 @@ class PieceSampler:
             at = self._lookup(state)
             alive = at < len(self.keys) - 1
             piece = self.found[at]
-            if n == 0:  # a character that is no piece goes by its bytes, numbered after the vocabulary
-                piece = np.where(piece < 0, self.size + chars.astype(np.int64), piece)
+            if n == 0:  # a character that is no piece: its byte, or a number after the vocabulary for several
+                code = chars.astype(np.int64)
+                piece = np.where(piece >= 0, piece,
+                                 np.where(code < 128, self.byte_ids[np.minimum(code, 127)], self.size + code))
             whole = piece >= 0
             edges.append((start[whole] + n, start[whole] - 1, piece[whole]))
             start, state = start[alive], state[alive]
@@ -146,7 +148,8 @@ class PieceSampler:
         node = lattice.ends[np.concatenate([np.asarray(w, np.int64) for w in words])]
         number = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
         seed = mixed(np.repeat(np.array(keys, np.int64).view(np.uint64), counts) + STEP * number.astype(np.uint64))
-        active, taken, drawn = np.arange(len(node)), np.zeros(len(node), np.int64), []
+        # Equal words side by side: their draws then look at neighbouring edges.
+        active, taken, drawn = np.argsort(node, kind="stable"), np.zeros(len(node), np.int64), []
         while len(active):
             seed[active] = mixed(seed[active] + STEP)
             draw = (seed[active] >> np.uint64(12)).astype(float) / 2.0**52
@@ -182,7 +185,7 @@ def _sampler(model_file: str, sharpness: float) -> PieceSampler:
     return PieceSampler(model_file, sharpness)
 
 
-def _slices(texts: list[str | None], size: int = 1 << 20) -> Iterator[slice]:
+def _slices(texts: list[str | None], size: int = 1 << 19) -> Iterator[slice]:
     first, total = 0, 0
     for i, text in enumerate(texts, 1):
         total += len(text or "")
