@@ -9,6 +9,7 @@ again leaves the same table, so a stopped run can simply be started again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,20 @@ class RefreshCounts:
     added: int
 
 
-def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The stored table at `path`, or None when it was never written."""
+def path_exists(load: Callable[[], DataFrame]) -> bool:
+    """Whether a read finds files. Any error but a missing or empty path is raised."""
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-        df.schema  # resolve now so a missing path raises here
-        return df
-    except AnalysisException:
-        return None
+        load()
+        return True
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at `path`, or None when it was never written."""
+    return spark.read.parquet(path) if path_exists(lambda: spark.read.parquet(path)) else None
 
 
 def _write_partitions(df: DataFrame, path: str, partition_col: str, mode: str = "dynamic") -> None:
@@ -41,17 +45,31 @@ def _write_partitions(df: DataFrame, path: str, partition_col: str, mode: str =
      .partitionBy(partition_col).parquet(path))
 
 
+def _empty_partitions(spark: SparkSession, stored: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Overwrite partitions that have lost their last row; a dynamic overwrite leaves them as they are."""
+    nothing = spark.createDataFrame([], stored.drop(partition_col).schema)
+    for value in values:
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
+def _values(df: DataFrame, column: str) -> set:
+    """Distinct partition values: as many as the table has folders."""
+    return {r[0] for r in df.select(column).distinct().collect()}
+
+
 def replace_by_key(incoming: DataFrame, path: str, keys: list[str], partition_col: str,
                    staging: str, name: str = "table", sort_within: list[str] | None = None) -> RefreshCounts:
     """Replace all stored rows sharing a key with `incoming`, then report deleted/added.
 
     `incoming` must carry `partition_col`. Partitions touched are those of the incoming rows
-    and those holding stored rows of an incoming key.
+    and those holding stored rows of an incoming key. An empty batch changes nothing.
     """
     spark = incoming.sparkSession
     incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-    batch = spark.read.parquet(f"{staging}/incoming")
+    batch = spark.read.schema(incoming.schema).parquet(f"{staging}/incoming")
     added = batch.count()
+    if not added:
+        return RefreshCounts(name, 0, 0)
     stored = read_stored(spark, path)
     if stored is None:
         out = batch.sortWithinPartitions(*sort_within) if sort_within else batch
@@ -64,10 +82,13 @@ def replace_by_key(incoming: DataFrame, path: str, keys: list[str], partition_co
     kept = (stored.join(touched, partition_col, "left_semi")
             .join(batch_keys, keys, "left_anti"))
     merged = kept.unionByName(batch.select(*stored.columns))
-    if sort_within:
-        merged = merged.repartition(partition_col).sortWithinPartitions(*sort_within)
+    if sort_within:  # rebalancing keeps a partition together but splits it over tasks if it is large
+        merged = merged.hint("rebalance", partition_col).sortWithinPartitions(*sort_within)
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(f"{staging}/merged")
-    _write_partitions(spark.read.parquet(f"{staging}/merged"), path, partition_col)
+    result = spark.read.schema(merged.schema).parquet(f"{staging}/merged")
+    emptied = _values(touched, partition_col) - _values(result, partition_col)
+    _write_partitions(result, path, partition_col)
+    _empty_partitions(spark, stored, path, partition_col, sorted(emptied))
     return RefreshCounts(name, deleted, added)
 
 
@@ -76,13 +97,16 @@ def replace_partitions(incoming: DataFrame, path: str, partition_col: str, parti
     """Replace the listed partitions as wholes with `incoming` and report deleted/added."""
     spark = incoming.sparkSession
     incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-    batch = spark.read.parquet(f"{staging}/incoming")
+    batch = spark.read.schema(incoming.schema).parquet(f"{staging}/incoming")
     added = batch.count()
     stored = read_stored(spark, path)
     deleted = 0
     if stored is not None:
-        deleted = stored.where(F.col(partition_col).isin(partitions)).count()
-    _write_partitions(batch, path, partition_col)
+        old = stored.where(F.col(partition_col).isin(partitions))
+        deleted, emptied = old.count(), _values(old, partition_col) - _values(batch, partition_col)
+        _empty_partitions(spark, stored, path, partition_col, sorted(emptied))
+    if added:
+        _write_partitions(batch, path, partition_col)
     return RefreshCounts(name, deleted, added)
 
 

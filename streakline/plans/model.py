@@ -29,6 +29,7 @@ from streakline.constants import CV_FOLDS, PCA_VARIANCE, PICK_THRESHOLD, SEED, T
 from streakline.operators.islands import streak_runs
 from streakline.plans.backtest import daily_results, streak_histogram_rows, summary_row, top_picks
 from streakline.plans.enrich import enhanced_at_bats
+from streakline.operators.replace import path_exists
 from streakline.plans.features import FEATURES, build_model_input
 from streakline.plans.slate import past_slate_rows, slate_date_value, slate_features_with
 from streakline.session import materialize, work_dir
@@ -235,10 +236,8 @@ def train_hit_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_hit_model(spark: SparkSession, source_dir: str) -> PipelineModel | None:
     """The saved hit model of `source_dir`, trained and saved first when none exists."""
     path = f"{model_root(spark, source_dir)}/hit_model"
-    try:
+    if path_exists(lambda: spark.read.text(f"{path}/metadata")):
         return PipelineModel.load(path)
-    except Exception:
-        pass  # not saved yet: train it now
     model, _ = train_model_rows(spark, source_dir, path)
     return model
 

@@ -136,7 +136,7 @@ def enhance_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the enriched at-bat table (season partitions, entity order) and return it."""
     path = f"{store_root(spark, source_dir, 'refresh')}/enhanced_at_bats"
     df = _with_season(enhanced_at_bats(spark, source_dir))
-    (df.repartition("season").sortWithinPartitions("game_date", "game_pk", "home", "at_bat")
+    (df.hint("rebalance", "season").sortWithinPartitions("game_date", "game_pk", "home", "at_bat")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(path))
     return spark.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from streakline.constants import HIT_KINDS
 from streakline.functions import event_name
-from streakline.operators.replace import read_stored, replace_by_key
+from streakline.operators.replace import path_exists, read_stored, replace_by_key
 from streakline.plans.features import pa_rates
 from streakline.plans.refresh import quarantined_rows, typed_at_bats, with_event_check
 from streakline.schemas import AT_BAT_COLUMNS, PA_FEED
@@ -64,6 +64,18 @@ def _median_flags(hist: DataFrame) -> DataFrame:
             .select("events", F.coalesce((F.col("_lo") + F.col("_hi")) / 2 > 0, F.lit(False)).alias("bip")))
 
 
+def _once(df: DataFrame, path: str) -> DataFrame:
+    """`df` as first stored at `path`.
+
+    A micro-batch that is applied again after a stop must start from what the tables held before
+    its first attempt, not from what that attempt has left in them.
+    """
+    spark = df.sparkSession
+    if not path_exists(lambda: spark.read.text(f"{path}/_SUCCESS")):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def apply_batch(batch: DataFrame, epoch_id: int, store: str) -> None:
     """Apply one micro-batch of feed rows to the tables below `store`."""
     spark = batch.sparkSession
@@ -76,14 +88,13 @@ def apply_batch(batch: DataFrame, epoch_id: int, store: str) -> None:
     rows = with_event_check(batch).where(F.col("reason").isNull())
     incoming = _stored_rows(rows).select(*AT_BAT_COLUMNS, "fetched_at", "season")
     games = incoming.select("game_pk").distinct()
-    old = None
-    if stored is not None:
-        old = stored.join(games, "game_pk", "left_semi").select(*AT_BAT_COLUMNS, "fetched_at", "season")
-        old.write.mode("overwrite").parquet(f"{store}/_old/batch={epoch_id}")
-        old = spark.read.parquet(f"{store}/_old/batch={epoch_id}")
-        candidates = old.unionByName(incoming)
-    else:
-        candidates = incoming
+    if incoming.isEmpty():
+        batch.unpersist()
+        return
+    before = incoming.limit(0) if stored is None else stored.join(games, "game_pk", "left_semi").select(
+        *incoming.columns)
+    old = _once(before, f"{store}/_old/batch={epoch_id}")
+    candidates = old.unionByName(incoming)
     w = Window.partitionBy("game_pk")
     newest = (candidates.withColumn("_newest", F.max("fetched_at").over(w))
               .where(F.col("fetched_at") == F.col("_newest")).drop("_newest")
@@ -92,10 +103,7 @@ def apply_batch(batch: DataFrame, epoch_id: int, store: str) -> None:
     after = spark.read.parquet(ab_path).join(games, "game_pk", "left_semi")
 
     # Per-date totals of every date the touched games had before or after.
-    dates = after.select("game_date")
-    if old is not None:
-        dates = dates.union(old.select("game_date"))
-    dates = dates.distinct()
+    dates = after.select("game_date").union(old.select("game_date")).distinct()
     table = spark.read.parquet(ab_path)
     day_rows = table.join(dates, "game_date", "left_semi")
     counts = (dates.join(day_rows.groupBy("game_date").agg(
@@ -110,31 +118,23 @@ def apply_batch(batch: DataFrame, epoch_id: int, store: str) -> None:
     def tally(df: DataFrame, sign: int) -> DataFrame:
         return (df.select(event_name("event_code").alias("events"), "xba")
                 .groupBy("events", "xba").agg((F.count(F.lit(1)) * sign).alias("n")))
-    delta = tally(after, 1) if old is None else tally(after, 1).unionByName(tally(old, -1))
+    delta = tally(after, 1).unionByName(tally(old, -1))
     hist_path = f"{store}/xba_histogram"
     hist_old = read_stored(spark, hist_path)
-    flags_old = None
-    if hist_old is not None:
-        # At most one row per known event kind; kept before the histogram is rewritten.
-        flags_old = spark.createDataFrame(_median_flags(hist_old).collect(), "events string, bip boolean")
-    merged = (delta if hist_old is None else hist_old.select("events", "xba", "n").unionByName(delta))
-    merged = merged.groupBy("events", "xba").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
-    merged.write.mode("overwrite").parquet(f"{store}/_hist/batch={epoch_id}")
-    hist_new = spark.read.parquet(f"{store}/_hist/batch={epoch_id}")
-    hist_new.write.mode("overwrite").parquet(hist_path)
+    hist_old = delta.limit(0) if hist_old is None else hist_old.select("events", "xba", "n")
+    # At most one row per known event kind; kept before the histogram is rewritten.
+    flags_old = _once(_median_flags(hist_old), f"{store}/_flags/batch={epoch_id}")
+    merged = hist_old.unionByName(delta).groupBy("events", "xba").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    _once(merged, f"{store}/_hist/batch={epoch_id}").write.mode("overwrite").parquet(hist_path)
     flags = F.broadcast(_median_flags(spark.read.parquet(hist_path)))
 
     # Batters whose trailing rates may change: those of touched games, plus every batter with
     # a stored row of an event kind whose in-play flag flipped.
-    affected = after.select("batter")
-    if old is not None:
-        affected = affected.union(old.select("batter"))
-    if flags_old is not None:
-        flipped = (flags.join(F.broadcast(flags_old.withColumnRenamed("bip", "_was")), "events", "full")
-                   .where(~F.coalesce(F.col("bip"), F.lit(False)).eqNullSafe(F.coalesce(F.col("_was"), F.lit(False))))
-                   .select("events"))
-        affected = affected.union(table.withColumn("events", event_name("event_code"))
-                                  .join(flipped, "events", "left_semi").select("batter"))
+    flipped = (flags.join(F.broadcast(flags_old.withColumnRenamed("bip", "_was")), "events", "full")
+               .where(F.coalesce("bip", F.lit(False)) != F.coalesce("_was", F.lit(False))).select("events"))
+    affected = (after.select("batter").union(old.select("batter"))
+                .union(table.withColumn("events", event_name("event_code"))
+                       .join(flipped, "events", "left_semi").select("batter")))
     affected = affected.distinct()
     mine = table.join(affected, "batter", "left_semi")
     tracked = (table.join(mine.select("game_pk").distinct(), "game_pk", "left_semi")
@@ -159,17 +159,16 @@ def apply_batch(batch: DataFrame, epoch_id: int, store: str) -> None:
     batch.unpersist()
 
 
-def run_feed_stream(spark: SparkSession, feed_dir: str, store: str, pattern: str = "*.parquet",
-                    max_files_per_batch: int | None = None) -> None:
+def run_feed_stream(spark: SparkSession, feed_dir: str, store: str, max_files_per_batch: int = 1000) -> None:
     """Process every feed file that has arrived in `feed_dir` (available-now trigger).
 
+    `feed_dir` is a folder or a pattern; files below a matching folder count as its own.
+
     Progress is kept in `<store>/_checkpoint`; running again resumes after the last
     committed micro-batch, and a file is never applied twice.
     """
-    reader = spark.readStream.schema(PA_FEED).option("pathGlobFilter", pattern)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    stream = reader.parquet(feed_dir)
+    stream = (spark.readStream.schema(PA_FEED).option("maxFilesPerTrigger", str(max_files_per_batch))
+              .parquet(feed_dir))
     query = (stream.writeStream
              .foreachBatch(lambda df, epoch: apply_batch(df, epoch, store))
              .option("checkpointLocation", f"{store}/_checkpoint")
@@ -180,7 +179,8 @@ def run_feed_stream(spark: SparkSession, feed_dir: str, store: str, pattern: str
 
 def stream_store(spark: SparkSession, source_dir: str) -> str:
     store = store_root(spark, source_dir, "stream")
-    run_feed_stream(spark, source_dir, store, pattern="pa_feed.parquet")
+    # As a pattern, the path finds the feed whether it is one file or a folder of part files.
+    run_feed_stream(spark, f"{source_dir.rstrip('/')}/pa_feed.parque[t]", store)
     return store
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from streakline.operators.replace import replace_by_key
+from streakline.operators.replace import read_stored, replace_by_key, replace_partitions
 from streakline.plans.refresh import at_bats_from_feed
 from streakline.plans.store import refresh_replay
 from streakline.schemas import PA_FEED
@@ -77,3 +77,34 @@ def test_daily_refresh_runs_again_to_the_same_tables(spark, sf001):
     assert by_table["at_bats"].deleted == by_table["at_bats"].added == first[0].added > 0
     log = spark.read.parquet(f"{store}/refresh_log").collect()
     assert {r["table"] for r in log} >= {"at_bats", "games", "players", "quarantine_at_bats"}
+
+
+def _table(spark, rows):
+    return spark.createDataFrame(rows, "game_pk long, season int, at_bat int")
+
+
+def test_empty_batch_leaves_the_table(spark):
+    path = tempfile.mkdtemp(prefix="store-")
+    replace_by_key(_table(spark, [(1, 2023, 1)]), f"{path}/t", ["game_pk"], "season", f"{path}/s1")
+    counts = replace_by_key(_table(spark, []), f"{path}/t", ["game_pk"], "season", f"{path}/s2")
+    assert (counts.deleted, counts.added) == (0, 0)
+    assert spark.read.parquet(f"{path}/t").count() == 1
+
+
+def test_only_game_of_a_season_moves_to_another(spark):
+    path = tempfile.mkdtemp(prefix="store-")
+    replace_by_key(_table(spark, [(1, 2022, 1), (2, 2023, 1)]), f"{path}/t", ["game_pk"], "season", f"{path}/s1")
+    counts = replace_by_key(_table(spark, [(1, 2023, 1)]), f"{path}/t", ["game_pk"], "season", f"{path}/s2",
+                            sort_within=["at_bat"])
+    assert (counts.deleted, counts.added) == (1, 1)
+    rows = sorted((r["game_pk"], r["season"]) for r in read_stored(spark, f"{path}/t").collect())
+    assert rows == [(1, 2023), (2, 2023)]
+
+
+def test_season_refreshed_to_nothing_is_emptied(spark):
+    path = tempfile.mkdtemp(prefix="store-")
+    replace_partitions(_table(spark, [(1, 2022, 1), (2, 2023, 1)]), f"{path}/t", "season", [2022, 2023], f"{path}/s1")
+    counts = replace_partitions(_table(spark, []), f"{path}/t", "season", [2022], f"{path}/s2")
+    assert (counts.deleted, counts.added) == (1, 0)
+    assert [r["season"] for r in read_stored(spark, f"{path}/t").collect()] == [2023]
+    assert read_stored(spark, f"{path}/missing") is None
