@@ -206,13 +206,25 @@ def enhanced_at_bats(spark: SparkSession, source_dir: str, feed: DataFrame | Non
     return enhance(at_bats, load_games(spark, source_dir, at_bats), players, hp_coefficients(players))
 
 
-def write_enhanced_at_bats(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
-    """Write the enriched table partitioned by season, sorted by entity order; return the stored copy."""
-    df = enhanced_at_bats(spark, source_dir).withColumn("season", F.year("game_date"))
-    (df.repartition("season").sortWithinPartitions("game_date", "game_pk", "home", "at_bat")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("season").parquet(path))
-    return spark.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
+def rated_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The at-bats with what trailing rates are made of, written once: outcome flags, the opposing
+    team and its starter. All of it comes from the feed, by game; no player, schedule or page is read.
+    """
+    at_bats = materialize(load_at_bats(spark, source_dir), "at-bats")
+    # One row per known event kind.
+    medians = F.broadcast(event_medians(at_bats).select("events", "bip"))
+    game, side = Window.partitionBy("game_pk"), Window.partitionBy("game_pk", "home")
+    rows = at_bats.select(
+        "game_pk", "at_bat", "game_date", "batter", "pitcher", "xba", "home", "rhb", "rhp",
+        event_name("event_code").alias("events"),
+        (F.coalesce(F.sum("xba").over(game), F.lit(0.0)) > 0).alias("tracked"),
+        F.min_by("pitcher", "at_bat").over(side).alias("opp_sp"),
+        F.min_by(F.struct("away_team", "home_team"), F.col("at_bat")).over(game).alias("_teams"))
+    opponent = F.when(F.col("home"), F.col("_teams.away_team")).otherwise(F.col("_teams.home_team"))
+    return materialize(
+        rows.join(medians, "events", "left").withColumns({
+            "opponent": opponent, "h": F.col("events").isin(*HIT_KINDS),
+            "bip": F.coalesce("bip", F.lit(False))}).drop("_teams"), "rated-at-bats")
 
 
 def latest_hp(enhanced: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from streakline.functions import safe_ratio
 from streakline.operators.trailing import (
     EXACT_DECIMAL, running_before, trailing_as_of, trailing_snapshot,
 )
-from streakline.plans.enrich import enhanced_at_bats
+from streakline.plans.enrich import enhanced_at_bats, rated_at_bats
 from streakline.session import materialize
 
 GAME_ORDER = ["game_pk", "home"]
@@ -50,7 +50,7 @@ def batter_game_rows(enhanced: DataFrame, min_pa: int = MIN_GAME_PA) -> DataFram
 
 
 def batter_games(spark: SparkSession, source_dir: str) -> DataFrame:
-    return batter_game_rows(enhanced_at_bats(spark, source_dir))
+    return batter_game_rows(rated_at_bats(spark, source_dir))
 
 
 def batter_running(games: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def batter_running(games: DataFrame) -> DataFrame:
 
 
 def batter_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return batter_running(batter_game_rows(enhanced_at_bats(spark, source_dir)))
+    return batter_running(batter_game_rows(rated_at_bats(spark, source_dir)))
 
 
 def hit_streak_runs(games: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def hit_streak_runs(games: DataFrame) -> DataFrame:
 
 def batter_hit_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Real hitting streaks: per batter, every run of consecutive full games with a hit."""
-    return hit_streak_runs(batter_game_rows(enhanced_at_bats(spark, source_dir)))
+    return hit_streak_runs(batter_game_rows(rated_at_bats(spark, source_dir)))
 
 
 # ---------------------------------------------------------------- trailing families
@@ -253,11 +253,6 @@ def _split_game_family(s: DataFrame, i: int, split: list[str], sfx: str, as_of:
         safe_ratio("xba_sum", "tg").alias(f"xh_per_g{full}"))
 
 
-def _game_measures_keyed() -> dict[str, Column]:
-    return {"tg": _flag("tracked"), "hg": _flag("hg"), "xhg": _flag("xhg"), "pa": F.col("pa"),
-            "bip": F.col("bip"), "h": F.col("h"), "xba_sum": F.col("xba_sum")}
-
-
 def _keyed_measures() -> dict[str, Column]:
     return {m: F.col(m) for m in ["tracked", "bip", "h", "k", "bb", "x"]}
 
@@ -267,7 +262,7 @@ def _families(enhanced: DataFrame, games: DataFrame) -> dict[str, DataFrame]:
     pa = materialize(trailing_snapshot(_keyed_rows(enhanced), KEY, "game_date", PA_ORDER, PA_WINDOW,
                                        _keyed_measures(), fractional=("x",)), "pa-families")
     g = materialize(trailing_snapshot(_keyed_games(games), KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
-                                      _game_measures_keyed(), fractional=("xba_sum",)), "game-families")
+                                      game_measures(), fractional=("xba_sum",)), "game-families")
     out = {name: _split_family(pa, i, keys, kind, sfx, False) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
     for i, (name, split, sfx) in enumerate(GAME_FAMILIES):
         out[name] = _split_game_family(g, i, split, sfx, False)
@@ -275,35 +270,35 @@ def _families(enhanced: DataFrame, games: DataFrame) -> dict[str, DataFrame]:
 
 
 def trailing_batter_game(spark: SparkSession, source_dir: str) -> DataFrame:
-    return game_rates(batter_game_rows(enhanced_at_bats(spark, source_dir)), [])
+    return game_rates(batter_game_rows(rated_at_bats(spark, source_dir)), [])
 
 
 def trailing_batter_game_home(spark: SparkSession, source_dir: str) -> DataFrame:
-    return game_rates(batter_game_rows(enhanced_at_bats(spark, source_dir)), ["home"], suffix="_home_away")
+    return game_rates(batter_game_rows(rated_at_bats(spark, source_dir)), ["home"], suffix="_home_away")
 
 
 def trailing_batter_pa(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pa_rates(enhanced_at_bats(spark, source_dir), ["batter"])
+    return pa_rates(rated_at_bats(spark, source_dir), ["batter"])
 
 
 def trailing_batter_pa_hand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pa_rates(enhanced_at_bats(spark, source_dir), ["batter", "rhp"], suffix="_vs_hp")
+    return pa_rates(rated_at_bats(spark, source_dir), ["batter", "rhp"], suffix="_vs_hp")
 
 
 def trailing_batter_vs_pitcher(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pa_rates(enhanced_at_bats(spark, source_dir), ["batter", "pitcher"], suffix="_vs_opp_sp")
+    return pa_rates(rated_at_bats(spark, source_dir), ["batter", "pitcher"], suffix="_vs_opp_sp")
 
 
 def trailing_pitcher(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bf_rates(pitcher_rows(enhanced_at_bats(spark, source_dir)), ["pitcher"])
+    return bf_rates(pitcher_rows(rated_at_bats(spark, source_dir)), ["pitcher"])
 
 
 def trailing_pitcher_side(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bf_rates(pitcher_rows(enhanced_at_bats(spark, source_dir)), ["pitcher", "rhb"], suffix="_vs_hb")
+    return bf_rates(pitcher_rows(rated_at_bats(spark, source_dir)), ["pitcher", "rhb"], suffix="_vs_hb")
 
 
 def trailing_bullpen(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bf_rates(bullpen_rows(enhanced_at_bats(spark, source_dir)), ["opponent"], suffix="_bullpen")
+    return bf_rates(bullpen_rows(rated_at_bats(spark, source_dir)), ["opponent"], suffix="_bullpen")
 
 
 # ---------------------------------------------------------------- as-of state for one date
@@ -348,7 +343,7 @@ def as_of_families(enhanced: DataFrame, as_of: Column, slate: DataFrame | None =
     pa = trailing_as_of(pa_rows, KEY, "game_date", PA_ORDER, PA_WINDOW, _keyed_measures(),
                         as_of, fractional=("x",))
     g = trailing_as_of(game_rows, KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
-                       _game_measures_keyed(), as_of, fractional=("xba_sum",))
+                       game_measures(), as_of, fractional=("xba_sum",))
     out = {name: _split_family(pa, i, keys, kind, sfx, True) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
     for i, (name, split, sfx) in enumerate(GAME_FAMILIES):
         out[name] = _split_game_family(g, i, split, sfx, True)
