@@ -98,6 +98,16 @@ def trailing_snapshot(rows: DataFrame, keys: list[str], day: str, order: list[st
     return _finish(_state(prefix, probes, keys, n, names, [day]), frac)
 
 
+def history_snapshot(rows: DataFrame, keys: list[str], day: str, measures: dict[str, Column],
+                     fractional: tuple[str, ...] = ()) -> DataFrame:
+    """As `trailing_snapshot`, over all of an entity's rows with an earlier day."""
+    base = _prepare(rows, keys, day, [], measures, set(fractional))
+    days = base.groupBy(*keys, day).agg(F.count(F.lit(1)).alias("rows"), *[F.sum(m).alias(m) for m in measures])
+    before = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    return _finish(days.select(*keys, day, *[
+        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ["rows", *measures]]), set(fractional))
+
+
 def trailing_as_of(rows: DataFrame, keys: list[str], day: str, order: list[str], n: int,
                    measures: dict[str, Column], as_of: Column,
                    fractional: tuple[str, ...] = ()) -> DataFrame:

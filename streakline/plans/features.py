@@ -17,7 +17,7 @@ from streakline.constants import (
 )
 from streakline.functions import safe_ratio
 from streakline.operators.trailing import (
-    EXACT_DECIMAL, running_before, trailing_as_of, trailing_snapshot,
+    EXACT_DECIMAL, history_snapshot, running_before, trailing_as_of, trailing_snapshot,
 )
 from streakline.plans.enrich import enhanced_at_bats, rated_at_bats
 from streakline.session import materialize
@@ -281,6 +281,13 @@ def trailing_batter_pa(spark: SparkSession, source_dir: str) -> DataFrame:
     return pa_rates(rated_at_bats(spark, source_dir), ["batter"])
 
 
+def trailing_state_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each batter's rates over the last 200 plate appearances beside those over all before, per morning."""
+    rows = rated_at_bats(spark, source_dir)
+    whole = history_snapshot(rows, ["batter"], "game_date", pa_measures(), fractional=("x",))
+    return pa_rates(rows, ["batter"]).join(_pa_columns(whole, ["batter"], "_all"), ["game_date", "batter"])
+
+
 def trailing_batter_pa_hand(spark: SparkSession, source_dir: str) -> DataFrame:
     return pa_rates(rated_at_bats(spark, source_dir), ["batter", "rhp"], suffix="_vs_hp")
 

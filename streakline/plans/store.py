@@ -21,14 +21,15 @@ from streakline.functions import season_end, season_start
 from streakline.operators.replace import (
     RefreshCounts, overwrite_table, read_stored, replace_by_key, replace_partitions,
 )
-from streakline.plans.enrich import enhanced_at_bats
+from streakline.plans.enrich import enhance, enhanced_at_bats, hp_coefficients, load_games, load_players
 from streakline.plans.refresh import (
-    at_bats_from_feed, current_at_bats, game_table, player_table, quarantined_rows, with_event_check,
+    at_bats_from_feed, current_at_bats, game_table, player_table, quarantined_rows,
+    since_scan, with_event_check,
 )
 from streakline.schemas import (
     AT_BAT_COLUMNS, AT_BATS, ENHANCED_COLUMNS, GAME_COLUMNS, GAMES, PLAYER_COLUMNS, PLAYERS,
 )
-from streakline.session import work_dir
+from streakline.session import materialize, work_dir
 from streakline.sources import read_raw
 
 
@@ -141,6 +142,22 @@ def enhance_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
 
 
+def enhance_since(spark: SparkSession, source_dir: str, from_date: str = "2023-01-01") -> DataFrame:
+    """Write and return the enriched at-bats of the games played on or after `from_date` only.
+
+    Medians behind the in-play flag are those of the selected at-bats; missing home-to-first
+    times are filled with the fit over the players of all years.
+    """
+    path = f"{store_root(spark, source_dir, f'since-{from_date}')}/enhanced_at_bats"
+    at_bats = materialize(since_scan(spark, source_dir, from_date), "at-bats")
+    players = materialize(load_players(spark, source_dir), "players")
+    recent = players.where(F.col("year") >= int(from_date[:4]))
+    df = _with_season(enhance(at_bats, load_games(spark, source_dir, at_bats), recent, hp_coefficients(players)))
+    (df.hint("rebalance", "season").sortWithinPartitions("game_date", "game_pk", "home", "at_bat")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(path))
+    return spark.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
+
+
 # ---------------------------------------------------------------- scheduled refresh
 
 def refreshed_seasons(as_of: str) -> list[int]:
