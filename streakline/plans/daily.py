@@ -21,9 +21,9 @@ def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     root = store_root(spark, source_dir, "daily_run")
     if day is not None:
         run_daily_refresh(spark, source_dir, root, day.isoformat())
-    enhance_at_bats(spark, source_dir)
-    write_model_input(spark, source_dir, f"{root}/model_input")
-    scored = score_day(spark, source_dir).cache()
+    enhanced = enhance_at_bats(spark, source_dir)
+    rows = write_model_input(enhanced, f"{root}/model_input")
+    scored = score_day(spark, source_dir, enhanced, rows).cache()
     slate_day = units.agg(F.to_date(F.max("fetched_at")).alias("game_date"))
     published = f"{root}/published"
     recommendations(scored, slate_day).write.mode("overwrite").parquet(f"{published}/decision")

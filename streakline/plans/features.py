@@ -314,7 +314,7 @@ def family_keys(slate: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The (fam, k1, k2, ks) keys a set of slate rows needs from each PA and game family.
 
     Slate rows carry batter, home, rhp, rhb, opp_sp and opponent; the key tables are as
-    large as the slate (one day of games), so they are broadcast.
+    large as the slate (one day of games).
     """
     minus = F.lit(-1).cast("long")
     pa_parts = [
@@ -332,7 +332,7 @@ def family_keys(slate: DataFrame) -> tuple[DataFrame, DataFrame]:
     g = slate.select(F.lit(0).alias("fam"), F.col("batter").alias("k1"), minus.alias("k2"), F.lit("").alias("ks")) \
         .unionByName(slate.select(F.lit(1).alias("fam"), F.col("batter").alias("k1"),
                                   F.col("home").cast("long").alias("k2"), F.lit("").alias("ks")))
-    return F.broadcast(pa.distinct()), F.broadcast(g.distinct())
+    return pa.distinct(), g.distinct()
 
 
 def as_of_families(enhanced: DataFrame, as_of: Column, slate: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -439,9 +439,9 @@ def build_model_input(spark: SparkSession, source_dir: str) -> DataFrame:
                        "model-input")
 
 
-def write_model_input(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
-    """Write the feature table partitioned by season and return the stored copy."""
-    df = build_model_input(spark, source_dir).withColumn("season", F.year("game_date"))
+def write_model_input(enhanced: DataFrame, path: str) -> DataFrame:
+    """Write the feature table of stored enriched at-bats, by season, and return the stored copy."""
+    df = model_input_rows(enhanced).withColumn("season", F.year("game_date"))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("season").parquet(path))
-    return spark.read.schema(df.schema).parquet(path).drop("season")
+    return enhanced.sparkSession.read.schema(df.schema).parquet(path).drop("season")

@@ -30,7 +30,7 @@ from streakline.operators.islands import streak_runs
 from streakline.plans.backtest import daily_results, streak_histogram_rows, summary_row, top_picks
 from streakline.plans.enrich import enhanced_at_bats
 from streakline.operators.replace import path_exists
-from streakline.plans.features import FEATURES, build_model_input
+from streakline.plans.features import FEATURES, build_model_input, model_input_rows
 from streakline.plans.slate import past_slate_rows, slate_date_value, slate_features_with
 from streakline.session import materialize, work_dir
 from streakline.sources import read_raw
@@ -215,9 +215,10 @@ def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.select(*df.columns, "p")
 
 
-def train_model_rows(spark: SparkSession, source_dir: str, path: str | None = None):
-    """Train the hit model, save it to `path` (default: below the work folder); return (model, scored rows)."""
-    rows = build_model_input(spark, source_dir)
+def train_model_rows(spark: SparkSession, source_dir: str, path: str | None = None, rows: DataFrame | None = None):
+    """Train the hit model on `rows` (default: the features of `source_dir`), save it to `path` (default: below
+    the work folder); return (model, scored rows)."""
+    rows = build_model_input(spark, source_dir) if rows is None else rows
     split = split_dates(rows)
     if rows.isEmpty():
         return None, labelled(rows, split).withColumn("p", F.lit(None).cast("double"))
@@ -233,12 +234,12 @@ def train_hit_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return accuracy_report(scored).select("split", "rows", "dates", "accuracy", "base_rate")
 
 
-def load_hit_model(spark: SparkSession, source_dir: str) -> PipelineModel | None:
-    """The saved hit model of `source_dir`, trained and saved first when none exists."""
+def load_hit_model(spark: SparkSession, source_dir: str, rows: DataFrame | None = None) -> PipelineModel | None:
+    """The saved hit model of `source_dir`, trained (on `rows`, if given) and saved first when none exists."""
     path = f"{model_root(spark, source_dir)}/hit_model"
     if path_exists(lambda: spark.read.text(f"{path}/metadata")):
         return PipelineModel.load(path)
-    model, _ = train_model_rows(spark, source_dir, path)
+    model, _ = train_model_rows(spark, source_dir, path, rows)
     return model
 
 
@@ -382,11 +383,15 @@ def score_rows(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     return _score(model, features)
 
 
-def score_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score each eligible slate batter with the saved hit model and rank by probability."""
-    feats = materialize(slate_features_with(spark, source_dir, keep=("name", "lineup", "opp_sp_name", "game_time")),
-                        "slate-features")
-    scored = score_rows(None if feats.isEmpty() else load_hit_model(spark, source_dir), feats)
+def score_day(spark: SparkSession, source_dir: str, enhanced: DataFrame | None = None,
+              rows: DataFrame | None = None) -> DataFrame:
+    """Score each eligible slate batter with the saved hit model and rank by probability.
+
+    A caller that has stored the enriched at-bats or the feature rows passes them on.
+    """
+    keep = ("name", "lineup", "opp_sp_name", "game_time")
+    feats = materialize(slate_features_with(spark, source_dir, keep, enhanced), "slate-features")
+    scored = score_rows(None if feats.isEmpty() else load_hit_model(spark, source_dir, rows), feats)
     out = rank_by_probability(scored)
     return out.select("game_date", "game_pk", "home", "team", "opponent", "batter", "name", "lineup",
                       "opp_sp_name", "game_time", "p", "rank")
@@ -437,14 +442,17 @@ def picks_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_grid(score_day(spark, source_dir))
 
 
-def score_past_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score the latest past day's lineup batters that have feature rows; hits shown beside p."""
+def score_past_day(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
+    """Score a past day's lineup batters that have feature rows; hits shown beside p.
+
+    `day` is an ISO date; the latest day with at-bats if not given.
+    """
     enhanced = materialize(enhanced_at_bats(spark, source_dir))
-    past = past_slate_rows(enhanced)
-    rows = build_model_input(spark, source_dir)
+    past = past_slate_rows(enhanced, None if day is None else F.lit(day).cast("date"))
+    rows = materialize(model_input_rows(enhanced), "model-input")
     keys = ["game_date", "game_pk", "home", "team", "opponent", "batter"]
     joined = past.join(rows.drop("h"), keys)
-    scored = score_rows(None if joined.isEmpty() else load_hit_model(spark, source_dir), joined)
+    scored = score_rows(None if joined.isEmpty() else load_hit_model(spark, source_dir, rows), joined)
     return rank_by_probability(scored).select(
         "game_date", "game_pk", "home", "team", "opponent", "batter", "name", "lineup",
         "opp_sp_name", "h", "p", "rank")

@@ -135,7 +135,7 @@ def slate_feature_rows(slate: DataFrame, enhanced: DataFrame, day, keep: tuple[s
     df = attach(df, fam["pitcher_side"], ["opp_sp", "rhb"], {"pitcher": "opp_sp"})
     df = attach(df, fam["bullpen"], ["opponent"])
     df = attach(df, fam["batter_vs_pitcher"], ["batter", "opp_sp"], {"pitcher": "opp_sp"})
-    slate_batters = F.broadcast(base.select("batter").distinct())
+    slate_batters = base.select("batter").distinct()
     hp = latest_hp(enhanced.join(slate_batters, "batter", "left_semi"))
     df = df.drop("hp_to_1b").join(hp, "batter", "left")
     df = apply_thresholds(df)
@@ -144,11 +144,14 @@ def slate_feature_rows(slate: DataFrame, enhanced: DataFrame, day, keep: tuple[s
     return out.na.drop("any", subset=[c for c in out.columns if c not in keep])
 
 
-def slate_features_with(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def slate_features_with(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = (),
+                        enhanced: DataFrame | None = None) -> DataFrame:
+    """Features of the latest slate; `enhanced` are stored enriched at-bats, made here if not given."""
     units = read_raw(spark, source_dir, "slate_units")
     day = slate_date_value(units)
     slate = todays_slate_for(spark, source_dir, day)
-    enhanced = materialize(enhanced_at_bats(spark, source_dir), "enhanced")
+    if enhanced is None:
+        enhanced = materialize(enhanced_at_bats(spark, source_dir), "enhanced")
     return slate_feature_rows(slate, enhanced, "1970-01-01" if day is None else day, keep)
 
 
