@@ -33,6 +33,8 @@ PATTERNS = {
               r"\p{Lu}[\p{L}-]++(?: \p{Lu}[\p{L}-]++)?",
 }
 ANY = "|".join(PATTERNS.values())
+# What every entity has something of. Most texts have none, and this is much faster to tell.
+HINT = r"[\d@]|[a-fA-F]{32}|AKIA|ghp_|M[rs]|Herr|Frau|Monsieur|Madame|Señor|Госп"
 # Titles that tell a woman's name.
 FEMALE = r"^(Mrs|Ms|Frau|Madame|Señora|Госпожа)\b"
 # First names by gender and script, and family names by script.
@@ -101,7 +103,9 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
 
 
 def entities(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    """All entities of a text in order, repeats included."""
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(
+        F.array().cast("array<string>"))
 
 
 def settle_draws(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
