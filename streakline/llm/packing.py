@@ -32,7 +32,8 @@ from tokenizers import Tokenizer
 from streakline.llm.tables import documents
 from streakline.session import materialize
 
-CACHED_WORDS = 400_000
+# Some 250 MB at most; distinct words of natural text are seldom more.
+CACHED_WORDS = 1_200_000
 SALTS = 64
 
 
