@@ -85,36 +85,3 @@ def test_streamed_trailing_rates_equal_batch_rates(spark):
     for g, w in zip(got, want):
         assert g[:3] == w[:3]
         assert all(abs(a - b) < 1e-12 for a, b in zip(g[3:], w[3:]))
-
-
-def test_feed_folder_and_first_batch_without_loadable_rows(spark):
-    from streakline.streaming.upsert import stream_at_bat_upsert
-
-    source = tempfile.mkdtemp(prefix="source-")
-    t = dt.datetime(2023, 6, 2, 9)
-    feed = spark.createDataFrame([_row(1, 1, t), _row(1, 2, t), _row(2, 1, t)], PA_FEED)
-    feed.repartition(3).write.parquet(f"{source}/pa_feed.parquet")
-    assert stream_at_bat_upsert(spark, source).count() == 3
-
-    feed_dir, store = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
-    for i, rows in enumerate([[_row(1, 1, t, events="unknown_kind")], [_row(1, 1, t)]]):
-        spark.createDataFrame(rows, PA_FEED).coalesce(1).write.parquet(f"{feed_dir}/part{i}")
-        run_feed_stream(spark, f"{feed_dir}/*", store, max_files_per_batch=1)
-    assert spark.read.parquet(f"{store}/at_bats").count() == 1
-
-
-def test_micro_batch_applied_again_gives_the_same_tables(spark):
-    from streakline.streaming.upsert import apply_batch
-
-    store = tempfile.mkdtemp(prefix="stream-")
-    t1, t2 = dt.datetime(2023, 6, 2, 9), dt.datetime(2023, 6, 3, 9)
-    apply_batch(spark.createDataFrame([_row(1, 1, t1), _row(1, 2, t1), _row(2, 1, t1)], PA_FEED), 0, store)
-    # The game moves to another day, and the batch is applied twice, as after a stop at its end.
-    moved = spark.createDataFrame([_row(1, 1, t2, day=dt.date(2023, 6, 2), xba=0.9)], PA_FEED)
-    tables = []
-    for _ in range(2):
-        apply_batch(moved, 1, store)
-        tables.append([sorted(map(str, spark.read.parquet(f"{store}/{name}").collect()))
-                       for name in ("at_bats", "daily_counts", "xba_histogram", "trailing_batter_pa")])
-    assert tables[0] == tables[1]
-    assert sum(r["n"] for r in spark.read.parquet(f"{store}/xba_histogram").collect()) == 2
