@@ -40,7 +40,12 @@ PERCENT = 75
 # Sets above this size are represented by a share of the hash space that holds 128 to 256 shingles.
 WHOLE_SETS = 256
 SURE_AGREEMENT = 18
+# A block of classes holds about so many shingles and so many sets at most: two blocks are compared
+# in a dense matrix of all their sets.
 BLOCK_ELEMENTS = 1 << 20
+BLOCK_SETS = 1 << 11
+# A task compares about so many blocks.
+TASK_BLOCKS = 16
 
 
 def shingle_sets(texts: Iterator[str | None], words: int = WORDS) -> Iterator[np.ndarray]:
@@ -225,15 +230,24 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         "_root", F.coalesce("_root", "class"))
     open_hubs = root.groupBy("hub").agg(F.min("_root").alias("_a"), F.max("_root").alias("_b")).where("_a <> _b")
     rest = materialize(member.select("hub", "class").join(open_hubs.select("hub"), "hub").join(sets, "class"), "rest")
-    blocks = rest.groupBy("hub").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_ELEMENTS).cast("int").alias("_blocks"))
+    blocks = materialize(rest.groupBy("hub").agg(F.sum(F.size("shingles")).alias("_size"), F.count("*").alias("_sets"))
+                         .withColumn("_blocks", F.ceil(F.greatest(
+                             F.col("_size") / BLOCK_ELEMENTS, F.col("_sets") / BLOCK_SETS)).cast("int")), "blocks")
+    # A pair of blocks is a group of its own. Hubs of one block are mostly small; they are put together by the megabyte.
+    small, dealt_size = blocks.agg(F.sum(F.when(F.col("_blocks") == 1, F.col("_size"))),
+                                   F.sum(F.col("_size") * F.col("_blocks"))).first()
+    pair = F.xxhash64("hub", "_i", "_j")
+    together = F.when(F.col("_blocks") > 1, pair).otherwise(F.pmod(pair, F.lit(1 + 2 * (small or 0) // BLOCK_ELEMENTS)))
     own = F.pmod(F.xxhash64("class"), F.col("_blocks")).cast("int")
     dealt = rest.join(blocks, "hub").withColumn("_own", own).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
-        "hub", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"), "class", "shingles")
-    # Most pairs of blocks are small; a task gets some megabytes of them at a time.
-    total = rest.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    together = F.pmod(F.xxhash64("hub", "_i", "_j"), F.lit(1 + 2 * total // BLOCK_ELEMENTS))
-    return compared.unionByName(dealt.groupBy(together).applyInPandas(_links_of_blocks, "a long, b long"))
+        "hub", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"), "_blocks", "class",
+        "shingles").withColumn("_group", together).drop("_blocks")
+    # Tasks grow in number with what is compared, not in size.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                (dealt_size or 0) // (TASK_BLOCKS * BLOCK_ELEMENTS))
+    return compared.unionByName(dealt.repartition(tasks, "_group").groupBy("_group").applyInPandas(
+        _links_of_blocks, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import uuid
 from collections import Counter
 
+from streakline.llm import similar_sets
 from streakline.llm.line_dedup import remove_repeated_lines
 from streakline.llm.repeats import LENGTH, remove_repeats
 from streakline.llm.similar_sets import similar_documents
@@ -54,6 +56,25 @@ def test_groups_equal_all_pairs(spark):
     assert len(found) == len(rows)
 
 
+def test_large_groups_are_compared_in_bounded_blocks(spark, monkeypatch, tmp_path):
+    # Made-up texts around one original, most of them less alike than the limit.
+    rng = random.Random(4)
+    base = [rng.choice(VOCABULARY) for _ in range(60)]
+    rows = [(i, " ".join(rng.choice(VOCABULARY) if rng.random() < 0.03 else w for w in base)) for i in range(300)]
+    compare = similar_sets._links_of_blocks
+
+    def noted(group):
+        (tmp_path / uuid.uuid4().hex).write_text(str(group["class"].nunique()))
+        return compare(group)
+
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 20)
+    monkeypatch.setattr(similar_sets, "_links_of_blocks", noted)
+    found = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_force_groups(rows)
+    sizes = [int(p.read_text()) for p in tmp_path.iterdir()]
+    assert len(sizes) > 10 and max(sizes) <= 80
+
+
 def test_groups_of_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
