@@ -1,9 +1,10 @@
-"""Removal of repeated runs of lines by winnowing.
+"""Removal of repeated runs of lines and long passages by winnowing.
 
 Each document is a sequence of line hashes. Every window of neighbouring line pairs selects its
 smallest hash as a fingerprint, so two copies of a run of MIN_LINES lines or more select the same
 fingerprints wherever the run stands. Positions that share a fingerprint are joined and extended by
-comparing the windows around them; all but the first occurrence of a run are deleted.
+comparing the windows around them; all but the first occurrence of a run are deleted. One or two
+lines that hold MIN_WORDS words or more, such as a paragraph, are a run as well.
 
 Matches are told by groups, never as pairs: a run that stands in a third of all documents costs
 one row per occurrence. Everything is an expression, aggregate or join of Spark SQL.
@@ -24,24 +25,33 @@ from streakline.session import materialize
 
 # Shortest run that is deleted. A window holds the pairs of so many lines.
 MIN_LINES = 3
+# Fewer lines are deleted when they hold so many words.
+MIN_WORDS = 51
 
 
 def _windows(text: Column) -> Column:
-    """For each run of MIN_LINES lines: the fingerprint it selects, its hash, and its line numbers."""
+    """For each run of MIN_LINES lines, or fewer long ones: its fingerprint, its hash, and its line numbers."""
     lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(F.trim(line)).alias("hash"), (F.trim(line) == "").alias("blank"))),
+        i.alias("at"), F.xxhash64(F.trim(line)).alias("hash"), (F.trim(line) == "").alias("blank"),
+        F.regexp_count(line, F.lit(r"\S+")).alias("words"))),
         lambda x: ~x["blank"])
 
-    def runs(held: Column) -> Column:
+    def runs(held: Column, n_lines: int) -> Column:
         at = lambda i, n: F.get(held, i + n)
         pair = lambda i, n: F.xxhash64(at(i, n)["hash"], at(i, n + 1)["hash"])
-        return F.transform(F.sequence(F.lit(0), F.size(held) - MIN_LINES), lambda i: F.struct(
-            F.least(*[pair(i, n) for n in range(MIN_LINES - 1)]).alias("fingerprint"),
-            F.xxhash64(*[at(i, n)["hash"] for n in range(MIN_LINES)]).alias("run"),
-            at(i, 0)["at"].alias("first"), at(i, MIN_LINES - 1)["at"].alias("last")))
+        run = lambda i: F.xxhash64(*[at(i, n)["hash"] for n in range(n_lines)])
+        if n_lines == MIN_LINES:
+            wanted = lambda i: i <= F.size(held) - MIN_LINES
+            fingerprint = lambda i: F.least(*[pair(i, n) for n in range(MIN_LINES - 1)])
+        else:  # beyond the last line the sum is null
+            wanted = lambda i: sum((at(i, n)["words"] for n in range(1, n_lines)), at(i, 0)["words"]) >= MIN_WORDS
+            fingerprint = lambda i: F.xxhash64(run(i))
+        return F.transform(F.filter(F.transform(held, lambda _, i: i), wanted), lambda i: F.struct(
+            fingerprint(i).alias("fingerprint"), run(i).alias("run"),
+            at(i, 0)["at"].alias("first"), at(i, n_lines - 1)["at"].alias("last")))
 
     # The array of one makes the lines a variable, computed once.
-    return F.transform(F.array(lines), lambda held: F.when(F.size(held) >= MIN_LINES, runs(held)))[0]
+    return F.transform(F.array(lines), lambda held: F.concat(*[runs(held, n) for n in range(1, MIN_LINES + 1)]))[0]
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -121,6 +121,18 @@ def test_later_runs_of_lines_go(spark):
                      6: ("new", 3), 7: ("a", 4), 8: (rows[7][1], 0)}
 
 
+def test_later_copies_of_long_paragraphs_go(spark):
+    paragraph = " ".join(f"word{i}" for i in range(51))
+    half, rest = " ".join(f"left{i}" for i in range(30)), " ".join(f"right{i}" for i in range(21))
+    short = " ".join(f"few{i}" for i in range(50))
+    rows = [(1, f"{paragraph}\n{half}\n\n{rest}\n{short}"), (2, f"start\n {paragraph}\nend"), (3, paragraph),
+            (4, f"{half}\n{rest}\nnew"), (5, f"{half}\nbetween\n{rest}"), (6, short)]
+    found = {r["doc_id"]: (r["text"], r["_removed"]) for r in
+             remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("start\nend", 1), 3: ("", 1), 4: ("new", 2), 5: (rows[4][1], 0),
+                     6: (short, 0)}
+
+
 def test_line_removal_keeps_other_columns(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc", "x", 7), (2, "a\nb\nc", None, 8)],
                                  "doc_id long, text string, repeated string, n long")
