@@ -1,7 +1,8 @@
 """I-Match document fingerprints.
 
-Terms that occur in a middling share of all documents say what a text is about: rarer ones are
-noise, commoner ones say nothing. These terms are dealt at random into small lexicons; for each
+Terms that occur in a middling share of all distinct texts say what a text is about: rarer ones are
+noise, commoner ones say nothing. Copies count once, so that many of them don't make their own terms
+common. These terms are dealt at random into small lexicons; for each
 lexicon, the document's sorted distinct terms from it are hashed. A small edit changes the hashes
 of a few lexicons only, so the share of equal hashes tells how alike two texts are.
 
@@ -34,10 +35,10 @@ def term_hashes(text: Column) -> Column:
 
 def lexicon(docs: DataFrame, text: str = "text", min_share: float = MIN_SHARE,
             max_share: float = MAX_SHARE) -> list[int]:
-    """Hashes of the terms whose share of documents lies within the band."""
-    total = docs.count()
-    frequencies = docs.select(F.explode(term_hashes(F.coalesce(F.col(text), F.lit("")))).alias("term")).groupBy(
-        "term").count()
+    """Hashes of the terms whose share of distinct texts lies within the band."""
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    total = texts.select(F.xxhash64("text")).distinct().count()
+    frequencies = texts.distinct().select(F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term").count()
     empty_term = F.xxhash64(F.lit(""))
     band = frequencies.where(F.col("count").between(min_share * total, max_share * total)
                              & (F.col("term") != empty_term))

@@ -161,6 +161,13 @@ def test_fingerprints_and_neighbours(spark):
     assert fingerprints.with_next(docs.limit(1), "doc_id", ["text"]).first()["next_text"] == texts[0]
 
 
+def test_copies_keep_their_terms_in_the_lexicon(spark):
+    texts = [f"topic{i} topic{i + 1} topic{i + 2}" for i in range(30)]
+    terms = fingerprints.lexicon(frame(spark, texts))
+    assert len(terms) == 32
+    assert fingerprints.lexicon(frame(spark, [*texts, *[texts[7]] * 20])) == terms
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     # All personal data here is made up for the test.
     texts = ["Write to ann.lee7@mail.org or +1 (415) 555-0101.", "ANN.LEE7@MAIL.ORG called 415-555-0199",
