@@ -1,7 +1,7 @@
 """Replace personal data by surrogates of the same kind.
 
-E-mail and network addresses, phone and card numbers, secrets and titled names are found by
-patterns. Each gets a surrogate drawn from a keyed hash of the entity: same format, same letter
+E-mail and network addresses, phone, card and identity numbers, secrets and titled names are found
+by patterns. Each gets a surrogate drawn from a keyed hash of the entity: same format, same letter
 case; names also keep gender and script. One entity has one surrogate in all documents, however
 its digits are grouped, so texts that speak of the same person or number still do.
 
@@ -21,13 +21,33 @@ from pyspark.sql import functions as F
 from streakline.llm.tables import documents
 from streakline.session import materialize
 
+# Phone numbers by their number of digits where the country fixes it, so that a number that follows isn't taken along.
+PHONES = (
+    # 415-555-0101, with or without a country code
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    # +33 1 23 45 67 89, 0034 612 345 678, +44 (0)20 7946 0958
+    r"(?<![\w+])(?:\+|00)(?:[17](?:[ ./()-]{0,2}\d){10}|3[34](?:[ .-]?\(0\))?(?:[ ./()-]{0,2}\d){9}"
+    r"|[1-9](?:[ ./()-]{0,2}\d){7,14})(?!\w)",
+    # 06 12 34 56 78, 030 1234567, (0171) 234 5678, but no dates
+    r"(?<![\w+])(?<!\d[.,])(?!\d{1,2}[./-]\d{1,2}[./-](?:19|20)\d{2}(?!\d))"
+    r"(?:0[1-9](?:[ .-]?\d{2}){4}|\(?0[1-9](?:[ ./()-]{0,3}\d){7,10})(?!\w)",
+    # 612 345 678, 612 34 56 78, 91 234 56 78
+    r"(?<![\w+])(?<!\d[ .,-])(?:[6-9]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3})|[89]\d[ -]\d{3}(?:[ -]\d{2}){2})"
+    r"(?!\w|[ .,-]\d)",
+    # 8 (495) 123-45-67
+    r"(?<![\w+])8[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]\d{2}[ -]\d{2}(?!\w)",
+)
 # Patterns by kind of entity, tried in this order at each place of a text. Each can only begin
 # where no word is under way, which keeps matching linear in very long words.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",
     "secret": r"(?<!\w)(?:[0-9a-fA-F]{32,64}|AKIA[0-9A-Z]{16}|ghp_\w{36})(?!\w)",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "address6": r"(?<![\w:])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?=[a-fA-F:]*\d)(?:(?:[0-9a-fA-F]{1,4}:){1,6}"
+                r"(?::[0-9a-fA-F]{1,4}){1,6}|(?:[0-9a-fA-F]{1,4}:){2,7}:))(?![\w:]|\.\d)",
+    # Social security (123-45-6789), national insurance (AB 12 34 56 C) and Spanish numbers (12345678Z, X1234567L)
+    "identity": r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]|(?:\d{8}|[XYZ]-?\d{7})-?[A-Z])(?![\w-])",
+    "phone": "|".join(PHONES),
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
     "person": r"(?<!\w)(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? "
               r"\p{Lu}[\p{L}-]++(?: \p{Lu}[\p{L}-]++)?",
@@ -35,6 +55,8 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 # What every entity has something of. Most texts have none, and this is much faster to tell.
 HINT = r"[\d@]|[a-fA-F]{32}|AKIA|ghp_|M[rs]|Herr|Frau|Monsieur|Madame|Señor|Госп"
+# What a phone number keeps: its country code, or the 0 before an area code.
+PHONE_START = (r"^\(?(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?|0)")
 # Titles that tell a woman's name.
 FEMALE = r"^(Mrs|Ms|Frau|Madame|Señora|Госпожа)\b"
 # First names by gender and script, and family names by script.
@@ -52,8 +74,8 @@ FAMILY_NAMES = {
 
 
 def canonical(entity: Column) -> Column:
-    """What an entity is told by: its letters and digits, in lower case. An address keeps its dots."""
-    return F.when(entity.rlike(f"^(?:{PATTERNS['address']})$"), entity).otherwise(
+    """What an entity is told by: its letters and digits, in lower case. An address keeps its dots or colons."""
+    return F.when(entity.rlike(f"^(?:{PATTERNS['address']}|{PATTERNS['address6']})$"), F.lower(entity)).otherwise(
         F.lower(F.regexp_replace(entity, r"[^\p{L}\p{N}@]", "")))
 
 
@@ -78,7 +100,7 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
 
     byte = lambda i: F.conv(F.substring(digest, i, 2), 16, 10)
     domain = F.concat(F.lit("@mail"), F.substring(digits, 100, 4), F.lit(".example.net"))
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(entity, PHONE_START, 0)
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
 
     def person(script: str) -> Column:
@@ -96,6 +118,7 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
     return (F.when(is_a("email"), F.concat(redrawn(F.substring_index(entity, "@", 1)), domain))
             .when(entity.rlike("^[0-9a-fA-F]{32,64}$"), hexed)
             .when(is_a("address"), F.concat_ws(".", F.lit("10"), byte(1), byte(3), byte(5)))
+            .when(is_a("address6"), F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, i, 4) for i in range(1, 25, 4)]))
             .when(is_a("phone"), F.concat(country, redrawn(
                 F.substring(entity, F.char_length(country) + 1, F.char_length(entity)))))
             .when(is_a("person"), F.when(cyrillic, person("cyrillic")).otherwise(person("latin")))

@@ -186,6 +186,34 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert re.fullmatch(r"Госпожа [А-я-]+ и Господин [А-я]+ [А-я-]+", rows[4][0])
 
 
+# All numbers and addresses are made up for the test.
+@pytest.mark.parametrize("kind, found", [
+    ("international", ["+33 1 23 45 67 89", "+49 30 1234567", "+34 612 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958",
+                       "+33123456789", "0033 1 23 45 67 89", "+7 495 123-45-67"]),
+    ("national", ["06 12 34 56 78", "0612345678", "030 1234567", "(0171) 234 5678", "030/1234567", "020 7946 0958",
+                  "612 345 678", "91 234 56 78", "8 (495) 123-45-67"]),
+    ("address", ["2001:db8:85a3:0:0:8a2e:370:7334", "fe80::1ff:fe23:4567:890a", "2001:DB8::1"]),
+    ("identity", ["123-45-6789", "AB 12 34 56 C", "12345678Z", "X1234567L"]),
+])
+def test_surrogates_of_numbers(spark, kind, found):
+    rows = surrogates.replace_entities(frame(spark, [f"Call {x}, or 12 others." for x in found]), "test").collect()
+    for row in rows:
+        old = found[row["doc_id"]]
+        new = re.fullmatch(r"Call (.+), or 12 others\.", row["text"])[1]
+        assert row["_replaced"] == 1 and new != old, old
+        if kind != "address":
+            assert re.sub(r"\d", "0", new).upper() == re.sub(r"\d", "0", old) or kind == "identity", (old, new)
+
+
+def test_surrogates_leave_other_numbers(spark):
+    texts = ["on 01.02.2023 12 people", "05-06-2021", "at 12:30:45", "std::cout << a::b", "3.0123456789", "1 612 345 678 stars",
+             "pages 100-200", "in 2019 2020 2021", "0.5 to 0.75"]
+    assert [r["text"] for r in surrogates.replace_entities(frame(spark, texts), "test").orderBy("doc_id").collect()] == texts
+    # The same made-up number in two groupings.
+    same = surrogates.replace_entities(frame(spark, ["+33 1 23 45 67 89", "+33123456789"]), "test").collect()
+    assert len({re.sub(r"\D", "", r["text"]) for r in same}) == 1
+
+
 def test_surrogates_of_many_names_stay_distinct(spark):
     names = [f"Mr {a}{b}son" for a in "ABCDEFGHIJ" for b in "aeiouy"]
     rows = surrogates.replace_entities(frame(spark, names), "test").collect()
