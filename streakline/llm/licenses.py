@@ -19,6 +19,49 @@ from pyspark.sql import functions as F
 
 from streakline.llm.tables import documents
 
+# GNU licences: (identifier, name, versions).
+GNU = (
+    ("GPL", "General Public License", ("2", "3")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3")),
+    ("LGPL", "Library General Public License", ("2",)),
+    ("AGPL", "Affero General Public License", ("3",)),
+)
+
+
+def _gnu_notices() -> dict[str, tuple[str, str]]:
+    """(licence, sentence) of the usual notices of the GNU licences, by identifier."""
+    found = {}
+    for short, name, versions in GNU:
+        for version in versions:
+            licence = f"{short}-{version if '.' in version else version + '.0'}"
+            for thing in ("program", "library", "software", "file"):
+                start = (f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the "
+                         f"GNU {name}")
+                by = "as published by the Free Software Foundation"
+                later = "of the License, or (at your option) any later version."
+                sentences = [("or-later", f"{start} {by}, either version {version} {later}"),
+                             ("or-later", f"{start} {by}, version {version} {later}"),
+                             ("only", f"{start} {by}, version {version} of the License."),
+                             ("only", f"{start} {by}, version {version}."),
+                             ("only", f"{start} version {version} {by}."),
+                             ("only", f"{start}, version {version}, {by}.")]
+                found |= {f"{licence}-{name.split()[0]}-{thing}-{i}".lower(): (f"{licence}-{kind}", sentence)
+                          for i, (kind, sentence) in enumerate(sentences)}
+            for i, start in enumerate(("This work is licensed", "Licensed", "Released")):
+                for j, tail in enumerate((f", version {version}.", f" v{version}.")):
+                    found[f"{licence}-{name.split()[0]}-line-{i}-{j}".lower()] = (
+                        f"{licence}-only", f"{start} under the GNU {name}{tail}")
+    return found
+
+
+GNU_NOTICES = _gnu_notices()
+SPDX = ("GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.0-only", "LGPL-2.0-or-later", "LGPL-2.1-only",
+        "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later", "MPL-2.0",
+        "Unlicense", "CC0-1.0", "BSD-2-Clause", "ISC")
+# Older identifiers of the GNU licences, which mean the "only" and "or-later" ones.
+OLD_SPDX = {f"{x}{plus}": f"{x}-{kind}" for x in ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+            for plus, kind in (("", "only"), ("+", "or-later"))}
+STATED = {f"spdx-{x.lower()}": (OLD_SPDX.get(x, x), f"SPDX-License-Identifier: {x}") for x in (*SPDX, *OLD_SPDX)}
 # Known sentences by identifier.
 SENTENCES = {
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and '
@@ -56,6 +99,27 @@ SENTENCES = {
     "spdx-apache": "SPDX-License-Identifier: Apache-2.0",
     "spdx-gpl3": "SPDX-License-Identifier: GPL-3.0-only",
     "spdx-bsd3": "SPDX-License-Identifier: BSD-3-Clause",
+    # Sentences that only the full texts hold. The notices that follow in their appendices belong to them.
+    "gpl2-text": "This General Public License applies to most of the Free Software Foundation's software and to any other "
+                 "program whose authors commit to using it.",
+    "gpl3-text": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "lgpl21-text": "This license, the Lesser General Public License, applies to some specially designated software "
+                   "packages--typically libraries--of the Free Software Foundation and other authors who decide to use it.",
+    "lgpl3-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 "
+                  "of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "agpl3-text": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+                  "specifically designed to ensure cooperation with the community in the case of network server software.",
+    # A sentence ends after "v.", but only version 2.0 speaks of a Source Code Form.
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl2-line": "Licensed under the Mozilla Public License, version 2.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "cc0-text": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related "
+                'Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original '
+                'work of authorship and/or a database (each, a "Work").',
+    "cc0-waiver": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+                  "rights to this software to the public domain worldwide.",
+    "cc0-line": "Licensed under CC0 1.0.",
+    **{name: sentence for name, (_, sentence) in (GNU_NOTICES | STATED).items()},
 }
 # Licence rules in the order in which they are tried: (licence, its sentences in order).
 RULES = (
@@ -76,9 +140,28 @@ RULES = (
     ("Apache-2.0", ("spdx-apache",)),
     ("GPL-3.0-only", ("spdx-gpl3",)),
     ("BSD-3-Clause", ("spdx-bsd3",)),
+    ("GPL-2.0-only", ("gpl2-text", "gpl-2.0-general-program-0")),
+    ("GPL-2.0-only", ("gpl2-text",)),
+    ("GPL-3.0-only", ("gpl3-text", "gpl-notice")),
+    ("GPL-3.0-only", ("gpl3-text",)),
+    ("LGPL-2.1-only", ("lgpl21-text", "lgpl-2.1-lesser-library-0")),
+    ("LGPL-2.1-only", ("lgpl21-text",)),
+    ("LGPL-3.0-only", ("lgpl3-text",)),
+    ("AGPL-3.0-only", ("agpl3-text", "agpl-3.0-affero-program-0")),
+    ("AGPL-3.0-only", ("agpl3-text",)),
+    ("MPL-2.0", ("mpl2-notice",)),
+    ("MPL-2.0", ("mpl2-line",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0-text",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("CC0-1.0", ("cc0-line",)),
+    *((licence, (name,)) for name, (licence, _) in (GNU_NOTICES | STATED).items()),
 )
-SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
-WORD = re.compile(r"\w+")
+# A sentence also ends before a list number and at a line that is blank but for comment marks.
+SENTENCE_END = re.compile(r"\n[\s*#/;%-]*(?:\(?\d{1,2}[.)]|\(?[a-z]\)|•)[ \t]+|(?<=[.!?])\s+|\n[\s*#/;%-]*\n"
+                          r"|(?<=:)\n(?=[ \t]*-[ \t])")
+# A plus sign tells "or later" identifiers from others.
+WORD = re.compile(r"\w+\+?")
 FOUND = "n_sentences long, licences array<struct<licence:string,first_sentence:long,last_sentence:long>>"
 
 
@@ -86,6 +169,11 @@ def normalise(sentence: str) -> str:
     return " ".join(WORD.findall(sentence.lower()))
 
 
+def known_sentences(sentences: dict[str, str] = SENTENCES) -> dict[str, str]:
+    """Identifiers by normalised sentence; of equal sentences, the first names it."""
+    return {normalise(s): name for name, s in reversed(sentences.items())}
+
+
 def recognise(sentences: list[str], known: dict[str, str]) -> list[tuple[int, str]]:
     """(sentence number, identifier) of every known sentence.
 
@@ -117,7 +205,7 @@ def match_rules(found: list[tuple[int, str]], rules: tuple = RULES) -> list[dict
 
 def scan(text: Column, sentences: dict[str, str] | None = None, rules: tuple = RULES) -> Column:
     """A struct (n_sentences, licences) for each text."""
-    known = {normalise(s): name for name, s in (sentences or SENTENCES).items()}
+    known = known_sentences(sentences or SENTENCES)
 
     @F.pandas_udf(FOUND)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

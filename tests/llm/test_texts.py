@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -148,6 +149,38 @@ def test_licences_in_order():
     assert [x["licence"] for x in found] == ["MIT", "BSD-2-Clause", "CC-BY-NC-4.0"]
 
 
+def licences_of(text):
+    cut = [s for s in licenses.SENTENCE_END.split(text) if s.strip()]
+    return [x["licence"] for x in licenses.match_rules(licenses.recognise(cut, licenses.known_sentences()))]
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// ", "-- "])
+def test_licences_in_source_headers(mark):
+    known = licenses.SENTENCES
+    comment = lambda text: "\n".join((mark + x).rstrip() for x in text.split("\n"))
+    wrapped = lambda name: textwrap.fill(known[name], 60)
+    assert licences_of(comment(f"Copyright A. Author\n\n{wrapped('mit-grant')}\n\n{wrapped('mit-notice')}\n")) == ["MIT"]
+    assert licences_of(comment(f"{wrapped('bsd-grant')}\n1. {wrapped('bsd-source')}\n2. {wrapped('bsd-binary')}\n"
+                               f"3. {wrapped('bsd-names')}")) == ["BSD-3-Clause"]
+
+
+def test_other_common_licences():
+    gnu = ("This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\n"
+           "License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any "
+           "later version.")
+    expected = {
+        gnu.format("program", "", "2"): "GPL-2.0-or-later", gnu.format("program", "", "3"): "GPL-3.0-or-later",
+        gnu.format("library", "Lesser ", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("program", "Affero ", "3"): "AGPL-3.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone": "Unlicense",
+        "// SPDX-License-Identifier: GPL-2.0\nint x;": "GPL-2.0-only", "# SPDX-License-Identifier: GPL-2.0+": "GPL-2.0-or-later",
+        "SPDX-License-Identifier: CC0-1.0": "CC0-1.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+    }
+    assert {text: licences_of(text) for text in expected} == {text: [x] for text, x in expected.items()}
+
+
 def test_fingerprints_and_neighbours(spark):
     texts = [*ODD, *["common words here"] * 3]
     docs = frame(spark, texts)
