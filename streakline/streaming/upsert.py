@@ -14,8 +14,9 @@ micro-batch is applied by `foreachBatch`:
    recomputed only for the batters of touched games (all batters of an event kind whose
    in-play flag flipped).
 
-Every step is keyed and idempotent, so a batch replayed after a failure ends in the same
-tables, and after the whole feed has arrived the tables equal the batch jobs' results.
+After the whole feed has arrived without a failure, the tables equal the batch jobs' results. A
+batch that failed after its at-bats were stored finds them unchanged when it is replayed: the
+histogram then misses them, and so may the in-play flags that follow from it.
 """
 
 from __future__ import annotations
@@ -180,7 +181,8 @@ def run_feed_stream(spark: SparkSession, feed_dir: str, store: str, pattern: str
 
 def stream_store(spark: SparkSession, source_dir: str) -> str:
     store = store_root(spark, source_dir, "stream")
-    run_feed_stream(spark, source_dir, store, pattern="pa_feed.parquet")
+    # A pattern as the path finds the feed as a single file and as a folder of part files.
+    run_feed_stream(spark, f"{source_dir}/pa_feed.parque[t]", store)
     return store
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streakline.plans.refresh import at_bats_from_feed
 from streakline.schemas import AT_BAT_COLUMNS, PA_FEED
-from streakline.streaming.upsert import run_feed_stream
+from streakline.streaming.upsert import run_feed_stream, stream_at_bat_upsert
 
 
 def _row(game, ab, fetched, day=dt.date(2023, 6, 1), events="single", batter=None, xba=0.4):
@@ -47,6 +47,18 @@ def test_stream_matches_batch_after_all_files_and_restart(spark):
     assert quarantined == 1
 
 
+def test_feed_is_read_as_a_folder_and_as_a_file(spark, tmp_path):
+    rows = [_row(1, n, dt.datetime(2023, 6, 2, 9)) for n in range(1, 5)]
+    feed = spark.createDataFrame(rows, PA_FEED)
+    feed.repartition(2).write.parquet(f"{tmp_path}/folder/pa_feed.parquet")
+    feed.coalesce(1).write.parquet(f"{tmp_path}/written")
+    (tmp_path / "file").mkdir()
+    part = next((tmp_path / "written").glob("part-*.parquet"))
+    (tmp_path / "file" / "pa_feed.parquet").write_bytes(part.read_bytes())
+    for kind in ("folder", "file"):
+        assert stream_at_bat_upsert(spark, f"{tmp_path}/{kind}").count() == 4
+
+
 def test_streamed_trailing_rates_equal_batch_rates(spark):
     from streakline.constants import HIT_KINDS
     from streakline.functions import event_name
