@@ -52,17 +52,17 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Cut one dictionary per language out of labelled texts.
 
     The sample is bounded: at most `rows_per_language` texts, picked by the hash of their
-    content, give up to `chars_per_row` characters each. Rows without text or language are
-    not used.
+    content, give up to `chars_per_row` characters each. Texts that begin alike count once, so
+    copies don't take the place of others. Rows without text or language are not used.
     """
-    known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
-        F.col("lang").isNotNull() & (F.length("text") > 0))
+    known = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
+        F.col(lang).alias("lang"), F.substring(text, 1, chars_per_row).alias("text")).distinct()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     rows = (known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language)
-            .select("lang", F.substring("text", 1, chars_per_row).alias("text")).collect())
-    texts: dict[str, set[str]] = {}
+            .select("lang", "text").collect())
+    texts: dict[str, list[str]] = {}
     for row in rows:
-        texts.setdefault(row["lang"], set()).add(row["text"])
+        texts.setdefault(row["lang"], []).append(row["text"])
     languages = tuple(sorted(texts))
     return CompressionModel(languages, tuple(letters_only("\n".join(sorted(texts[x]))).encode("utf-8", "replace")
                                              for x in languages))

@@ -63,6 +63,13 @@ def test_language_of_held_out_documents(spark, sf001):
     assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.95 * len(rows)
 
 
+def test_copies_leave_room_for_other_texts(spark):
+    texts = [f"text number {i} of this language" for i in range(40)]
+    plain = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    copied = spark.createDataFrame([("en", t) for t in texts for _ in range(50)], "lang string, text string")
+    assert language_id.learn(copied, rows_per_language=40) == language_id.learn(plain, rows_per_language=40)
+
+
 def test_language_edge_cases(spark):
     model = language_id.CompressionModel(("de", "en"), (b" der die das und ist nicht mit ", b" the and of is not with "))
     texts = [*ODD, "Der Hund und die Katze ist nicht das", "THE AND OF IS NOT WITH THE"]
