@@ -95,7 +95,7 @@ def correlated_groups(correlations: np.ndarray, partitions: int) -> list[list[in
     takes the bit that is most correlated with it until it is full. Bit 0 is the highest."""
     strength = np.abs(correlations)
     np.fill_diagonal(strength, -1)
-    left, groups = list(range(len(agreement))), []
+    left, groups = list(range(len(correlations))), []
     for size in [len(part) for part in np.array_split(np.arange(len(correlations)), partitions)]:
         among = strength[np.ix_(left, left)]
         group = [left[i] for i in np.unravel_index(among.argmax(), among.shape)][:size]
