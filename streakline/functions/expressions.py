@@ -48,6 +48,16 @@ def hand_letter(text: str | Column) -> Column:
     return F.when(first.isin("l", "r", "s"), F.upper(first)).otherwise(F.lit("R"))
 
 
+def utc_date(timestamp: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(timestamp)) / 86_400_000_000).cast("int"))
+
+
+def utc_midnight(day: str | Column) -> Column:
+    """The timestamp at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * 86_400)
+
+
 def season_start(year: str | Column) -> Column:
     """Opening day of a season: 23 March, or 23 July in the short season."""
     y = _col(year)

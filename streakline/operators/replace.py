@@ -9,12 +9,12 @@ again leaves the same table, so a stopped run can simply be started again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from streakline.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -24,17 +24,6 @@ class RefreshCounts:
     added: int
 
 
-def path_exists(load: Callable[[], DataFrame]) -> bool:
-    """Whether a read finds files. Any error but a missing or empty path is raised."""
-    try:
-        load()
-        return True
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at `path`, or None when it was never written."""
     return spark.read.parquet(path) if path_exists(lambda: spark.read.parquet(path)) else None

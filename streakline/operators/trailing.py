@@ -15,7 +15,8 @@ row. Here the same numbers come from prefix sums, with no partition larger than
    (entity, position), which hashes evenly however large a single entity is.
 
 Integer measures are summed as longs and fractional ones as decimals, so the difference of two
-prefix sums is exact. The same lookup serves an "as of date D" state (all rows before D).
+prefix sums is exact. The same lookup serves an "as of date D" state (all rows before D), for one date
+or for any number of (entity, date) pairs at once.
 """
 
 from __future__ import annotations
@@ -41,26 +42,34 @@ def _zero(df: DataFrame, name: str) -> Column:
     return F.lit(0).cast(df.schema[name].dataType)
 
 
-def _positions(base: DataFrame, keys: list[str], day: str, order: list[str],
-               names: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Row-level (position, prefix sums) and per-day (rows before, sums before) tables."""
+def _positions(base: DataFrame, keys: list[str], day: str, order: list[str], names: list[str],
+               asked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Row-level (position, prefix sums) and per-day (rows before, sums before) tables.
+
+    With `asked` (keys, day), the per-day table is of those days instead, whether or not they have rows.
+    """
     w_day = Window.partitionBy(*keys, day).orderBy(*order)
     frame = w_day.rowsBetween(Window.unboundedPreceding, 0)
     within = base.select(*keys, day, F.row_number().over(w_day).alias("_rn"),
                          *[F.sum(n).over(frame).alias(n) for n in names])
     days = within.groupBy(*keys, day).agg(
         F.max("_rn").alias("_day_rows"), *[F.max_by(n, "_rn").alias(n) for n in names])
-    w_before = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    # An asked day is a day without rows that comes before the entity's own rows of that date.
+    days = days.withColumn("_played", F.lit(True))
+    if asked is not None:
+        days = days.unionByName(asked.select(*keys, day, F.lit(0).alias("_day_rows"), F.lit(False).alias("_played"),
+                                             *[_zero(base, n).alias(n) for n in names]))
+    w_before = Window.partitionBy(*keys).orderBy(day, "_played").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
-        *keys, day, "_day_rows",
+        *keys, day, "_day_rows", "_played",
         F.coalesce(F.sum("_day_rows").over(w_before), F.lit(0)).cast("long").alias("_before_rows"),
         *[F.coalesce(F.sum(n).over(w_before), _zero(base, n)).alias(f"_before_{n}") for n in names],
         *[F.col(n).alias(f"_day_{n}") for n in names])
-    rows = within.join(days.select(*keys, day, "_before_rows", *[f"_before_{n}" for n in names]),
+    rows = within.join(days.where("_played").select(*keys, day, "_before_rows", *[f"_before_{n}" for n in names]),
                        [*keys, day])
     rows = rows.select(*keys, (F.col("_before_rows") + F.col("_rn")).alias("_pos"),
                        *[(F.col(f"_before_{n}") + F.col(n)).alias(f"_s_{n}") for n in names])
-    return rows, days
+    return rows, days if asked is None else days.where("NOT _played")
 
 
 def _state(prefix: DataFrame, probes: DataFrame, keys: list[str], n: int, names: list[str],
@@ -83,17 +92,21 @@ def _finish(df: DataFrame, fractional: set[str]) -> DataFrame:
 
 
 def trailing_snapshot(rows: DataFrame, keys: list[str], day: str, order: list[str], n: int,
-                      measures: dict[str, Column], fractional: tuple[str, ...] = ()) -> DataFrame:
+                      measures: dict[str, Column], fractional: tuple[str, ...] = (),
+                      asked: DataFrame | None = None) -> DataFrame:
     """One row per (keys, day) occurring in `rows`: sums over the entity's previous `n` rows
     with an earlier day, plus `rows` = how many rows that window holds (at most n).
 
     `order` orders rows inside a day; `measures` maps output names to per-row values (null
     counts as 0); names in `fractional` are summed exactly as decimals and returned as double.
+
+    `asked` has distinct (keys, day) to return instead of those in `rows`. Each entity's last state is carried to
+    all of its dates in the same pass; without earlier rows, it is 0 throughout.
     """
     frac = set(fractional)
     names = list(measures)
     base = _prepare(rows, keys, day, order, measures, frac)
-    prefix, days = _positions(base, keys, day, order, names)
+    prefix, days = _positions(base, keys, day, order, names, asked)
     probes = days.select(*keys, day, "_before_rows", *[f"_before_{m}" for m in names])
     return _finish(_state(prefix, probes, keys, n, names, [day]), frac)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.functions import season_end, season_start
+from streakline.functions import season_end, season_start, utc_date, utc_midnight
 from streakline.plans.refresh import refresh_at_bats
 from streakline.sources import read_raw
 
@@ -20,7 +20,7 @@ def month_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     start = F.make_date("year", "month", F.lit(1))
     return months.select("year", "month", start.alias("month_start"),
                          F.last_day(start).alias("month_end"),
-                         start.cast("timestamp").alias("month_start_ts"))
+                         utc_midnight(start).alias("month_start_ts"))
 
 
 def season_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def pull_windows_of(feed: DataFrame, days: int = PULL_WINDOW_DAYS) -> DataFrame:
     season from opening day to the earlier of its last day and the day before the latest
     pull, the last window clipped. One row per (season, window)."""
     seasons = feed.groupBy(F.col("game_year").alias("season")).agg(
-        F.to_date(F.max("fetched_at")).alias("_pulled"))
+        utc_date(F.max("fetched_at")).alias("_pulled"))
     span = seasons.select(
         "season", season_start("season").alias("_start"),
         F.least(season_end("season"), F.date_sub("_pulled", 1)).alias("_end"))

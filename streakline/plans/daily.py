@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streakline.plans.features import write_model_input
 from streakline.plans.model import recommendations, report_grid, score_day
-from streakline.plans.slate import slate_date_value
+from streakline.plans.slate import slate_date, slate_date_value
 from streakline.plans.store import enhance_at_bats, run_daily_refresh, store_root
 from streakline.sources import read_raw
 
@@ -24,7 +23,7 @@ def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     enhanced = enhance_at_bats(spark, source_dir)
     rows = write_model_input(enhanced, f"{root}/model_input")
     scored = score_day(spark, source_dir, enhanced, rows).cache()
-    slate_day = units.agg(F.to_date(F.max("fetched_at")).alias("game_date"))
+    slate_day = slate_date(units).withColumnRenamed("D", "game_date")
     published = f"{root}/published"
     recommendations(scored, slate_day).write.mode("overwrite").parquet(f"{published}/decision")
     report = report_grid(scored)

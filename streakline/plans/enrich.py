@@ -16,7 +16,7 @@ from streakline.operators.median import exact_median
 from streakline.plans.refresh import at_bats_from_feed, game_table, player_table
 from streakline.schemas import ENHANCED_COLUMNS
 from streakline.session import materialize
-from streakline.sources import read_raw
+from streakline.sources import derived_table, read_raw
 
 # Approximate-median accuracy: rank error at most 1/10000 of a group's count.
 APPROX_MEDIAN_ACCURACY = 10000
@@ -206,11 +206,16 @@ def enhanced_at_bats(spark: SparkSession, source_dir: str, feed: DataFrame | Non
     return enhance(at_bats, load_games(spark, source_dir, at_bats), players, hp_coefficients(players))
 
 
-def rated_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The at-bats with what trailing rates are made of, written once: outcome flags, the opposing
-    team and its starter. All of it comes from the feed, by game; no player, schedule or page is read.
+def enriched_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched at-bats of `source_dir`, stored for all jobs that read them."""
+    return derived_table(spark, source_dir, "enriched_at_bats", lambda: enhanced_at_bats(spark, source_dir))
+
+
+def rated_rows(at_bats: DataFrame) -> DataFrame:
+    """The at-bats with what trailing rates are made of: outcome flags, the opposing team and its starter.
+
+    All of it comes from the feed, by game; no player, schedule or page is read.
     """
-    at_bats = materialize(load_at_bats(spark, source_dir), "at-bats")
     # One row per known event kind.
     medians = F.broadcast(event_medians(at_bats).select("events", "bip"))
     game, side = Window.partitionBy("game_pk"), Window.partitionBy("game_pk", "home")
@@ -221,10 +226,24 @@ def rated_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min_by("pitcher", "at_bat").over(side).alias("opp_sp"),
         F.min_by(F.struct("away_team", "home_team"), F.col("at_bat")).over(game).alias("_teams"))
     opponent = F.when(F.col("home"), F.col("_teams.away_team")).otherwise(F.col("_teams.home_team"))
-    return materialize(
-        rows.join(medians, "events", "left").withColumns({
-            "opponent": opponent, "h": F.col("events").isin(*HIT_KINDS),
-            "bip": F.coalesce("bip", F.lit(False))}).drop("_teams"), "rated-at-bats")
+    return rows.join(medians, "events", "left").withColumns({
+        "opponent": opponent, "h": F.col("events").isin(*HIT_KINDS), "bip": F.coalesce("bip", F.lit(False))}).drop("_teams")
+
+
+def rated_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rated at-bats of `source_dir`, stored for all trailing queries."""
+    return derived_table(spark, source_dir, "rated_at_bats",
+                         lambda: rated_rows(materialize(load_at_bats(spark, source_dir), "at-bats")))
+
+
+def latest_hp_on(enhanced: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each asked (batter, game_date) with the batter's last hp_to_1b known before that date, in one pass."""
+    known = enhanced.where(F.col("hp_to_1b").isNotNull()).groupBy("batter", "game_date").agg(
+        F.max_by("hp_to_1b", F.struct("game_pk", "home", "at_bat")).alias("hp_to_1b")).withColumn("_played", F.lit(True))
+    days = known.unionByName(asked.select("batter", "game_date").distinct().withColumns(
+        {"hp_to_1b": F.lit(None).cast("double"), "_played": F.lit(False)}))
+    before = Window.partitionBy("batter").orderBy("game_date", "_played").rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("hp_to_1b", F.last("hp_to_1b", ignorenulls=True).over(before)).where("NOT _played").drop("_played")
 
 
 def latest_hp(enhanced: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ from streakline.constants import (
 )
 from streakline.functions import safe_ratio
 from streakline.operators.trailing import (
-    EXACT_DECIMAL, history_snapshot, running_before, trailing_as_of, trailing_snapshot,
+    EXACT_DECIMAL, history_snapshot, running_before, trailing_snapshot,
 )
-from streakline.plans.enrich import enhanced_at_bats, rated_at_bats
+from streakline.plans.enrich import enhanced_at_bats, enriched_table, rated_at_bats
 from streakline.session import materialize
+from streakline.sources import derived_table
 
 GAME_ORDER = ["game_pk", "home"]
 PA_ORDER = ["game_pk", "home", "at_bat"]
@@ -132,10 +133,9 @@ def _pa_columns(s: DataFrame, keys: list[str], sfx: str, as_of: bool = False) ->
         safe_ratio("x", "tpa").alias(f"xh_per_pa{sfx}"))
 
 
-def _bf_columns(s: DataFrame, keys: list[str], sfx: str, as_of: bool = False) -> DataFrame:
-    lead = keys if as_of else ["game_date", *keys]
+def _bf_columns(s: DataFrame, keys: list[str], sfx: str) -> DataFrame:
     return s.select(
-        *lead,
+        "game_date", *keys,
         F.col("rows").alias(f"bf{sfx}"),
         safe_ratio("k", "rows").alias(f"k_rate{sfx}"),
         safe_ratio("bb", "rows").alias(f"bb_rate{sfx}"),
@@ -149,13 +149,21 @@ def pa_rates(enhanced: DataFrame, keys: list[str], n: int = PA_WINDOW, suffix: s
     return _pa_columns(s, keys, f"_{n}pa{suffix}")
 
 
+def is_known_pitcher() -> Column:
+    return F.col("pitcher") != 0
+
+
+def is_reliever() -> Column:
+    """The pitcher is not the side's opposing starter (null starter too)."""
+    return ~F.col("pitcher").eqNullSafe(F.col("opp_sp"))
+
+
 def pitcher_rows(enhanced: DataFrame) -> DataFrame:
-    return enhanced.where(F.col("pitcher") != 0)
+    return enhanced.where(is_known_pitcher())
 
 
 def bullpen_rows(enhanced: DataFrame) -> DataFrame:
-    """At-bats against relievers: the pitcher is not the side's opposing starter (null starter too)."""
-    return enhanced.where(~F.col("pitcher").eqNullSafe(F.col("opp_sp")))
+    return enhanced.where(is_reliever())
 
 
 def bf_rates(rows: DataFrame, keys: list[str], n: int = PA_WINDOW, suffix: str = "") -> DataFrame:
@@ -183,31 +191,35 @@ def _long_key(c: str) -> Column:
     return F.col(c).cast("long")
 
 
+def _family_keys(pitcher: str) -> list[Column]:
+    """The keys of a row in the six PA families; `pitcher` is the column of the pitcher faced."""
+    none, no_text = F.lit(-1).cast("long"), F.lit("")
+    batter, faced = F.col("batter"), F.col(pitcher)
+    keys = [(batter, none, no_text), (batter, _long_key("rhp"), no_text), (batter, faced, no_text),
+            (faced, none, no_text), (faced, _long_key("rhb"), no_text), (none, none, F.col("opponent"))]
+    return [F.struct(F.lit(i).alias("fam"), *[k.alias(n) for k, n in zip(key, KEY[1:])]) for i, key in enumerate(keys)]
+
+
+def _game_keys() -> list[Column]:
+    """The keys of a batter game in the two game families."""
+    return [F.struct(F.lit(i).alias("fam"), F.col("batter").alias("k1"), k2.alias("k2"), F.lit("").alias("ks"))
+            for i, k2 in enumerate([F.lit(-1).cast("long"), _long_key("home")])]
+
+
 def _keyed_rows(enhanced: DataFrame) -> DataFrame:
-    """Plate-appearance rows once per PA family, under the generic family key."""
+    """Plate-appearance rows once per PA family they belong to, under the generic family key, from one scan."""
     measures = {"tracked": _flag("tracked"), "bip": _flag("bip"), "h": _flag("h"),
                 "k": F.col("events").isin(*STRIKEOUT_KINDS).cast("int"),
                 "bb": F.col("events").isin(*WALK_KINDS).cast("int"), "x": F.col("xba")}
-    parts = []
-    for i, (name, keys, _, _) in enumerate(PA_FAMILIES):
-        rows = enhanced
-        if name in ("pitcher", "pitcher_side"):
-            rows = pitcher_rows(enhanced)
-        elif name == "bullpen":
-            rows = bullpen_rows(enhanced)
-        numeric = [k for k in keys if k != "opponent"]
-        k1 = _long_key(numeric[0]) if numeric else F.lit(-1).cast("long")
-        k2 = _long_key(numeric[1]) if len(numeric) > 1 else F.lit(-1).cast("long")
-        ks = F.col("opponent") if "opponent" in keys else F.lit("")
-        parts.append(rows.select(F.lit(i).alias("fam"), k1.alias("k1"), k2.alias("k2"), ks.alias("ks"),
-                                 "game_date", *PA_ORDER, *[e.alias(m) for m, e in measures.items()]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = _family_keys("pitcher")
+    for i in (3, 4):
+        keys[i] = F.when(is_known_pitcher(), keys[i])
+    keys[5] = F.when(is_reliever(), keys[5])
+    return enhanced.select("game_date", *PA_ORDER, *[e.alias(m) for m, e in measures.items()], F.explode(F.array(*keys)).alias("key")) \
+        .where("key IS NOT NULL").select("key.*", "game_date", *PA_ORDER, *measures)
 
 
-def _split_family(s: DataFrame, i: int, keys: list[str], kind: str, sfx: str, as_of: bool) -> DataFrame:
+def _split_family(s: DataFrame, i: int, keys: list[str], kind: str, sfx: str) -> DataFrame:
     part = s.where(F.col("fam") == i)
     numeric = [k for k in keys if k != "opponent"]
     cols = []
@@ -218,32 +230,26 @@ def _split_family(s: DataFrame, i: int, keys: list[str], kind: str, sfx: str, as
         cols.append(F.col("k2").cast(typ).alias(numeric[1]))
     if "opponent" in keys:
         cols.append(F.col("ks").alias("opponent"))
-    part = part.select(*([] if as_of else ["game_date"]), *cols, *[c for c in s.columns if c not in (*KEY, "game_date")])
+    part = part.select("game_date", *cols, *[c for c in s.columns if c not in (*KEY, "game_date")])
     if kind == "pa":
         part = part.withColumnRenamed("tracked", "tpa")
-        return _pa_columns(part, keys, f"_{PA_WINDOW}pa{sfx}", as_of=as_of)
+        return _pa_columns(part, keys, f"_{PA_WINDOW}pa{sfx}")
     part = part.withColumnRenamed("tracked", "tbf").withColumnRenamed("h", "hits")
-    return _bf_columns(part, keys, f"_{PA_WINDOW}bf{sfx}", as_of=as_of)
+    return _bf_columns(part, keys, f"_{PA_WINDOW}bf{sfx}")
 
 
 def _keyed_games(games: DataFrame) -> DataFrame:
-    parts = []
-    for i, (_, split, _) in enumerate(GAME_FAMILIES):
-        k2 = _long_key(split[0]) if split else F.lit(-1).cast("long")
-        parts.append(games.select(F.lit(i).alias("fam"), F.col("batter").alias("k1"), k2.alias("k2"),
-                                  F.lit("").alias("ks"), "game_date", *GAME_ORDER, "tracked", "hg", "xhg",
-                                  "pa", "bip", "h", "xba_sum"))
-    return parts[0].unionByName(parts[1])
+    return games.select(F.explode(F.array(*_game_keys())).alias("key"), "game_date", *GAME_ORDER, "tracked", "hg", "xhg", "pa",
+                        "bip", "h", "xba_sum").select("key.*", "*").drop("key")
 
 
-def _split_game_family(s: DataFrame, i: int, split: list[str], sfx: str, as_of: bool) -> DataFrame:
+def _split_game_family(s: DataFrame, i: int, split: list[str], sfx: str) -> DataFrame:
     part = s.where(F.col("fam") == i)
     cols = [F.col("k1").alias("batter")] + ([F.col("k2").cast("boolean").alias(split[0])] if split else [])
-    part = part.select(*([] if as_of else ["game_date"]), *cols, "rows", "tg", "hg", "xhg", "pa", "bip", "h", "xba_sum")
+    part = part.select("game_date", *cols, "rows", "tg", "hg", "xhg", "pa", "bip", "h", "xba_sum")
     full = f"_{GAMES_WINDOW}g{sfx}"
-    lead = [] if as_of else ["game_date"]
     return part.select(
-        *lead, "batter", *split,
+        "game_date", "batter", *split,
         F.col("rows").alias(f"g{full}"),
         safe_ratio("hg", "rows").alias(f"hg_rate{full}"),
         safe_ratio("xhg", "tg").alias(f"xhg_rate{full}"),
@@ -263,9 +269,9 @@ def _families(enhanced: DataFrame, games: DataFrame) -> dict[str, DataFrame]:
                                        _keyed_measures(), fractional=("x",)), "pa-families")
     g = materialize(trailing_snapshot(_keyed_games(games), KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
                                       game_measures(), fractional=("xba_sum",)), "game-families")
-    out = {name: _split_family(pa, i, keys, kind, sfx, False) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
+    out = {name: _split_family(pa, i, keys, kind, sfx) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
     for i, (name, split, sfx) in enumerate(GAME_FAMILIES):
-        out[name] = _split_game_family(g, i, split, sfx, False)
+        out[name] = _split_game_family(g, i, split, sfx)
     return out
 
 
@@ -308,52 +314,30 @@ def trailing_bullpen(spark: SparkSession, source_dir: str) -> DataFrame:
     return bf_rates(bullpen_rows(rated_at_bats(spark, source_dir)), ["opponent"], suffix="_bullpen")
 
 
-# ---------------------------------------------------------------- as-of state for one date
+# ---------------------------------------------------------------- state on given dates
 
-def family_keys(slate: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The (fam, k1, k2, ks) keys a set of slate rows needs from each PA and game family.
+def keys_on_dates(slate: DataFrame, keys: list[Column]) -> DataFrame:
+    """The distinct (fam, k1, k2, ks, game_date) that slate rows need."""
+    return slate.select("game_date", F.explode(F.array(*keys)).alias("key")).select("key.*", "game_date").distinct()
 
-    Slate rows carry batter, home, rhp, rhb, opp_sp and opponent; the key tables are as
-    large as the slate (one day of games).
-    """
-    minus = F.lit(-1).cast("long")
-    pa_parts = [
-        (0, F.col("batter"), minus, F.lit("")),
-        (1, F.col("batter"), F.col("rhp").cast("long"), F.lit("")),
-        (2, F.col("batter"), F.col("opp_sp"), F.lit("")),
-        (3, F.col("opp_sp"), minus, F.lit("")),
-        (4, F.col("opp_sp"), F.col("rhb").cast("long"), F.lit("")),
-        (5, minus, minus, F.col("opponent")),
-    ]
-    pa = None
-    for i, k1, k2, ks in pa_parts:
-        part = slate.select(F.lit(i).alias("fam"), k1.cast("long").alias("k1"), k2.alias("k2"), ks.alias("ks"))
-        pa = part if pa is None else pa.unionByName(part)
-    g = slate.select(F.lit(0).alias("fam"), F.col("batter").alias("k1"), minus.alias("k2"), F.lit("").alias("ks")) \
-        .unionByName(slate.select(F.lit(1).alias("fam"), F.col("batter").alias("k1"),
-                                  F.col("home").cast("long").alias("k2"), F.lit("").alias("ks")))
-    return pa.distinct(), g.distinct()
-
-
-def as_of_families(enhanced: DataFrame, as_of: Column, slate: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Each family's state after all rows before `as_of`, one row per entity.
-
-    With `slate`, only the entities those rows need are kept before any shuffle, so scoring
-    one day reads every at-bat once but aggregates only the day's batters, starters and teams.
+
+def families_on(enhanced: DataFrame, slate: DataFrame) -> dict[str, DataFrame]:
+    """Each family's state on the dates of the slate rows, made from at-bats before each date only.
+
+    Only entities of the slate are kept before any shuffle. One pass serves all dates, however many there are.
     """
-    games = batter_game_rows(enhanced)
-    pa_rows, game_rows = _keyed_rows(enhanced), _keyed_games(games)
-    if slate is not None:
-        pa_keys, game_keys = family_keys(slate)
-        pa_rows = pa_rows.join(pa_keys, KEY, "left_semi")
-        game_rows = game_rows.join(game_keys, KEY, "left_semi")
-    pa = trailing_as_of(pa_rows, KEY, "game_date", PA_ORDER, PA_WINDOW, _keyed_measures(),
-                        as_of, fractional=("x",))
-    g = trailing_as_of(game_rows, KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
-                       game_measures(), as_of, fractional=("xba_sum",))
-    out = {name: _split_family(pa, i, keys, kind, sfx, True) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
+    out = {}
+    pa_keys, game_keys = keys_on_dates(slate, _family_keys("opp_sp")), keys_on_dates(slate, _game_keys())
+    pa_rows = _keyed_rows(enhanced).join(pa_keys.select(KEY), KEY, "left_semi")
+    game_rows = _keyed_games(batter_game_rows(enhanced)).join(game_keys.select(KEY), KEY, "left_semi")
+    pa = materialize(trailing_snapshot(pa_rows, KEY, "game_date", PA_ORDER, PA_WINDOW, _keyed_measures(), ("x",), pa_keys),
+                     "slate-pa-families")
+    g = materialize(trailing_snapshot(game_rows, KEY, "game_date", GAME_ORDER, GAMES_WINDOW, game_measures(),
+                                      ("xba_sum",), game_keys), "slate-game-families")
+    for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES):
+        out[name] = _split_family(pa, i, keys, kind, sfx)
     for i, (name, split, sfx) in enumerate(GAME_FAMILIES):
-        out[name] = _split_game_family(g, i, split, sfx, True)
+        out[name] = _split_game_family(g, i, split, sfx)
     return out
 
 
@@ -399,9 +383,9 @@ def _rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(mapping)
 
 
-def assemble(base: DataFrame, fam: dict[str, DataFrame], dated: bool = True) -> DataFrame:
+def assemble(base: DataFrame, fam: dict[str, DataFrame]) -> DataFrame:
     """Inner-join the eight families onto label/slate rows (keys as in the family tables)."""
-    d = ["game_date"] if dated else []
+    d = ["game_date"]
     df = (base
           .join(fam["batter_game"], [*d, "batter"])
           .join(fam["batter_game_home"], [*d, "batter", "home"])
@@ -430,13 +414,8 @@ def model_input_rows(enhanced: DataFrame, min_game_pa: int = MIN_GAME_PA) -> Dat
 
 
 def build_model_input(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the feature table for training and scoring and return the written copy.
-
-    Built on a materialized enriched table; training, scoring and backtests then read the
-    written features instead of re-running the eight trailing families.
-    """
-    return materialize(model_input_rows(materialize(enhanced_at_bats(spark, source_dir), "enhanced")),
-                       "model-input")
+    """The stored feature table for training, scoring and backtests, written first if the sources are new."""
+    return derived_table(spark, source_dir, "model_input", lambda: model_input_rows(enriched_table(spark, source_dir)))
 
 
 def write_model_input(enhanced: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Hit models: scaling, date split, principal components, classifiers, scoring and backtests.
 
-The hit model is one MLlib PipelineModel: a z-score stage (population mean and standard
+Any MLlib classifier that gives probabilities is trained, saved, loaded, backtested and scored in the same way. The
+hit model is one PipelineModel: a z-score stage (population mean and standard
 deviation over all feature rows), a vector assembler, PCA fitted on training dates (fewest
 components explaining more than 99% of the variance) and a logistic regression whose
 regularisation is chosen by 10-fold cross-validation. It is saved once and loaded by the
@@ -12,8 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+import numpy as np
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
@@ -25,14 +29,13 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streakline.constants import CV_FOLDS, PCA_VARIANCE, PICK_THRESHOLD, SEED, TEST_SHARE
+from streakline.constants import CV_FOLDS, PCA_VARIANCE, PICK_THRESHOLD, PICKS_PER_DAY, SEED, TEST_SHARE
 from streakline.operators.islands import streak_runs
 from streakline.plans.backtest import daily_results, streak_histogram_rows, summary_row, top_picks
-from streakline.plans.enrich import enhanced_at_bats
-from streakline.operators.replace import path_exists
-from streakline.plans.features import FEATURES, build_model_input, model_input_rows
-from streakline.plans.slate import past_slate_rows, slate_date_value, slate_features_with
-from streakline.session import materialize, work_dir
+from streakline.plans.enrich import enriched_table
+from streakline.plans.features import FEATURES, build_model_input
+from streakline.plans.slate import past_slate_rows, slate_date, slate_features_with
+from streakline.session import materialize, path_exists, work_dir
 from streakline.sources import read_raw
 
 LABEL = "label"
@@ -130,7 +133,7 @@ def pca_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explained-variance ratio and cumulative share of the components kept (> 99%)."""
     rows = build_model_input(spark, source_dir)
     schema = "component int, explained_variance_ratio double, cumulative double"
-    if rows.isEmpty():
+    if rows.limit(2).count() < 2:  # nothing varies
         return spark.createDataFrame([], schema)
     ratios = explained_variance(_assembled(rows, feature_moments(rows)))
     k = components_needed(ratios)
@@ -191,140 +194,135 @@ def hit_probability() -> F.Column:
     return vector_to_array(F.col("probability")).getItem(1)
 
 
-def fit_hit_model(rows: DataFrame, split: DataFrame, parallelism: int = 8) -> PipelineModel:
-    """Scale (all rows) -> assemble -> PCA (train rows) -> cross-validated logistic regression."""
-    moments = feature_moments(rows)
-    scaler = scaler_stage(moments)
-    assembler = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features")
-    data = labelled(rows, split)
-    train = assembler.transform(scaler.transform(data.where(~F.col("is_test")))).cache()
-    k = components_needed(explained_variance(train))
-    pca = PCA(k=k, inputCol="features", outputCol="pcs").fit(train)
-    lr = LogisticRegression(featuresCol="pcs", labelCol=LABEL, standardization=False, maxIter=50)
+# ---------------------------------------------------------------- classifiers
+
+@dataclass(frozen=True)
+class Classifier:
+    """A way to fit a model that gives probabilities, e.g. `Classifier(DecisionTreeClassifier().fit)`.
+
+    `fit` gets training rows with the columns `features` and `label`, a vector and a double. With `components`, the
+    features are the principal components of the scaled ones. MLlib's default column names are these.
+    """
+    fit: Callable[[DataFrame], Model]
+    components: bool = False
+
+
+def fit_logistic(train: DataFrame) -> Model:
+    """Logistic regression with its regularisation chosen by 10-fold cross-validation."""
+    lr = LogisticRegression(standardization=False, maxIter=50)
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=CV_FOLDS, seed=SEED,
-                        evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
-                        parallelism=parallelism)
-    best = cv.fit(pca.transform(train)).bestModel
-    train.unpersist()
-    return PipelineModel(stages=[scaler, assembler, pca, best])
+    return CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=CV_FOLDS, seed=SEED, parallelism=8,
+                          evaluator=MulticlassClassificationEvaluator(metricName="accuracy")).fit(train).bestModel
 
 
-def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    out = model.transform(df).withColumn("p", hit_probability())
-    return out.select(*df.columns, "p")
+def fit_forest(train: DataFrame) -> Model:
+    return RandomForestClassifier(numTrees=100, maxDepth=8, seed=SEED).fit(train)
 
 
-def train_model_rows(spark: SparkSession, source_dir: str, path: str | None = None, rows: DataFrame | None = None):
-    """Train the hit model on `rows` (default: the features of `source_dir`), save it to `path` (default: below
-    the work folder); return (model, scored rows)."""
-    rows = build_model_input(spark, source_dir) if rows is None else rows
-    split = split_dates(rows)
-    if rows.isEmpty():
-        return None, labelled(rows, split).withColumn("p", F.lit(None).cast("double"))
-    model = fit_hit_model(rows, split)
-    target = path or f"{model_root(spark, source_dir)}/hit_model"
-    model.write().overwrite().save(target)
-    return model, _score(model, labelled(rows, split))
+NETWORK_ITERATIONS = [5, 10, 20, 40, 80]
 
 
-def train_hit_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train, save, and report train/test accuracy of the hit model."""
-    _, scored = train_model_rows(spark, source_dir)
-    return accuracy_report(scored).select("split", "rows", "dates", "accuracy", "base_rate")
+def fit_network(train: DataFrame, hidden: int = 100) -> Model:
+    """Feed-forward network with one hidden layer.
 
+    MLlib's network has no weight penalty, so training is stopped early: the iteration budget is chosen by
+    accuracy on a validation share of the training dates, then the network is refitted on all training rows.
+    """
+    inner = train.join(F.broadcast(split_dates(train, test_share=0.2, seed=SEED + 1).withColumnRenamed("is_test", "_val")),
+                       "game_date")
 
-def load_hit_model(spark: SparkSession, source_dir: str, rows: DataFrame | None = None) -> PipelineModel | None:
-    """The saved hit model of `source_dir`, trained (on `rows`, if given) and saved first when none exists."""
-    path = f"{model_root(spark, source_dir)}/hit_model"
-    if path_exists(lambda: spark.read.text(f"{path}/metadata")):
-        return PipelineModel.load(path)
-    model, _ = train_model_rows(spark, source_dir, path, rows)
-    return model
+    def net(iterations: int) -> MultilayerPerceptronClassifier:
+        return MultilayerPerceptronClassifier(layers=[len(FEATURES), hidden, 2], seed=SEED, maxIter=iterations)
 
+    def accuracy(iterations: int) -> float:
+        scored = net(iterations).fit(inner.where("NOT _val")).transform(inner.where("_val"))
+        return scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0] or 0.0
+    return net(max(NETWORK_ITERATIONS, key=accuracy)).fit(train)
 
-# ---------------------------------------------------------------- other classifiers
 
-def _scaled_vectors(rows: DataFrame, split: DataFrame) -> DataFrame:
-    data = labelled(rows, split)
-    return _assembled(data, feature_moments(rows))
+CLASSIFIERS = {"log_reg": Classifier(fit_logistic, components=True), "rf": Classifier(fit_forest), "nn": Classifier(fit_network)}
 
 
-def forest_importance(rows: DataFrame, split: DataFrame, path: str | None = None,
-                      num_trees: int = 100, max_depth: int = 8):
-    """Random forest on scaled training rows: (importances DataFrame, accuracy report)."""
-    spark = rows.sparkSession
-    data = _scaled_vectors(rows, split).cache()
-    rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, numTrees=num_trees,
-                                maxDepth=max_depth, seed=SEED)
-    model = rf.fit(data.where(~F.col("is_test")))
-    if path:
-        model.write().overwrite().save(path)
-    total = model.featureImportances.toArray()
-    per_tree = [t.featureImportances.toArray() for t in model.trees]
-    rows_out = []
-    for i, f in enumerate(FEATURES):
-        vals = [float(t[i]) for t in per_tree]
-        mean = sum(vals) / len(vals)
-        sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals))
-        rows_out.append((f, float(total[i]), sd))
-    imp = spark.createDataFrame(rows_out, "feature string, importance double, importance_sd double")
-    scored = model.transform(data).withColumn("p", hit_probability())
-    report = accuracy_report(scored)
-    data.unpersist()
-    return imp, report, scored
+def has_both_labels(rows: DataFrame) -> bool:
+    return rows.select("h").distinct().count() == 2
 
 
-def random_forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = build_model_input(spark, source_dir)
-    if rows.isEmpty():
-        return spark.createDataFrame([], "feature string, importance double, importance_sd double")
-    root = model_root(spark, source_dir)
-    imp, report, _ = forest_importance(rows, split_dates(rows), f"{root}/forest")
-    report.write.mode("overwrite").parquet(f"{root}/forest_accuracy")
-    return imp
+def fit_classifier(rows: DataFrame, split: DataFrame, classifier: Classifier) -> PipelineModel | None:
+    """Scaler (fitted on all rows), components and classifier (on training rows) as one model.
 
+    None if the training rows don't have both labels.
+    """
+    data = labelled(rows, split).where(~F.col("is_test"))
+    if not has_both_labels(data):
+        return None
+    stages = [scaler_stage(feature_moments(rows)), VectorAssembler(
+        inputCols=[f"z_{f}" for f in FEATURES], outputCol="scaled" if classifier.components else "features")]
+    train = PipelineModel(stages).transform(data).cache()
+    try:
+        fitted = train
+        if classifier.components:
+            k = components_needed(explained_variance(train.select(F.col("scaled").alias("features"))))
+            stages.append(PCA(k=k, inputCol="scaled", outputCol="features").fit(train))
+            fitted = stages[-1].transform(train)
+        return PipelineModel([*stages, classifier.fit(fitted)])
+    finally:
+        train.unpersist()
 
-NETWORK_ITERATIONS = [5, 10, 20, 40, 80]
+
+def score_rows(model: PipelineModel | None, features: DataFrame) -> DataFrame:
+    """Feature rows with p, the model's probability of a hit; null without a model."""
+    if model is None:
+        return features.withColumn("p", F.lit(None).cast("double"))
+    return model.transform(features).withColumn("p", hit_probability()).select(*features.columns, "p")
+
+
+def model_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{model_root(spark, source_dir)}/{name}"
 
 
-def network_model(rows: DataFrame, split: DataFrame, path: str | None = None, hidden: int = 100):
-    """Feed-forward network (one hidden layer) on scaled rows: (report, scored rows).
+def train_classifier(spark: SparkSession, source_dir: str, name: str, classifier: Classifier | None = None,
+                     rows: DataFrame | None = None) -> tuple[PipelineModel | None, DataFrame]:
+    """Train and save a classifier under its name; return it with the scored rows (p, h, is_test).
 
-    MLlib's network has no weight penalty, so training is stopped early: the iteration
-    budget is chosen by accuracy on a validation share of the training dates (never the
-    test dates), then the network is refitted on all training rows.
+    `classifier` is the known one of that name if not given, `rows` are the features of `source_dir`.
     """
-    data = _scaled_vectors(rows, split).cache()
-    train = data.where(~F.col("is_test"))
-    inner = split_dates(train, test_share=0.2, seed=SEED + 1).withColumnRenamed("is_test", "_val")
-    tuned = train.join(F.broadcast(inner), "game_date")
+    rows = build_model_input(spark, source_dir) if rows is None else rows
+    split = split_dates(rows)
+    model = fit_classifier(rows, split, classifier or CLASSIFIERS[name])
+    if model:
+        model.write().overwrite().save(model_path(spark, source_dir, name))
+    return model, score_rows(model, labelled(rows, split))
 
-    def net(iterations: int) -> MultilayerPerceptronClassifier:
-        return MultilayerPerceptronClassifier(featuresCol="features", labelCol=LABEL,
-                                              layers=[len(FEATURES), hidden, 2], seed=SEED,
-                                              maxIter=iterations)
-    best_iter, best_acc = NETWORK_ITERATIONS[0], -1.0
-    fit_rows, val_rows = tuned.where(~F.col("_val")), tuned.where(F.col("_val"))
-    for iterations in NETWORK_ITERATIONS:
-        scored_val = net(iterations).fit(fit_rows).transform(val_rows)
-        acc = scored_val.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
-        if acc is not None and acc > best_acc:
-            best_iter, best_acc = iterations, acc
-    model = net(best_iter).fit(train)
-    if path:
-        model.write().overwrite().save(path)
-    scored = model.transform(data).withColumn("p", hit_probability())
-    report = accuracy_report(scored)
-    return report, scored
+
+def load_classifier(spark: SparkSession, source_dir: str, name: str = "log_reg", classifier: Classifier | None = None,
+                    rows: DataFrame | None = None) -> PipelineModel | None:
+    """The saved classifier of that name, trained and saved first when there is none."""
+    path = model_path(spark, source_dir, name)
+    if path_exists(lambda: spark.read.text(f"{path}/metadata")):
+        return PipelineModel.load(path)
+    return train_classifier(spark, source_dir, name, classifier, rows)[0]
+
+
+def train_hit_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train, save, and report train/test accuracy of the hit model."""
+    return accuracy_report(train_classifier(spark, source_dir, "log_reg")[1])
+
+
+def random_forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of each feature in the saved forest and its spread over the trees; accuracy is stored beside it."""
+    model, scored = train_classifier(spark, source_dir, "rf")
+    importances = []
+    if model:
+        accuracy_report(scored).write.mode("overwrite").parquet(model_path(spark, source_dir, "rf_accuracy"))
+        forest = model.stages[-1]
+        spread = np.array([tree.featureImportances.toArray() for tree in forest.trees]).std(axis=0)
+        importances = list(zip(FEATURES, forest.featureImportances.toArray().tolist(), spread.tolist()))
+    return spark.createDataFrame(importances, "feature string, importance double, importance_sd double")
 
 
 def neural_net_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = build_model_input(spark, source_dir)
-    if rows.isEmpty():
-        return spark.createDataFrame([], "split string, rows long, dates long, accuracy double, base_rate double")
-    report, _ = network_model(rows, split_dates(rows), f"{model_root(spark, source_dir)}/network")
-    return report.select("split", "rows", "dates", "accuracy", "base_rate")
+    """Train, save, and report train/test accuracy of the network."""
+    return accuracy_report(train_classifier(spark, source_dir, "nn")[1])
 
 
 # ---------------------------------------------------------------- backtests
@@ -338,49 +336,35 @@ def backtest_scored(scored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 
 def backtest_picks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backtest the trained hit model on held-out dates; the streak histogram is written too."""
-    _, scored = train_model_rows(spark, source_dir)
-    _, runs, summary = backtest_scored(scored)
-    hist_path = f"{model_root(spark, source_dir)}/backtest_histogram"
-    streak_histogram_rows(runs).write.mode("overwrite").parquet(hist_path)
+    _, runs, summary = backtest_scored(train_classifier(spark, source_dir, "log_reg")[1])
+    streak_histogram_rows(runs).write.mode("overwrite").parquet(model_path(spark, source_dir, "backtest_histogram"))
     return summary
 
 
-def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Logistic, forest and network models on one split: test accuracy, pick accuracy, best streak."""
-    schema = "model string, test_accuracy double, pick_accuracy double, best_streak long"
-    rows = build_model_input(spark, source_dir)
-    if rows.isEmpty():
-        return spark.createDataFrame([], schema)
-    split = split_dates(rows)
-    root = model_root(spark, source_dir)
-    model = fit_hit_model(rows, split)
-    model.write().overwrite().save(f"{root}/hit_model")
-    candidates = {"logistic": _score(model, labelled(rows, split))}
-    _, _, candidates["forest"] = forest_importance(rows, split, f"{root}/forest")
-    _, candidates["network"] = network_model(rows, split, f"{root}/network")
-    out = None
-    for name, scored in candidates.items():
-        scored = scored.select("game_date", "game_pk", "batter", "p", "h", "is_test")
-        acc = scored.where("is_test").agg(F.avg(((F.col("p") >= 0.5) == F.col("h")).cast("double")).alias("test_accuracy"))
-        _, _, summary = backtest_scored(scored)
-        a = acc.first()["test_accuracy"]
-        s = summary.first()
-        part = spark.createDataFrame([(name, a, s["pick_accuracy"], int(s["best_streak"]))], schema)
-        out = part if out is None else out.unionByName(part)
-    return out
+def model_comparison(spark: SparkSession, source_dir: str, classifiers: dict[str, Classifier] | None = None) -> DataFrame:
+    """Each classifier on one date split: test accuracy, pick accuracy and best streak."""
+    titles = {"log_reg": "logistic", "rf": "forest", "nn": "network"}
+    out = []
+    for name, classifier in (classifiers or CLASSIFIERS).items():
+        model, scored = train_classifier(spark, source_dir, name, classifier)
+        if model:
+            summary = backtest_scored(scored)[2].first()
+            test = accuracy_report(scored).where("split = 'test'").first()
+            out.append((titles.get(name, name), test["accuracy"], summary["pick_accuracy"], summary["best_streak"]))
+    return spark.createDataFrame(out, "model string, test_accuracy double, pick_accuracy double, best_streak long")
 
 
 # ---------------------------------------------------------------- scoring a day
 
 def rank_by_probability(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("game_date").orderBy(F.col("p").desc(), "batter")
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+    """Rank 1.. within each date (ties: smaller batter, then smaller game_pk); null without a probability."""
+    w = Window.partitionBy("game_date").orderBy(F.col("p").desc(), "batter", "game_pk")
+    return df.withColumn("rank", F.when(F.col("p").isNotNull(), F.row_number().over(w)).cast("int"))
 
 
-def score_rows(model: PipelineModel | None, features: DataFrame) -> DataFrame:
-    if model is None:
-        return features.withColumn("p", F.lit(None).cast("double")).limit(0)
-    return _score(model, features)
+def is_picked(threshold: float = PICK_THRESHOLD) -> F.Column:
+    """Whether a ranked batter is one of the day's picks."""
+    return F.coalesce((F.col("rank") <= PICKS_PER_DAY) & (F.col("p") >= threshold), F.lit(False))
 
 
 def score_day(spark: SparkSession, source_dir: str, enhanced: DataFrame | None = None,
@@ -391,10 +375,22 @@ def score_day(spark: SparkSession, source_dir: str, enhanced: DataFrame | None =
     """
     keep = ("name", "lineup", "opp_sp_name", "game_time")
     feats = materialize(slate_features_with(spark, source_dir, keep, enhanced), "slate-features")
-    scored = score_rows(None if feats.isEmpty() else load_hit_model(spark, source_dir, rows), feats)
-    out = rank_by_probability(scored)
-    return out.select("game_date", "game_pk", "home", "team", "opponent", "batter", "name", "lineup",
-                      "opp_sp_name", "game_time", "p", "rank")
+    scored = score_rows(None if feats.isEmpty() else load_classifier(spark, source_dir, rows=rows), feats)
+    return rank_by_probability(scored).select(
+        "game_date", "game_pk", "home", "team", "opponent", "batter", "name", "lineup", "opp_sp_name", "game_time", "p", "rank")
+
+
+def score_day_by_model(spark: SparkSession, source_dir: str, classifiers: dict[str, Classifier] | None = None) -> DataFrame:
+    """The slate as each classifier sees it, and which batters it would pick. Any further classifier can be passed."""
+    feats = materialize(slate_features_with(spark, source_dir, ("name",)), "slate-features")
+    out = spark.createDataFrame([], "model string, game_pk long, batter long, name string, p double, rank int, picked boolean")
+    if feats.isEmpty():
+        return out
+    for name, classifier in (classifiers or CLASSIFIERS).items():
+        scored = rank_by_probability(score_rows(load_classifier(spark, source_dir, name, classifier), feats))
+        out = out.unionByName(scored.select(F.lit(name).alias("model"), "game_pk", "batter", "name", "p", "rank",
+                                            is_picked().alias("picked")))
+    return out
 
 
 def recommendations(scored: DataFrame, slate_day: DataFrame, threshold: float = PICK_THRESHOLD) -> DataFrame:
@@ -418,41 +414,39 @@ def recommendations(scored: DataFrame, slate_day: DataFrame, threshold: float =
 
 
 def daily_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    units = read_raw(spark, source_dir, "slate_units")
-    day = slate_date_value(units)
-    scored = score_day(spark, source_dir)
-    slate_day = units.agg(F.to_date(F.max("fetched_at")).alias("game_date"))
-    return recommendations(scored, slate_day).where(F.lit(day is not None))
+    slate_day = slate_date(read_raw(spark, source_dir, "slate_units")).select(F.col("D").alias("game_date")).where("game_date IS NOT NULL")
+    return recommendations(score_day(spark, source_dir), slate_day)
 
 
-def report_grid(scored: DataFrame) -> DataFrame:
-    """Report text per scored batter: chance, matchup, local time, lineup label, starter."""
+def report_grid(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Report text per scored batter: chance, matchup, local time (an hour before UTC), lineup label, starter."""
     pct = F.format_number(F.round(F.col("p") * 100, 1), 1)
     game = F.concat_ws(" ", "team", F.when(F.col("home"), F.lit("vs")).otherwise(F.lit("@")), "opponent")
-    clock = F.date_format(F.col("game_time") - F.expr("INTERVAL 1 HOUR"), "h:mm a")
+    utc = F.to_utc_timestamp("game_time", F.current_timezone())
     lineup = (F.when(F.col("lineup") == 10, F.lit("OUT")).when(F.col("lineup") == 0, F.lit("TBD"))
               .otherwise(F.col("lineup").cast("string")))
-    return scored.select("game_pk", "batter", F.col("name").alias("batter_name"), "p",
+    return scored.select(*keep, "game_pk", "batter", F.col("name").alias("batter_name"), "p",
                          F.concat(F.regexp_replace(pct, ",", ""), F.lit("%")).alias("h_pct"),
-                         game.alias("game"), clock.alias("time_text"), lineup.alias("lineup_text"),
-                         F.col("opp_sp_name").alias("opposing_starter"))
+                         game.alias("game"), F.date_format(utc - F.expr("INTERVAL 1 HOUR"), "h:mm a").alias("time_text"),
+                         lineup.alias("lineup_text"), F.col("opp_sp_name").alias("opposing_starter"))
 
 
 def picks_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_grid(score_day(spark, source_dir))
 
 
-def score_past_day(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
-    """Score a past day's lineup batters that have feature rows; hits shown beside p.
-
-    `day` is an ISO date; the latest day with at-bats if not given.
-    """
-    enhanced = materialize(enhanced_at_bats(spark, source_dir))
-    past = past_slate_rows(enhanced, None if day is None else F.lit(day).cast("date"))
-    rows = materialize(model_input_rows(enhanced), "model-input")
-    keys = ["game_date", "game_pk", "home", "team", "opponent", "batter"]
-    joined = past.join(rows.drop("h"), keys)
-    scored = score_rows(None if joined.isEmpty() else load_hit_model(spark, source_dir, rows), joined)
+def score_past_dates(spark: SparkSession, source_dir: str, enhanced: DataFrame) -> DataFrame:
+    """The lineup batters of all dates in `enhanced` that have feature rows, scored by the saved model and
+    ranked within their date; hits stand beside p."""
+    rows = build_model_input(spark, source_dir)
+    joined = past_slate_rows(enhanced).join(rows.drop("h"), ["game_date", "game_pk", "home", "team", "opponent", "batter"])
+    scored = score_rows(None if rows.isEmpty() else load_classifier(spark, source_dir), joined)
     return rank_by_probability(scored).select(
-        "game_date", "game_pk", "home", "team", "opponent", "batter", "name", "lineup",
-        "opp_sp_name", "h", "p", "rank")
+        "game_date", "game_pk", "home", "team", "opponent", "batter", "name", "lineup", "opp_sp_name", "h", "p", "rank")
+
+
+def score_past_day(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
+    """A past day's lineup batters, scored. `day` is an ISO date; the latest day with at-bats if not given."""
+    enhanced = enriched_table(spark, source_dir)
+    date = enhanced.agg(F.max("game_date")).first()[0] if day is None else day
+    return score_past_dates(spark, source_dir, enhanced.where(F.col("game_date") == F.lit(date).cast("date")))

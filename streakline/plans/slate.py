@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streakline.functions import hand_letter
-from streakline.plans.enrich import enhanced_at_bats, latest_hp
+from streakline.functions import hand_letter, utc_date
+from streakline.plans.enrich import enriched_table, latest_hp_on
 from streakline.plans.features import (
-    FEATURES, PA_ORDER, apply_thresholds, as_of_families, pa_measures, _pa_columns,
+    FEATURES, PA_ORDER, apply_thresholds, assemble, families_on, pa_measures, _pa_columns,
 )
 from streakline.operators.trailing import trailing_as_of
 from streakline.plans.refresh import game_park_factors
@@ -25,73 +25,94 @@ SLATE_COLUMNS = ["game_date", "game_pk", "home", "team", "opponent", "batter", "
 
 def slate_date(slate_units: DataFrame) -> DataFrame:
     """One row, column D: the UTC date of the latest units pull."""
-    return slate_units.agg(F.to_date(F.max("fetched_at")).alias("D"))
-
-
-def slate_date_value(slate_units: DataFrame):
-    """The slate date brought to the driver (a single aggregate value)."""
-    return slate_date(slate_units).first()["D"]
-
-
-def _latest_on(df: DataFrame, key: str, day) -> DataFrame:
-    w = Window.partitionBy(key)
-    rows = df.where(F.to_date("fetched_at") == F.lit(day))
-    return (rows.withColumn("_newest", F.max("fetched_at").over(w))
-            .where(F.col("fetched_at") == F.col("_newest")).drop("_newest")
-            .dropDuplicates([key]))
-
-
-def slate_rows(units: DataFrame, players: DataFrame, squads: DataFrame, schedule_docs: DataFrame,
-               park_pages: DataFrame, day) -> DataFrame:
-    """Batter slate of date `day` from the units, players and squads pulls."""
-    d = F.lit(day).cast("date")
-    games = _latest_on(units, "feedId", day).where(F.substring("lockDateTime", 1, 10) == F.date_format(d, "yyyy-MM-dd"))
-    people = _latest_on(players, "id", day)
-    sq = squads.select("id", "abbreviation")
-    games = (games.join(sq.select(F.col("id").alias("awaySquadId"), F.col("abbreviation").alias("away_abbr")),
-                        "awaySquadId")
-             .join(sq.select(F.col("id").alias("homeSquadId"), F.col("abbreviation").alias("home_abbr")),
-                   "homeSquadId"))
-    entries = games.select("*", F.explode("lineups").alias("e")).drop("lineups")
-    batters = people.where((F.col("status") == "active") & (F.col("position") != "pitcher")).select(
-        F.col("id").alias("_pid"), F.col("feedId").alias("batter"), F.col("squadId"), "name",
-        hand_letter("handedness").alias("bats"))
-    rows = entries.join(batters, F.col("e.playerId") == F.col("_pid"))
-    home = F.col("squadId") == F.col("homeSquadId")
-    rows = (rows.withColumn("home", home)
-            .withColumn("team", F.when(home, F.col("home_abbr")).otherwise(F.col("away_abbr")))
-            .withColumn("opponent", F.when(home, F.col("away_abbr")).otherwise(F.col("home_abbr")))
-            .withColumn("_sp", F.when(home, F.col("awayProbablePitcherId")).otherwise(F.col("homeProbablePitcherId"))))
-    sp = people.select(F.col("id").alias("_sp"), F.col("feedId").alias("opp_sp"),
-                       F.col("name").alias("opp_sp_name"), hand_letter("handedness").alias("throws"))
-    rows = rows.join(sp, "_sp")
-    slot = F.floor(F.col("e.lineupNumber") / 100).cast("int")
-    rows = rows.withColumn("_slot", slot).withColumnRenamed("feedId", "game_pk")
-    team_set = F.coalesce(F.max("_slot").over(Window.partitionBy("game_pk", "team")) > 0, F.lit(False))
-    rows = rows.withColumn("lineup", F.when(F.col("_slot") > 0, F.col("_slot"))
-                           .when(team_set, F.lit(10)).otherwise(F.lit(0)).cast("int"))
-    rows = rows.select(
-        d.alias("game_date"), "game_pk", "home", "team", "opponent", "batter",
-        F.to_timestamp(F.substring("lockDateTime", 1, 16), "yyyy-MM-dd'T'HH:mm").alias("game_time"),
+    return slate_units.agg(utc_date(F.max("fetched_at")).alias("D"))
+
+
+def slate_date_value(slate_units: DataFrame, which=F.max):
+    """The latest slate date, or the earliest with F.min, brought to the driver (a single aggregate value)."""
+    return slate_units.agg(utc_date(which("fetched_at"))).first()[0]
+
+
+def latest_pulls(pulls: DataFrame, key: str) -> DataFrame:
+    """The last pull of each `key` on every UTC date, with that date as game_date."""
+    w = Window.partitionBy("game_date", key)
+    return (pulls.withColumn("game_date", utc_date("fetched_at")).withColumn("_newest", F.max("fetched_at").over(w))
+            .where(F.col("fetched_at") == F.col("_newest")).drop("_newest").dropDuplicates(["game_date", key]))
+
+
+def slate_batters(units: DataFrame, players: DataFrame, squads: DataFrame) -> DataFrame:
+    """The batters of each pull in `units`: side, lineup status and opposing probable starter.
+
+    `units` has one row per game and pull, `players` one per player and game_date, both with the game_date
+    they are for. Games that begin on another date have no batters. `pulled_at` tells the pulls of a game apart.
+    """
+    games = units.where(F.substring("lockDateTime", 1, 10) == F.date_format("game_date", "yyyy-MM-dd")) \
+        .withColumnsRenamed({"fetched_at": "pulled_at", "feedId": "game_pk"})
+    for side in ("away", "home"):
+        games = games.join(squads.select(F.col("id").alias(f"{side}SquadId"), F.col("abbreviation").alias(f"_{side}")), f"{side}SquadId")
+    entries = games.select("*", F.explode("lineups").alias("e")).drop("lineups").withColumn("_id", F.col("e.playerId"))
+    batters = players.where((F.col("status") == "active") & (F.col("position") != "pitcher")).select(
+        "game_date", F.col("id").alias("_id"), F.col("feedId").alias("batter"), "squadId", "name", hand_letter("handedness").alias("bats"))
+    starters = players.select("game_date", F.col("id").alias("_sp"), F.col("feedId").alias("opp_sp"),
+                              F.col("name").alias("opp_sp_name"), hand_letter("handedness").alias("throws"))
+    home = F.col("home")
+    rows = entries.join(batters, ["game_date", "_id"]).withColumn("home", F.col("squadId") == F.col("homeSquadId")).withColumns({
+        "team": F.when(home, F.col("_home")).otherwise(F.col("_away")),
+        "opponent": F.when(home, F.col("_away")).otherwise(F.col("_home")),
+        "_sp": F.when(home, F.col("awayProbablePitcherId")).otherwise(F.col("homeProbablePitcherId")),
+        "_slot": F.floor(F.col("e.lineupNumber") / 100).cast("int")}).join(starters, ["game_date", "_sp"])
+    posted = F.coalesce(F.max("_slot").over(Window.partitionBy("game_date", "pulled_at", "game_pk", "team")) > 0, F.lit(False))
+    lineup = F.when(F.col("_slot") > 0, F.col("_slot")).when(posted, F.lit(10)).otherwise(F.lit(0)).cast("int")
+    # Lock times are UTC.
+    start = F.to_timestamp(F.concat(F.substring("lockDateTime", 1, 16), F.lit("Z")), "yyyy-MM-dd'T'HH:mmX")
+    return rows.withColumn("lineup", lineup).select(
+        "pulled_at", "game_date", "game_pk", "home", "team", "opponent", "batter", start.alias("game_time"),
         "lineup", "name", "bats", "opp_sp", "opp_sp_name", "throws")
-    with_pf = game_park_factors(rows, schedule_docs, park_pages)
-    return with_pf.withColumn("park_factor", F.coalesce(F.col("park_factor"), F.lit(100)).cast("int")) \
-        .select(*SLATE_COLUMNS)
 
 
-def todays_slate_for(spark: SparkSession, source_dir: str, day=None) -> DataFrame:
-    units = read_raw(spark, source_dir, "slate_units")
-    day = slate_date_value(units) if day is None else day
-    if day is None:
-        return slate_rows(units.limit(0), read_raw(spark, source_dir, "slate_players"),
-                          read_raw(spark, source_dir, "squads"), read_raw(spark, source_dir, "schedule_docs"),
-                          read_raw(spark, source_dir, "park_pages"), "1970-01-01")
-    return slate_rows(units, read_raw(spark, source_dir, "slate_players"), read_raw(spark, source_dir, "squads"),
-                      read_raw(spark, source_dir, "schedule_docs"), read_raw(spark, source_dir, "park_pages"), day)
+def slates(spark: SparkSession, source_dir: str, day=None) -> DataFrame:
+    """The batter slate of every slate date, or of `day` alone, as its last pulls had it."""
+    units, players = read_raw(spark, source_dir, "slate_units"), read_raw(spark, source_dir, "slate_players")
+    if day is not None:
+        units, players = [x.where(utc_date("fetched_at") == F.lit(day)) for x in (units, players)]
+    rows = slate_batters(latest_pulls(units, "feedId"), latest_pulls(players, "id"), read_raw(spark, source_dir, "squads"))
+    with_factor = game_park_factors(rows, read_raw(spark, source_dir, "schedule_docs"), read_raw(spark, source_dir, "park_pages"))
+    return with_factor.withColumn("park_factor", F.coalesce(F.col("park_factor"), F.lit(100)).cast("int")).select(*SLATE_COLUMNS)
 
 
 def todays_slate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return todays_slate_for(spark, source_dir)
+    return slates(spark, source_dir, slate_date_value(read_raw(spark, source_dir, "slate_units")))
+
+
+# ---------------------------------------------------------------- what changes between pulls
+
+def changes_between_pulls(units: DataFrame, players: DataFrame, squads: DataFrame) -> DataFrame:
+    """Batters whose lineup status or opposing starter differs from the game's pull before, on the same date.
+
+    A pull's rows are the new state at its own time and the old state at the time of the next pull, so
+    one grouping by that time sets both side by side; a batter may be in only one of them.
+    """
+    game = Window.partitionBy("game_date", "feedId").orderBy("fetched_at")
+    pulls = units.withColumn("game_date", utc_date("fetched_at")).dropDuplicates(["feedId", "fetched_at"])
+    times = pulls.select("game_date", F.col("feedId").alias("game_pk"), F.col("fetched_at").alias("pulled_at"),
+                         F.lag("fetched_at").over(game).isNull().alias("_first"), F.lead("fetched_at").over(game).alias("_next"))
+    rows = slate_batters(pulls, latest_pulls(players, "id"), squads).join(times, ["game_date", "game_pk", "pulled_at"])
+    state = F.struct("name", "lineup", "opp_sp")
+    sides = rows.select("game_pk", "batter", F.explode(F.array(
+        F.struct(F.when(~F.col("_first"), F.col("pulled_at")).alias("changed_at"), F.lit(True).alias("new")),
+        F.struct(F.col("_next").alias("changed_at"), F.lit(False).alias("new")))).alias("at"), state.alias("state"))
+    both = sides.where("at.changed_at IS NOT NULL").groupBy("at.changed_at", "game_pk", "batter").agg(
+        F.max(F.when(~F.col("at.new"), F.col("state"))).alias("old"), F.max(F.when(F.col("at.new"), F.col("state"))).alias("new"))
+    same = F.col("old.lineup").eqNullSafe(F.col("new.lineup")) & F.col("old.opp_sp").eqNullSafe(F.col("new.opp_sp"))
+    return both.where(~same).select(
+        "changed_at", "game_pk", "batter", F.coalesce("new.name", "old.name").alias("name"),
+        F.col("old.lineup").alias("old_lineup"), F.col("new.lineup").alias("new_lineup"),
+        F.col("old.opp_sp").alias("old_opp_sp"), F.col("new.opp_sp").alias("new_opp_sp"))
+
+
+def lineup_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts before picks lock: every change between two pulls of a game."""
+    return changes_between_pulls(*[read_raw(spark, source_dir, name) for name in ("slate_units", "slate_players", "squads")])
 
 
 # ---------------------------------------------------------------- as-of features of the slate
@@ -99,46 +120,25 @@ def todays_slate(spark: SparkSession, source_dir: str) -> DataFrame:
 def asof_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each batter's trailing 200-PA state on the slate morning (at-bats before D only)."""
     day = slate_date_value(read_raw(spark, source_dir, "slate_units"))
-    enhanced = enhanced_at_bats(spark, source_dir)
+    enhanced = enriched_table(spark, source_dir)
     s = trailing_as_of(enhanced, ["batter"], "game_date", PA_ORDER, 200, pa_measures(),
                        F.lit(day).cast("date"), fractional=("x",))
     return _pa_columns(s, ["batter"], "_200pa", as_of=True)
 
 
-def _zero_fill(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.fillna(0, subset=[c for c in cols if c.startswith(("g_", "pa_", "bf_"))]) \
-        .fillna(0.0, subset=[c for c in cols if not c.startswith(("g_", "pa_", "bf_"))])
-
-
-def slate_feature_rows(slate: DataFrame, enhanced: DataFrame, day, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The 36 features of each slate batter from at-bats before `day` (missing history: zeros).
+def slate_feature_rows(slate: DataFrame, enhanced: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 36 features of each slate batter, made from at-bats before the row's game_date (no history: zeros).
 
-    `keep` names further slate columns to carry into the result (e.g. name, game_time).
+    The slate may hold any number of dates. `keep` names further slate columns to carry (e.g. name, game_time).
     """
     bats, throws = F.col("bats"), F.col("throws")
-    base = (slate.where(F.col("opp_sp").isNotNull() & (F.col("opp_sp") != 0))
-            .withColumn("rhp", F.coalesce(throws == "R", F.lit(False)))
-            .withColumn("rhb", F.coalesce((bats == "R") | ((bats == "S") & (throws == "L")), F.lit(False))))
-    base = materialize(base, "slate")
-    fam = as_of_families(enhanced, F.lit(day).cast("date"), slate=base)
-
-    def attach(df: DataFrame, table: DataFrame, on: list[str], rename: dict[str, str] | None = None) -> DataFrame:
-        t = table.withColumnsRenamed(rename or {})
-        values = [c for c in t.columns if c not in on]
-        return _zero_fill(df.join(t, on, "left"), values)
-
-    df = attach(base, fam["batter_game"], ["batter"])
-    df = attach(df, fam["batter_game_home"], ["batter", "home"])
-    df = attach(df, fam["batter_pa"], ["batter"])
-    df = attach(df, fam["batter_pa_hand"], ["batter", "rhp"])
-    df = attach(df, fam["pitcher"], ["opp_sp"], {"pitcher": "opp_sp"})
-    df = attach(df, fam["pitcher_side"], ["opp_sp", "rhb"], {"pitcher": "opp_sp"})
-    df = attach(df, fam["bullpen"], ["opponent"])
-    df = attach(df, fam["batter_vs_pitcher"], ["batter", "opp_sp"], {"pitcher": "opp_sp"})
-    slate_batters = base.select("batter").distinct()
-    hp = latest_hp(enhanced.join(slate_batters, "batter", "left_semi"))
-    df = df.drop("hp_to_1b").join(hp, "batter", "left")
-    df = apply_thresholds(df)
+    base = materialize(
+        slate.where(F.col("opp_sp").isNotNull() & (F.col("opp_sp") != 0))
+        .withColumn("rhp", F.coalesce(throws == "R", F.lit(False)))
+        .withColumn("rhb", F.coalesce((bats == "R") | ((bats == "S") & (throws == "L")), F.lit(False))), "slate")
+    batters = base.select("batter").distinct()
+    hp = latest_hp_on(enhanced.join(batters, "batter", "left_semi"), base)
+    df = apply_thresholds(assemble(base, families_on(enhanced, base)).join(hp, ["batter", "game_date"]))
     out = df.select("game_date", "game_pk", "home", "team", "opponent", "opp_sp", "batter",
                     *[F.col(f).cast("double").alias(f) for f in FEATURES], *keep)
     return out.na.drop("any", subset=[c for c in out.columns if c not in keep])
@@ -146,13 +146,8 @@ def slate_feature_rows(slate: DataFrame, enhanced: DataFrame, day, keep: tuple[s
 
 def slate_features_with(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = (),
                         enhanced: DataFrame | None = None) -> DataFrame:
-    """Features of the latest slate; `enhanced` are stored enriched at-bats, made here if not given."""
-    units = read_raw(spark, source_dir, "slate_units")
-    day = slate_date_value(units)
-    slate = todays_slate_for(spark, source_dir, day)
-    if enhanced is None:
-        enhanced = materialize(enhanced_at_bats(spark, source_dir), "enhanced")
-    return slate_feature_rows(slate, enhanced, "1970-01-01" if day is None else day, keep)
+    """Features of the latest slate; `enhanced` are stored enriched at-bats, those of `source_dir` if not given."""
+    return slate_feature_rows(todays_slate(spark, source_dir), enriched_table(spark, source_dir) if enhanced is None else enhanced, keep)
 
 
 def slate_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,14 +156,9 @@ def slate_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- a past day rebuilt from at-bats
 
-def past_slate_rows(enhanced: DataFrame, day: Column | None = None) -> DataFrame:
-    """Lineup batters of one date (default: the latest date) with name, slot, first pitcher, hits."""
-    if day is None:
-        latest = enhanced.agg(F.max("game_date").alias("_d"))
-        rows = enhanced.join(latest, F.col("game_date") == F.col("_d"), "left_semi")
-    else:
-        rows = enhanced.where(F.col("game_date") == day)
-    rows = rows.where(F.col("lineup").isNotNull())
+def past_slate_rows(enhanced: DataFrame) -> DataFrame:
+    """Lineup batters of each date in `enhanced` with name, slot, first pitcher and hits."""
+    rows = enhanced.where(F.col("lineup").isNotNull())
 
     def first_known(c: str) -> Column:
         return F.min_by(c, F.when(F.col(c).isNotNull(), F.col("at_bat"))).alias(c)
@@ -178,4 +168,6 @@ def past_slate_rows(enhanced: DataFrame, day: Column | None = None) -> DataFrame
 
 
 def past_day_slate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return past_slate_rows(enhanced_at_bats(spark, source_dir))
+    """The slate of the latest date with at-bats."""
+    enhanced = enriched_table(spark, source_dir)
+    return past_slate_rows(enhanced.where(F.col("game_date") == F.lit(enhanced.agg(F.max("game_date")).first()[0])))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakline.constants import FIRST_SEASON
-from streakline.functions import season_end, season_start
+from streakline.functions import season_end, season_start, utc_date, utc_midnight
 from streakline.operators.replace import (
     RefreshCounts, overwrite_table, read_stored, replace_by_key, replace_partitions,
 )
@@ -56,7 +56,7 @@ def refresh_at_bats_store(feed: DataFrame, store: str) -> tuple[RefreshCounts, i
     """
     spark = feed.sparkSession
     # Quarantined rows accumulate per fetch date; a rerun rewrites the same dates.
-    bad = quarantined_rows(feed).withColumn("fetch_date", F.to_date("fetched_at"))
+    bad = quarantined_rows(feed).withColumn("fetch_date", utc_date("fetched_at"))
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("fetch_date").parquet(f"{store}/quarantine_at_bats")
     n_bad = bad.count()
@@ -177,7 +177,7 @@ def feed_known_before(feed: DataFrame, as_of: str, seasons: list[int]) -> DataFr
     # Plain date bounds first, so the scan can skip row groups outside the refreshed seasons.
     lo, hi = f"{min(seasons)}-01-01", f"{max(seasons)}-12-31"
     feed = feed.where(F.col("game_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-    return feed.where((F.col("fetched_at") < d.cast("timestamp")) & y.isin(seasons)
+    return feed.where((F.col("fetched_at") < utc_midnight(d)) & y.isin(seasons)
                       & (F.col("game_date") >= season_start(y))
                       & (F.col("game_date") <= F.least(season_end(y), F.date_sub(d, 1))))
 
@@ -243,10 +243,10 @@ def refresh_replay(feed: DataFrame) -> DataFrame:
     A batch replaces whole games, so the rows a batch deletes for a game are the rows the
     game kept in its previous batch: one window per game over its batches, no replay loop.
     """
-    checked = with_event_check(feed).withColumn("batch_date", F.to_date("fetched_at"))
+    checked = with_event_check(feed).withColumn("batch_date", utc_date("fetched_at"))
     quarantined = (checked.where(F.col("reason").isNotNull()).groupBy("batch_date")
                    .agg(F.count(F.lit(1)).alias("quarantined")))
-    kept = current_at_bats(feed.withColumn("batch_date", F.to_date("fetched_at")), group_cols=("batch_date",))
+    kept = current_at_bats(feed.withColumn("batch_date", utc_date("fetched_at")), group_cols=("batch_date",))
     per_game = kept.groupBy("batch_date", "game_pk").agg(F.count(F.lit(1)).alias("added"))
     w = Window.partitionBy("game_pk").orderBy("batch_date")
     per_game = per_game.withColumn("deleted", F.coalesce(F.lag("added").over(w), F.lit(0)))

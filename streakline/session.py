@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime join-strategy
 # choice by measured size, partition coalescing, skew-join splitting) and no web UI.
@@ -64,3 +66,14 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def path_exists(load: Callable[[], DataFrame]) -> bool:
+    """Whether a read finds files. Any error but a missing or empty path is raised."""
+    try:
+        load()
+        return True
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

@@ -1,5 +1,5 @@
 """Readers of the raw sources: the feed, leaderboards, JSON documents, web pages, slate files."""
 
-from streakline.sources.tables import read_raw
+from streakline.sources.tables import derived_table, read_raw
 
-__all__ = ["read_raw"]
+__all__ = ["derived_table", "read_raw"]

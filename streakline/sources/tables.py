@@ -6,9 +6,14 @@ columns and filters written later in a plan reach the scan as pushed predicates.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streakline.schemas import RAW_SCHEMAS
+from streakline.session import path_exists, work_dir
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -30,3 +35,17 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parque
     if fmt == "csv":
         return spark.read.schema(schema).option("header", "true").csv(base)
     raise ValueError(f"unknown format {fmt!r}")
+
+
+def derived_table(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table made from the raw tables, built once for all jobs as long as its sources don't change.
+
+    It is stored below the work folder under a version that any added, replaced or removed source file changes.
+    A table whose job was stopped has no marker _SUCCESS and is built again.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    state = files.load(source_dir).agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))).first()[0]
+    path = f"{work_dir(spark)}/derived/{hashlib.sha1(f'{source_dir} {state}'.encode()).hexdigest()[:16]}/{name}"
+    if not path_exists(lambda: spark.read.format("binaryFile").load(f"{path}/_SUCCESS")):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -61,7 +61,7 @@ def test_hit_model_trains_saves_and_scores(spark, sf01):
     assert report["test"]["dates"] == sum(r["is_test"] for r in split)
     assert 0 <= report["test"]["accuracy"] <= 1
     assert report["test"]["accuracy"] >= report["test"]["base_rate"] - 0.02
-    loaded = PipelineModel.load(f"{model.model_root(spark, sf01)}/hit_model")
+    loaded = PipelineModel.load(f"{model.model_root(spark, sf01)}/log_reg")
     assert len(loaded.stages) == 4
 
     scored = model.score_day(spark, sf01).collect()
