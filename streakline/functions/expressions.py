@@ -53,6 +53,11 @@ def utc_date(timestamp: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(timestamp)) / 86_400_000_000).cast("int"))
 
 
+def month_number(day: str | Column) -> Column:
+    """A month as a whole number, e.g. 202409."""
+    return F.year(_col(day)) * 100 + F.month(_col(day))
+
+
 def utc_midnight(day: str | Column) -> Column:
     """The timestamp at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * 86_400)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streakline.functions import event_code, is_home_half
+from streakline.functions import event_code, is_home_half, month_number
 from streakline.schemas import AT_BAT_COLUMNS
-from streakline.sources import read_raw
+from streakline.sources import derived_table, read_raw
 from streakline.sources.documents import game_venues, people_roster
 from streakline.sources.pages import park_factors
 
@@ -161,18 +161,18 @@ def starting_pitchers(spark: SparkSession, source_dir: str) -> DataFrame:
     return starters(refresh_at_bats(spark, source_dir))
 
 
-def since_scan(spark: SparkSession, source_dir: str, from_date: str = "2023-01-01") -> DataFrame:
-    """At-bats of the games played on or after `from_date`.
+def at_bats_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored at-bats with their game's date, one partition for each month of it."""
+    game_date = F.min_by("game_date", "at_bat").over(Window.partitionBy("game_pk"))
 
-    A game can only be dated on or after `from_date` if some feed row of it is, so candidate
-    games come from a scan with the date predicate pushed into Parquet; only their rows are
-    then read in full, and the game table's own date decides. At-bats are restricted by semi
-    joins, never by a collected id list.
-    """
-    d = F.lit(from_date).cast("date")
-    feed = read_raw(spark, source_dir, "pa_feed")
-    candidates = feed.where(F.col("game_date") >= d).select("game_pk").distinct()
-    at_bats = at_bats_from_feed(feed.join(candidates, "game_pk", "left_semi"))
-    games = (at_bats.groupBy("game_pk").agg(F.min_by("game_date", "at_bat").alias("game_date"))
-             .where(F.col("game_date") >= d))
-    return at_bats.join(games.select("game_pk"), "game_pk", "left_semi")
+    def build() -> DataFrame:
+        rows = refresh_at_bats(spark, source_dir).withColumn("played_on", game_date)
+        return rows.withColumn("month", month_number("played_on")).hint("rebalance", "month")
+    return derived_table(spark, source_dir, "at_bats_by_month", build, ("month",))
+
+
+def since_scan(spark: SparkSession, source_dir: str, from_date: str = "2023-01-01") -> DataFrame:
+    """At-bats of the games played on or after `from_date`, from the partitions of these months only."""
+    day = F.lit(from_date).cast("date")
+    first_month = int(from_date[:4]) * 100 + int(from_date[5:7])
+    return at_bats_by_month(spark, source_dir).where((F.col("month") >= first_month) & (F.col("played_on") >= day)).select(*AT_BAT_COLUMNS)

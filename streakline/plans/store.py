@@ -1,7 +1,7 @@
 """Stored tables and the refresh jobs that maintain them.
 
-Tables live below a store folder as season-partitioned Parquet: `at_bats` (keyed by game_pk,
-at_bat), `games` (game_pk), `players` (year, player_id) and `quarantine_at_bats` (feed rows
+Tables live below a store folder as partitioned Parquet: `at_bats` (keyed by game_pk, at_bat; one
+partition a month, as a daily pull touches few days), `games` (game_pk, by season), `players` (year, player_id, by year) and `quarantine_at_bats` (feed rows
 with a missing or unknown event, and why). A refresh replaces every stored row of each
 incoming game (players: each refreshed season as a whole) and reports rows deleted and added.
 Every step is idempotent, so a stopped run is simply started again.
@@ -10,14 +10,13 @@ Every step is idempotent, so a stopped run is simply started again.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakline.constants import FIRST_SEASON
-from streakline.functions import season_end, season_start, utc_date, utc_midnight
+from streakline.functions import month_number, season_end, season_start, utc_date, utc_midnight
 from streakline.operators.replace import (
     RefreshCounts, overwrite_table, read_stored, replace_by_key, replace_partitions,
 )
@@ -39,12 +38,8 @@ def store_root(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{work_dir(spark)}/store/{digest}/{name}"
 
 
-def _staging(spark: SparkSession, store: str, step: str) -> str:
-    return f"{store}/_staging/{step}-{uuid.uuid4().hex[:12]}"
-
-
-def _with_season(df: DataFrame, date_col: str = "game_date") -> DataFrame:
-    return df.withColumn("season", F.year(date_col))
+def _with_season(df: DataFrame) -> DataFrame:
+    return df.withColumn("season", F.year("game_date"))
 
 
 # ---------------------------------------------------------------- refresh jobs
@@ -54,33 +49,25 @@ def refresh_at_bats_store(feed: DataFrame, store: str) -> tuple[RefreshCounts, i
 
     Returns the at-bat counts and the number of quarantined rows (repeats included).
     """
-    spark = feed.sparkSession
     # Quarantined rows accumulate per fetch date; a rerun rewrites the same dates.
-    bad = quarantined_rows(feed).withColumn("fetch_date", utc_date("fetched_at"))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("fetch_date").parquet(f"{store}/quarantine_at_bats")
-    n_bad = bad.count()
-    incoming = _with_season(at_bats_from_feed(feed))
-    counts = replace_by_key(incoming, f"{store}/at_bats", ["game_pk"], "season",
-                            _staging(spark, store, "at_bats"), name="at_bats",
-                            sort_within=["game_date", "game_pk", "at_bat"])
-    return counts, n_bad
+    seen = Observation()
+    quarantined_rows(feed).withColumn("fetch_date", utc_date("fetched_at")).observe(seen, F.count(F.lit(1)).alias("rows")) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date").parquet(f"{store}/quarantine_at_bats")
+    incoming = at_bats_from_feed(feed).withColumn("month", month_number("game_date"))
+    counts = replace_by_key(incoming, f"{store}/at_bats", ["game_pk"], "month", "at_bats", ["game_date", "game_pk", "at_bat"])
+    return counts, seen.get["rows"]
 
 
 def refresh_games_store(at_bats: DataFrame, schedule_docs: DataFrame, park_pages: DataFrame,
                         store: str) -> RefreshCounts:
-    spark = at_bats.sparkSession
     games = _with_season(game_table(at_bats, schedule_docs, park_pages))
-    return replace_by_key(games, f"{store}/games", ["game_pk"], "season",
-                          _staging(spark, store, "games"), name="games")
+    return replace_by_key(games, f"{store}/games", ["game_pk"], "season", "games")
 
 
 def refresh_players_store(people_docs: DataFrame, sprint_speed: DataFrame, seasons: list[int],
                           store: str) -> RefreshCounts:
-    spark = people_docs.sparkSession
     players = player_table(people_docs, sprint_speed).where(F.col("year").isin(seasons))
-    return replace_partitions(players, f"{store}/players", "year", seasons,
-                              _staging(spark, store, "players"), name="players")
+    return replace_partitions(players, f"{store}/players", "year", seasons, "players")
 
 
 def write_refresh_log(spark: SparkSession, store: str, run: str, counts: list[RefreshCounts],
@@ -99,9 +86,14 @@ def write_refresh_log(spark: SparkSession, store: str, run: str, counts: list[Re
 STORED_SCHEMAS = {"at_bats": AT_BATS, "games": GAMES, "players": PLAYERS}
 
 
-def stored_table(spark: SparkSession, store: str, name: str, columns: list[str]) -> DataFrame:
-    """A stored table's columns; an empty frame of the table's schema when nothing was stored."""
+def stored_table(spark: SparkSession, store: str, name: str, columns: list[str], seasons: list[int] | None = None) -> DataFrame:
+    """A stored table's columns; an empty frame of the table's schema when nothing was stored.
+
+    With `seasons`, only the months of these years are read of the at-bats.
+    """
     df = read_stored(spark, f"{store}/{name}")
+    if df is not None and seasons:
+        df = df.where(F.col("month").isin([100 * year + month for year in seasons for month in range(1, 13)]))
     if df is None:
         return spark.createDataFrame([], STORED_SCHEMAS[name]).select(*columns)
     return df.select(*columns)
@@ -133,13 +125,17 @@ def refresh_games_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored_table(spark, store, "games", GAME_COLUMNS)
 
 
-def enhance_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the enriched at-bat table (season partitions, entity order) and return it."""
-    path = f"{store_root(spark, source_dir, 'refresh')}/enhanced_at_bats"
-    df = _with_season(enhanced_at_bats(spark, source_dir))
+def write_enriched(enhanced: DataFrame, path: str) -> DataFrame:
+    """Write enriched at-bats by season, in the order of their games, and return the stored copy."""
+    df = _with_season(enhanced)
     (df.hint("rebalance", "season").sortWithinPartitions("game_date", "game_pk", "home", "at_bat")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(path))
-    return spark.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
+
+
+def enhance_at_bats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the enriched at-bat table and return it."""
+    return write_enriched(enhanced_at_bats(spark, source_dir), f"{store_root(spark, source_dir, 'refresh')}/enhanced_at_bats")
 
 
 def enhance_since(spark: SparkSession, source_dir: str, from_date: str = "2023-01-01") -> DataFrame:
@@ -148,14 +144,11 @@ def enhance_since(spark: SparkSession, source_dir: str, from_date: str = "2023-0
     Medians behind the in-play flag are those of the selected at-bats; missing home-to-first
     times are filled with the fit over the players of all years.
     """
-    path = f"{store_root(spark, source_dir, f'since-{from_date}')}/enhanced_at_bats"
-    at_bats = materialize(since_scan(spark, source_dir, from_date), "at-bats")
+    at_bats = since_scan(spark, source_dir, from_date)
     players = materialize(load_players(spark, source_dir), "players")
     recent = players.where(F.col("year") >= int(from_date[:4]))
-    df = _with_season(enhance(at_bats, load_games(spark, source_dir, at_bats), recent, hp_coefficients(players)))
-    (df.hint("rebalance", "season").sortWithinPartitions("game_date", "game_pk", "home", "at_bat")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(path))
-    return spark.read.schema(df.schema).parquet(path).select(*ENHANCED_COLUMNS)
+    return write_enriched(enhance(at_bats, load_games(spark, source_dir, at_bats), recent, hp_coefficients(players)),
+                          f"{store_root(spark, source_dir, f'since-{from_date}')}/enhanced_at_bats")
 
 
 # ---------------------------------------------------------------- scheduled refresh
@@ -169,6 +162,12 @@ def refreshed_seasons(as_of: str) -> list[int]:
     return seasons
 
 
+def known_before(feed: DataFrame, as_of) -> DataFrame:
+    """Feed rows fetched before `as_of` 00:00 UTC of games on earlier dates."""
+    day = F.lit(as_of).cast("date")
+    return feed.where((F.col("fetched_at") < utc_midnight(day)) & (F.col("game_date") < day))
+
+
 def feed_known_before(feed: DataFrame, as_of: str, seasons: list[int]) -> DataFrame:
     """Feed rows fetched before `as_of` 00:00 UTC whose game date lies in a refreshed season's
     window (opening day to the earlier of 6 October and the day before `as_of`)."""
@@ -187,8 +186,7 @@ def run_daily_refresh(spark: SparkSession, source_dir: str, store: str, as_of: s
     seasons = refreshed_seasons(as_of)
     feed = feed_known_before(read_raw(spark, source_dir, "pa_feed"), as_of, seasons)
     ab_counts, quarantined = refresh_at_bats_store(feed, store)
-    stored_ab = stored_table(spark, store, "at_bats", AT_BAT_COLUMNS)
-    current = stored_ab.where(F.year("game_date").isin(seasons))
+    current = stored_table(spark, store, "at_bats", AT_BAT_COLUMNS, seasons)
     incoming_games = at_bats_from_feed(feed).select("game_pk").distinct()
     games_counts = refresh_games_store(current.join(incoming_games, "game_pk", "left_semi"),
                                        read_raw(spark, source_dir, "schedule_docs"),
@@ -204,28 +202,27 @@ def daily_refresh(spark: SparkSession, source_dir: str, as_of: str = "2024-09-16
     """The scheduled refresh as of a Monday: the stored at-bats of the refreshed seasons."""
     store = store_root(spark, source_dir, f"daily-{as_of}")
     run_daily_refresh(spark, source_dir, store, as_of)
-    seasons = refreshed_seasons(as_of)
-    return stored_table(spark, store, "at_bats", AT_BAT_COLUMNS).where(F.year("game_date").isin(seasons))
+    return stored_table(spark, store, "at_bats", AT_BAT_COLUMNS, refreshed_seasons(as_of))
 
 
-def rebuild_all_seasons(spark: SparkSession, source_dir: str, first: int = FIRST_SEASON,
-                        last: int = 2024) -> DataFrame:
-    """Full reset of the three tables for every season, then stored row counts per season.
-
-    Each season is a partition written by its own tasks, so the result does not depend on
-    the order in which seasons are processed.
-    """
-    store = store_root(spark, source_dir, "rebuild")
-    feed = read_raw(spark, source_dir, "pa_feed")
-    at_bats = _with_season(at_bats_from_feed(feed)).where(F.col("season").between(first, last))
-    overwrite_table(at_bats, f"{store}/at_bats", "season")
-    stored_ab = spark.read.parquet(f"{store}/at_bats")
-    games = _with_season(game_table(stored_ab.drop("season"), read_raw(spark, source_dir, "schedule_docs"),
+def rebuild_store(spark: SparkSession, source_dir: str, store: str, feed: DataFrame, first: int = FIRST_SEASON,
+                  last: int = 2024) -> None:
+    """Full reset of the three tables for all seasons from `first` to `last`, which are written in parallel."""
+    at_bats = at_bats_from_feed(feed).withColumn("month", month_number("game_date"))
+    overwrite_table(at_bats.where(F.year("game_date").between(first, last)), f"{store}/at_bats", "month")
+    stored_ab = stored_table(spark, store, "at_bats", AT_BAT_COLUMNS)
+    games = _with_season(game_table(stored_ab, read_raw(spark, source_dir, "schedule_docs"),
                                     read_raw(spark, source_dir, "park_pages")))
     overwrite_table(games, f"{store}/games", "season")
     players = player_table(read_raw(spark, source_dir, "people_docs"), read_raw(spark, source_dir, "sprint_speed"))
     overwrite_table(players.where(F.col("year").between(first, last)), f"{store}/players", "year")
-    counts = (spark.read.parquet(f"{store}/at_bats").groupBy("season").agg(F.count(F.lit(1)).alias("at_bats"))
+
+
+def rebuild_all_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the stored tables from the whole feed; return their row counts per season."""
+    store = store_root(spark, source_dir, "rebuild")
+    rebuild_store(spark, source_dir, store, read_raw(spark, source_dir, "pa_feed"))
+    counts = (spark.read.parquet(f"{store}/at_bats").groupBy(F.expr("month div 100").alias("season")).agg(F.count(F.lit(1)).alias("at_bats"))
               .join(spark.read.parquet(f"{store}/games").groupBy("season").agg(F.count(F.lit(1)).alias("games")),
                     "season", "full")
               .join(spark.read.parquet(f"{store}/players").groupBy(F.col("year").alias("season"))

@@ -37,7 +37,8 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def derived_table(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+def derived_table(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame],
+                  partition_by: tuple[str, ...] = ()) -> DataFrame:
     """A table made from the raw tables, built once for all jobs as long as its sources don't change.
 
     It is stored below the work folder under a version that any added, replaced or removed source file changes.
@@ -47,5 +48,5 @@ def derived_table(spark: SparkSession, source_dir: str, name: str, build: Callab
     state = files.load(source_dir).agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))).first()[0]
     path = f"{work_dir(spark)}/derived/{hashlib.sha1(f'{source_dir} {state}'.encode()).hexdigest()[:16]}/{name}"
     if not path_exists(lambda: spark.read.format("binaryFile").load(f"{path}/_SUCCESS")):
-        build().write.mode("overwrite").parquet(path)
+        build().write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)

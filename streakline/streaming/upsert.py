@@ -9,46 +9,40 @@ micro-batch is applied by `foreachBatch`:
    (a newer pull replaces the game, the same pull adds rows, an older pull changes nothing);
    touched games are replaced in the stored table;
 3. per-date totals are recomputed for the dates those games had before and after;
-4. an (event kind, xba) histogram is updated by the rows added and removed, so the exact
-   event medians behind the in-play flag need no rescan; trailing plate-appearance rates are
-   recomputed only for the batters of touched games (all batters of an event kind whose
+4. an (event kind, xba) histogram is recounted for the months of those games, so the exact
+   event medians behind the in-play flag need no rescan of all months; trailing plate-appearance
+   rates are recomputed only for the batters of touched games (all batters of an event kind whose
    in-play flag flipped).
 
-After the whole feed has arrived without a failure, the tables equal the batch jobs' results. A
-batch that failed after its at-bats were stored finds them unchanged when it is replayed: the
-histogram then misses them, and so may the in-play flags that follow from it.
+After the whole feed has arrived, the tables equal the batch jobs' results. A batch that was stopped
+is repeated as a whole: what it replaces was noted before its first try, and every step gives the same
+result again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from streakline.constants import HIT_KINDS
-from streakline.functions import event_name
-from streakline.operators.replace import read_stored, replace_by_key
+from streakline.functions import event_name, month_number
+from streakline.operators.replace import publish, read_stored, replace_by_key, replace_partitions
 from streakline.plans.features import pa_rates
 from streakline.plans.refresh import quarantined_rows, typed_at_bats, with_event_check
-from streakline.schemas import AT_BAT_COLUMNS, PA_FEED
+from streakline.schemas import AT_BAT_COLUMNS, AT_BATS, PA_FEED
 from streakline.plans.store import store_root
 
 BUCKETS = 64
-
-
-def _staging(store: str, step: str) -> str:
-    return f"{store}/_staging/{step}-{uuid.uuid4().hex[:12]}"
+# A backlog is worked off in batches of so many files.
+FILES_PER_BATCH = 256
+STORED = StructType([*AT_BATS.fields, StructField("fetched_at", TimestampType()), StructField("month", IntegerType())])
 
 
 def _bucket(col: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
-def _stored_rows(feed_rows: DataFrame) -> DataFrame:
-    return typed_at_bats(feed_rows, extra=("fetched_at",)).withColumn("season", F.year("game_date"))
-
-
 def _median_flags(hist: DataFrame) -> DataFrame:
     """Exact median xba per event kind from (events, xba, n) counts -> (events, bip)."""
     w = Window.partitionBy("events").orderBy("xba").rowsBetween(Window.unboundedPreceding, 0)
@@ -65,111 +59,88 @@ def _median_flags(hist: DataFrame) -> DataFrame:
             .select("events", F.coalesce((F.col("_lo") + F.col("_hi")) / 2 > 0, F.lit(False)).alias("bip")))
 
 
+def _flags(spark: SparkSession, store: str) -> DataFrame:
+    """The in-play flag of each event kind by the stored histogram: one row per known kind."""
+    histogram = read_stored(spark, f"{store}/xba_histogram")
+    if histogram is None:
+        return spark.createDataFrame([], "events string, bip boolean")
+    return _median_flags(histogram.groupBy("events", "xba").agg(F.sum("n").alias("n")))
+
+
+def _state_before(store: str, epoch_id: int, games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored at-bats of a batch's games, and the in-play flags, as they were before the batch was first tried.
+
+    Both are written once per batch. A repeated batch finds its own and doesn't take changes it has made for old rows.
+    """
+    spark, path = games.sparkSession, f"{store}/_before"
+    seen = read_stored(spark, f"{path}/epoch")
+    if seen is None or seen.first()[0] != epoch_id:
+        at_bats = read_stored(spark, f"{store}/at_bats")
+        rows = spark.createDataFrame([], STORED) if at_bats is None else at_bats.join(games, "game_pk", "left_semi")
+        rows.select(*STORED.names).write.mode("overwrite").parquet(f"{path}/at_bats")
+        _flags(spark, store).write.mode("overwrite").parquet(f"{path}/flags")
+        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(f"{path}/epoch")
+    return spark.read.schema(STORED).parquet(f"{path}/at_bats"), spark.read.parquet(f"{path}/flags")
+
+
 def apply_batch(batch: DataFrame, epoch_id: int, store: str) -> None:
-    """Apply one micro-batch of feed rows to the tables below `store`."""
+    """Apply one micro-batch of feed rows to the tables below `store`. Each step can be repeated."""
     spark = batch.sparkSession
     batch = batch.persist()
-    bad = quarantined_rows(batch)
-    bad.write.mode("overwrite").parquet(f"{store}/quarantine_at_bats/batch={epoch_id}")
-
-    ab_path = f"{store}/at_bats"
-    stored = read_stored(spark, ab_path)
-    rows = with_event_check(batch).where(F.col("reason").isNull())
-    incoming = _stored_rows(rows).select(*AT_BAT_COLUMNS, "fetched_at", "season")
-    games = incoming.select("game_pk").distinct()
-    old = None
-    if stored is not None:
-        old = stored.join(games, "game_pk", "left_semi").select(*AT_BAT_COLUMNS, "fetched_at", "season")
-        old.write.mode("overwrite").parquet(f"{store}/_old/batch={epoch_id}")
-        old = spark.read.parquet(f"{store}/_old/batch={epoch_id}")
-        candidates = old.unionByName(incoming)
-    else:
-        candidates = incoming
-    w = Window.partitionBy("game_pk")
-    newest = (candidates.withColumn("_newest", F.max("fetched_at").over(w))
-              .where(F.col("fetched_at") == F.col("_newest")).drop("_newest")
-              .dropDuplicates(["game_pk", "at_bat"]))
-    replace_by_key(newest, ab_path, ["game_pk"], "season", _staging(store, "at_bats"), name="at_bats")
-    after = spark.read.parquet(ab_path).join(games, "game_pk", "left_semi")
-
-    # Per-date totals of every date the touched games had before or after.
-    dates = after.select("game_date")
-    if old is not None:
-        dates = dates.union(old.select("game_date"))
-    dates = dates.distinct()
-    table = spark.read.parquet(ab_path)
-    day_rows = table.join(dates, "game_date", "left_semi")
-    counts = (dates.join(day_rows.groupBy("game_date").agg(
+    quarantined_rows(batch).write.mode("overwrite").parquet(f"{store}/quarantine_at_bats/batch={epoch_id}")
+    incoming = typed_at_bats(with_event_check(batch).where(F.col("reason").isNull()), extra=("fetched_at",)).withColumn(
+        "month", month_number("game_date")).select(*STORED.names)
+    if not incoming.isEmpty():
+        publish(spark, f"{store}/at_bats", "month")  # what a stopped batch has left
+        old, old_flags = _state_before(store, epoch_id, incoming.select("game_pk").distinct())
+        _update_tables(incoming, old, old_flags, store)
+    batch.unpersist()
+
+
+def _update_tables(incoming: DataFrame, old: DataFrame, old_flags: DataFrame, store: str) -> None:
+    spark = incoming.sparkSession
+    game = Window.partitionBy("game_pk")
+    newest = (old.unionByName(incoming).withColumn("_newest", F.max("fetched_at").over(game))
+              .where(F.col("fetched_at") == F.col("_newest")).drop("_newest").dropDuplicates(["game_pk", "at_bat"]))
+    replace_by_key(newest, f"{store}/at_bats", ["game_pk"], "month", "at_bats")
+    table = spark.read.parquet(f"{store}/at_bats").withColumn("events", event_name("event_code"))
+    touched = old.unionByName(table.join(incoming.select("game_pk").distinct(), "game_pk", "left_semi").select(*STORED.names))
+    months = [r[0] for r in touched.select("month").distinct().collect()]
+    recent = table.where(F.col("month").isin(months))
+
+    # Totals of every date that the games had before or have now.
+    dates = touched.select("game_date").distinct()
+    counts = recent.join(dates, "game_date", "left_semi").groupBy("game_date").agg(
         F.count_distinct("game_pk").alias("games"), F.count(F.lit(1)).alias("at_bats"),
-        F.count(F.when(event_name("event_code").isin(*HIT_KINDS), 1)).alias("hits")), "game_date", "left")
-        .select("game_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["games", "at_bats", "hits"]])
-        .withColumn("season", F.year("game_date")))
-    replace_by_key(counts, f"{store}/daily_counts", ["game_date"], "season", _staging(store, "daily_counts"),
-                   name="daily_counts")
-
-    # Event/xba histogram: + rows now stored for the touched games, - rows they had before.
-    def tally(df: DataFrame, sign: int) -> DataFrame:
-        return (df.select(event_name("event_code").alias("events"), "xba")
-                .groupBy("events", "xba").agg((F.count(F.lit(1)) * sign).alias("n")))
-    delta = tally(after, 1) if old is None else tally(after, 1).unionByName(tally(old, -1))
-    hist_path = f"{store}/xba_histogram"
-    hist_old = read_stored(spark, hist_path)
-    flags_old = None
-    if hist_old is not None:
-        # At most one row per known event kind; kept before the histogram is rewritten.
-        flags_old = spark.createDataFrame(_median_flags(hist_old).collect(), "events string, bip boolean")
-    merged = (delta if hist_old is None else hist_old.select("events", "xba", "n").unionByName(delta))
-    merged = merged.groupBy("events", "xba").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
-    merged.write.mode("overwrite").parquet(f"{store}/_hist/batch={epoch_id}")
-    hist_new = spark.read.parquet(f"{store}/_hist/batch={epoch_id}")
-    hist_new.write.mode("overwrite").parquet(hist_path)
-    flags = F.broadcast(_median_flags(spark.read.parquet(hist_path)))
-
-    # Batters whose trailing rates may change: those of touched games, plus every batter with
-    # a stored row of an event kind whose in-play flag flipped.
-    affected = after.select("batter")
-    if old is not None:
-        affected = affected.union(old.select("batter"))
-    if flags_old is not None:
-        flipped = (flags.join(F.broadcast(flags_old.withColumnRenamed("bip", "_was")), "events", "full")
-                   .where(~F.coalesce(F.col("bip"), F.lit(False)).eqNullSafe(F.coalesce(F.col("_was"), F.lit(False))))
-                   .select("events"))
-        affected = affected.union(table.withColumn("events", event_name("event_code"))
-                                  .join(flipped, "events", "left_semi").select("batter"))
-    affected = affected.distinct()
-    mine = table.join(affected, "batter", "left_semi")
+        F.count(F.when(F.col("events").isin(*HIT_KINDS), 1)).alias("hits")).withColumn("season", F.year("game_date"))
+    replace_by_key(counts, f"{store}/daily_counts", ["game_date"], "season", "daily_counts", replaced=dates)
+
+    # The histogram is kept by month, so only the months of these games are counted again.
+    replace_partitions(recent.groupBy("month", "events", "xba").agg(F.count(F.lit(1)).alias("n")), f"{store}/xba_histogram", "month", months)
+    flags = F.broadcast(_flags(spark, store))
+
+    # Trailing rates may change for the batters of these games, and for all batters of an event kind whose flag flipped.
+    flipped = flags.join(old_flags.withColumnRenamed("bip", "_was"), "events", "full").where(
+        ~F.coalesce("bip", F.lit(False)).eqNullSafe(F.coalesce("_was", F.lit(False)))).select("events")
+    batters = touched.select("batter").union(table.join(F.broadcast(flipped), "events", "left_semi").select("batter")).distinct()
+    batters = batters.withColumn("bucket", _bucket("batter"))
+    mine = table.join(batters, "batter")
     tracked = (table.join(mine.select("game_pk").distinct(), "game_pk", "left_semi")
                .groupBy("game_pk").agg((F.coalesce(F.sum("xba"), F.lit(0.0)) > 0).alias("tracked")))
-    enriched = (mine.withColumn("events", event_name("event_code"))
-                .join(tracked, "game_pk").join(flags, "events", "left")
-                .withColumn("bip", F.coalesce("bip", F.lit(False)))
-                .withColumn("h", F.col("events").isin(*HIT_KINDS)))
-    rates = pa_rates(enriched, ["batter"]).withColumn("bucket", _bucket("batter"))
-    gone = affected.join(rates.select("batter").distinct(), "batter", "left_anti")
-    # Batters with no stored rows left keep no rates: replace them by nothing.
-    replace_by_key(rates, f"{store}/trailing_batter_pa", ["batter"], "bucket",
-                   _staging(store, "trailing"), name="trailing_batter_pa")
-    if not gone.isEmpty():
-        stale = read_stored(spark, f"{store}/trailing_batter_pa")
-        if stale is not None:
-            keep = stale.join(gone, "batter", "left_anti")
-            keep.write.mode("overwrite").parquet(f"{store}/_trail/batch={epoch_id}")
-            spark.read.parquet(f"{store}/_trail/batch={epoch_id}").write.mode("overwrite") \
-                .option("partitionOverwriteMode", "static").partitionBy("bucket") \
-                .parquet(f"{store}/trailing_batter_pa")
-    batch.unpersist()
+    rated = mine.join(tracked, "game_pk").join(flags, "events", "left").withColumns(
+        {"bip": F.coalesce("bip", F.lit(False)), "h": F.col("events").isin(*HIT_KINDS)})
+    replace_by_key(pa_rates(rated, ["batter"]).withColumn("bucket", _bucket("batter")), f"{store}/trailing_batter_pa", ["batter"],
+                   "bucket", "trailing_batter_pa", replaced=batters)
 
 
 def run_feed_stream(spark: SparkSession, feed_dir: str, store: str, pattern: str = "*.parquet",
-                    max_files_per_batch: int | None = None) -> None:
+                    max_files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every feed file that has arrived in `feed_dir` (available-now trigger).
 
     Progress is kept in `<store>/_checkpoint`; running again resumes after the last
     committed micro-batch, and a file is never applied twice.
     """
-    reader = spark.readStream.schema(PA_FEED).option("pathGlobFilter", pattern)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    reader = spark.readStream.schema(PA_FEED).option("pathGlobFilter", pattern).option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.parquet(feed_dir)
     query = (stream.writeStream
              .foreachBatch(lambda df, epoch: apply_batch(df, epoch, store))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from streakline.operators import replace
 from streakline.plans.refresh import at_bats_from_feed
 from streakline.schemas import AT_BAT_COLUMNS, PA_FEED
 from streakline.streaming.upsert import run_feed_stream, stream_at_bat_upsert
@@ -97,3 +99,41 @@ def test_streamed_trailing_rates_equal_batch_rates(spark):
     for g, w in zip(got, want):
         assert g[:3] == w[:3]
         assert all(abs(a - b) < 1e-12 for a, b in zip(g[3:], w[3:]))
+
+
+def test_a_stop_at_any_write_leads_to_the_same_tables(spark, monkeypatch):
+    """A batch changes four tables in three steps each: finish what is pending, stage, publish."""
+    t = [dt.datetime(2023, 6, d, 9) for d in range(2, 6)]
+    files = [[_row(9, 1, t[0], events="unknown_kind")],  # nothing to load
+             [_row(1, 1, t[1], events="field_out", xba=0.0), _row(1, 2, t[1]), _row(2, 1, t[1], batter=50)],
+             # Game 1 moves to another month, a batter disappears, and field_out becomes a ball in play.
+             [_row(1, 1, t[2], dt.date(2023, 7, 1), "field_out", xba=0.3), _row(2, 1, t[2], batter=51)]]
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, PA_FEED).coalesce(1).write.parquet(f"{feed_dir}/part{i}")
+
+    def tables(stop_at):
+        store, steps = tempfile.mkdtemp(prefix="stream-"), []
+
+        def stopping(step):
+            def run(*args):
+                steps.append(step)
+                if len(steps) == 12 + stop_at:  # in the last batch
+                    raise RuntimeError("stopped for the test")
+                return step(*args)
+            return run
+        if stop_at:
+            with monkeypatch.context() as patch:
+                patch.setattr(replace, "stage", stopping(replace.stage))
+                patch.setattr(replace, "publish", stopping(replace.publish))
+                with pytest.raises(Exception, match="stopped for the test"):
+                    run_feed_stream(spark, f"{feed_dir}/*", store, max_files_per_batch=1)
+        run_feed_stream(spark, f"{feed_dir}/*", store, max_files_per_batch=1)
+        return [sorted(map(str, spark.read.parquet(f"{store}/{name}").collect()))
+                for name in ("at_bats", "daily_counts", "xba_histogram", "trailing_batter_pa")]
+
+    whole = tables(None)
+    assert len(whole[0]) == len(whole[3]) == 2 and "batter=51" in str(whole[3])
+    # at-bats staged, at-bats published, totals published, histogram published, rates staged
+    for stop_at in (3, 4, 7, 9, 12):
+        assert tables(stop_at) == whole, stop_at
