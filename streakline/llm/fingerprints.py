@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakline.llm.tables import documents
+from streakline.session import materialize
 
 MIN_SHARE = 0.01
 MAX_SHARE = 0.2
@@ -34,11 +35,17 @@ def term_hashes(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text", min_share: float = MIN_SHARE,
-            max_share: float = MAX_SHARE) -> list[int]:
-    """Hashes of the terms whose share of distinct texts lies within the band."""
-    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    total = texts.select(F.xxhash64("text")).distinct().count()
-    frequencies = texts.distinct().select(F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term").count()
+            max_share: float = MAX_SHARE, key: str = "doc_id") -> list[int]:
+    """Hashes of the terms whose share of distinct texts lies within the band. `key` has no value twice."""
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    same = texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"), F.min("key").alias("key"))
+    total = same.count()
+    # Copies count once: one of n counts 2 - n, the others 1 each. No text is shuffled for it, as long as the stored
+    # table of these is small enough for Spark to broadcast.
+    first = materialize(same.where("n > 1").select("key", (2 - F.col("n")).alias("weight")), "copies")
+    frequencies = texts.join(first, "key", "left").select(
+        F.coalesce("weight", F.lit(1)).alias("weight"), F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.sum("weight").alias("count"))
     empty_term = F.xxhash64(F.lit(""))
     band = frequencies.where(F.col("count").between(min_share * total, max_share * total)
                              & (F.col("term") != empty_term))
@@ -64,12 +71,12 @@ def fingerprint(text: Column, terms: list[int]) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among the lexicons of which either text has a term."""
+    """Share of equal hashes among the lexicons of which either text has a term; 1 for equal fingerprints."""
     places = F.sequence(F.lit(0), F.lit(LEXICONS - 1))
     part = lambda value, i: F.substring(value, i * 4 + 1, F.lit(4))
     either = F.filter(places, lambda i: (part(a, i) != EMPTY) | (part(b, i) != EMPTY))
     same = F.filter(places, lambda i: (part(a, i) != EMPTY) & (part(a, i) == part(b, i)))
-    return F.when(F.size(either) == 0, F.lit(0.0)).otherwise(F.size(same) / F.size(either))
+    return F.when(a == b, F.lit(1.0)).otherwise(F.size(same) / F.size(either))
 
 
 def with_next(docs: DataFrame, key: str, values: list[str]) -> DataFrame:

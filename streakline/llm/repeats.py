@@ -185,5 +185,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every document, how much of it repeats elsewhere and a digest of what is left."""
-    return remove_repeats(documents(spark, source_dir)).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    """For every document, how much of it repeats elsewhere, and what is left: its digest and its text.
+
+    Where a removed run ends within a character, the text has a replacement character.
+    """
+    return remove_repeats(documents(spark, source_dir)).withColumn("kept_sha256", F.sha2("kept", 256)).withColumn(
+        "text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

@@ -185,7 +185,7 @@ def _sampler(model_file: str, sharpness: float) -> PieceSampler:
     return PieceSampler(model_file, sharpness)
 
 
-def _slices(texts: list[str | None], size: int = 1 << 19) -> Iterator[slice]:
+def _slices(texts: list[str | None], size: int = 1 << 17) -> Iterator[slice]:
     first, total = 0, 0
     for i, text in enumerate(texts, 1):
         total += len(text or "")
@@ -201,12 +201,11 @@ def encode_sampled(text: Column, key: Column, model_file: str, sharpness: float
     def sample(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         sampler = _sampler(model_file, sharpness)
         for texts, keys in batches:
-            texts, keys, rows = texts.tolist(), keys.tolist(), []
-            for part in _slices(texts):
-                for t, ids in zip(texts[part], sampler.encode([t or "" for t in texts[part]], keys[part])):
-                    rows.append((None, None, None) if t is None else
-                                (ids.astype(np.int32), len(ids), sampler.decode(ids) == t))
-            yield pd.DataFrame(rows, columns=["ids", "n_pieces", "lossless"])
+            texts, keys = texts.tolist(), keys.tolist()
+            for part in _slices(texts):  # each is passed on when it is ready, so that one at a time is held
+                found = sampler.encode([t or "" for t in texts[part]], keys[part])
+                yield pd.DataFrame([(None, None, None) if t is None else (ids.astype(np.int32), len(ids), sampler.decode(ids) == t)
+                                    for t, ids in zip(texts[part], found)], columns=["ids", "n_pieces", "lossless"])
 
     return sample(text, F.xxhash64(key))
 

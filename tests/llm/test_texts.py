@@ -219,7 +219,7 @@ def test_surrogates_keep_kind_and_identity(spark):
     first, second = re.findall(r"\S+@\S+", rows[0][0])[0], re.findall(r"\S+@\S+", rows[1][0])[0]
     assert first.lower() == second.lower() and "ann" not in first
     names = re.findall(r"Frau (\w+ [\w-]+)", rows[2][0])
-    assert names[0] == names[1] and names[0].split()[0] in surrogates.FIRST_NAMES["female", "latin"].split(",")
+    assert names[0] == names[1] and names[0].split()[0].endswith("a") and "Anna" not in names[0]
     assert re.search(r"10\.\d+\.\d+\.\d+", rows[2][0])
     spaced, plain = re.search(r"card (.{19}) and (\d{16})$", rows[3][0]).groups()
     assert spaced.replace(" ", "") == plain != "4111111111111111"
@@ -254,6 +254,30 @@ def test_surrogates_leave_other_numbers(spark):
     assert len({re.sub(r"\D", "", r["text"]) for r in same}) == 1
 
 
+def test_different_entities_differ_and_one_person_keeps_a_name(spark):
+    # All personal data here is made up for the test.
+    texts = ["ann@my-site.org", "ann@mysite.org", "an.n@mysite.org", "Mrs Anna Lee", "Ms Anna Lee", "Mrs Lee", "Mr Lee", "Dr Anna Lee",
+             "M. Dupont", "Mr Anna Lee"]
+    docs = frame(spark, texts).selectExpr("*", "1 AS _draws", "2 AS row", "3 AS draws")
+    found = surrogates.replace_entities(docs, "test").orderBy("doc_id").collect()
+    assert {(r["_draws"], r["row"], r["draws"], r["_replaced"]) for r in found} == {(1, 2, 3, 1)}
+    new = [r["text"] for r in found]
+    assert len(set(new)) == len(new)
+    mail, people = new[:3], [n.split(" ") for n in new[3:]]
+    assert len({m.lower() for m in mail}) == 3
+    assert people[0][1:] == people[1][1:] == people[4][1:] and {p[-1] for p in people[:5]} == {people[0][-1]}
+    assert people[6][1] != people[0][1] and people[5] != ["M.", "Dupont"]
+
+
+def test_more_entities_than_short_surrogates(spark, monkeypatch):
+    # Made-up addresses with one letter before the @: their first surrogates collide often.
+    monkeypatch.setattr(surrogates, "SYLLABLES", 1)
+    texts = [f"_@d{i}.com" for i in range(3000)] + [f"Mr {a}{b}{c}" for a in "ABCDEFGH" for b in "aeiouy" for c in "bcdfgh"]
+    new = [r["text"] for r in surrogates.replace_entities(frame(spark, texts), "test").collect()]
+    assert len(set(new)) == len(texts) and not set(new) & set(texts)
+    assert surrogates.replace_entities(frame(spark, []), "test").count() == 0
+
+
 def test_surrogates_of_many_names_stay_distinct(spark):
     names = [f"Mr {a}{b}son" for a in "ABCDEFGHIJ" for b in "aeiouy"]
     rows = surrogates.replace_entities(frame(spark, names), "test").collect()
