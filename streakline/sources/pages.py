@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The page embeds its table as a script statement `var data = [...]`, on one or several lines.
-DATA_ARRAY_PATTERN = r"(?s)\bvar\s+data\s*=\s*(\[.*?\])\s*(?:;|</script>|\n\s*(?:var|let|const)\b|$)"
+# The page embeds its table as a script statement `var data = [...]`. The JSON parser reads one value and
+# leaves the rest of the page alone, so it finds the array's end, whatever follows or stands in its texts.
+DATA_ARRAY_PATTERN = r"(?s)\bvar\s+data\s*=\s*(\[.*)"
 # Keys of per-year values inside one array element.
 YEAR_KEY_PATTERN = r"^metric_value_([0-9]+)$"
 # A string value is used only when it holds a plain integer.

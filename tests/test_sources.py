@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from streakline.sources.documents import game_venues, people_roster
 from streakline.sources.pages import park_factors
 
@@ -30,6 +32,14 @@ def test_park_factors_keep_only_integer_strings_of_the_latest_page(spark):
     assert got == {(1, 2023): 103, (3, 2024): 97}
 
 
+@pytest.mark.parametrize("rest", ["; // the season so far", "\nrender(data);\nvar more = [1];", "</script>", " /* done */ ;", ""])
+def test_park_factors_whatever_follows_the_array(spark, rest):
+    # Made-up pages: the array's own text looks like its end.
+    page = 'var data = [\n{"venue_id": "7", "venue_name": "Gate [4]; North", "metric_value_2024": "104"}\n]' + rest
+    pages = spark.createDataFrame([(1, "u", T1, page)], "page_id long, url string, fetched_at timestamp, html string")
+    assert [tuple(r) for r in park_factors(pages).collect()] == [(7, 2024, 104)]
+
+
 def test_people_roster_latest_document_and_nested_codes(spark):
     # Made-up roster documents for the test.
     old = {"people": [{"id": 5, "fullName": "Old Name", "active": True}]}
