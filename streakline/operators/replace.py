@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.session import path_exists
+from streakline.session import read_if_any
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,12 @@ class RefreshCounts:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at `path`, or None when it was never written."""
-    return spark.read.parquet(path) if path_exists(lambda: spark.read.parquet(path)) else None
+    return read_if_any(lambda: spark.read.parquet(path))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to its end: the last file a job writes is the marker _SUCCESS."""
-    return path_exists(lambda: spark.read.format("binaryFile").load(f"{path}/_SUCCESS"))
+    return read_if_any(lambda: spark.read.format("binaryFile").load(f"{path}/_SUCCESS")) is not None
 
 
 def _write_partitions(df: DataFrame, path: str, partition_col: str, mode: str = "dynamic") -> None:

@@ -35,7 +35,7 @@ from streakline.plans.backtest import daily_results, streak_histogram_rows, summ
 from streakline.plans.enrich import enriched_table
 from streakline.plans.features import FEATURES, build_model_input
 from streakline.plans.slate import past_slate_rows, slate_date, slate_features_with
-from streakline.session import materialize, path_exists, work_dir
+from streakline.session import materialize, read_if_any, work_dir
 from streakline.sources import read_raw
 
 LABEL = "label"
@@ -298,7 +298,7 @@ def load_classifier(spark: SparkSession, source_dir: str, name: str = "log_reg",
                     rows: DataFrame | None = None) -> PipelineModel | None:
     """The saved classifier of that name, trained and saved first when there is none."""
     path = model_path(spark, source_dir, name)
-    if path_exists(lambda: spark.read.text(f"{path}/metadata")):
+    if read_if_any(lambda: spark.read.text(f"{path}/metadata")) is not None:
         return PipelineModel.load(path)
     return train_classifier(spark, source_dir, name, classifier, rows)[0]
 

@@ -68,12 +68,11 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def path_exists(load: Callable[[], DataFrame]) -> bool:
-    """Whether a read finds files. Any error but a missing or empty path is raised."""
+def read_if_any(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """What a read finds, or None for a missing or empty path. Any other error is raised."""
     try:
-        load()
-        return True
+        return load()
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
+            return None
         raise

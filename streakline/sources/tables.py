@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakline.schemas import RAW_SCHEMAS
-from streakline.session import path_exists, work_dir
+from streakline.session import read_if_any, work_dir
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -47,6 +47,6 @@ def derived_table(spark: SparkSession, source_dir: str, name: str, build: Callab
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     state = files.load(source_dir).agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))).first()[0]
     path = f"{work_dir(spark)}/derived/{hashlib.sha1(f'{source_dir} {state}'.encode()).hexdigest()[:16]}/{name}"
-    if not path_exists(lambda: spark.read.format("binaryFile").load(f"{path}/_SUCCESS")):
+    if read_if_any(lambda: spark.read.format("binaryFile").load(f"{path}/_SUCCESS")) is None:
         build().write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)

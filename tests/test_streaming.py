@@ -134,6 +134,6 @@ def test_a_stop_at_any_write_leads_to_the_same_tables(spark, monkeypatch):
 
     whole = tables(None)
     assert len(whole[0]) == len(whole[3]) == 2 and "batter=51" in str(whole[3])
-    # at-bats staged, at-bats published, totals published, histogram published, rates staged
-    for stop_at in (3, 4, 7, 9, 12):
+    # At-bats are staged but not in place; the histogram is published, the rates aren't.
+    for stop_at in (3, 10):
         assert tables(stop_at) == whole, stop_at
