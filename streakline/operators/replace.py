@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakline.session import read_if_any
@@ -51,11 +51,14 @@ def stage(rows: DataFrame, path: str, partition_col: str, partitions: set) -> No
     rows.withColumn("_marker", F.lit(False)).unionByName(names, allowMissingColumns=True).write.mode("overwrite").parquet(f"{path}.pending")
 
 
-def publish(spark: SparkSession, path: str, partition_col: str) -> None:
-    """Put a complete staged copy in place, if there is one, and clear it. Doing so twice does no harm."""
+def publish(spark: SparkSession, path: str, partition_col: str) -> int:
+    """Put a complete staged copy in place, if there is one, and clear it. Doing so twice does no harm.
+
+    Returns the number of rows put in place.
+    """
     pending = f"{path}.pending"
     if not is_complete(spark, pending):
-        return
+        return 0
     staged = spark.read.parquet(pending)
     found = {r[0]: r[1] for r in staged.groupBy(partition_col).agg(F.count(F.when(~F.col("_marker"), 1))).collect()}
     rows = staged.where("NOT _marker").drop("_marker")
@@ -66,16 +69,17 @@ def publish(spark: SparkSession, path: str, partition_col: str) -> None:
         nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
     if found:
         spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(pending)
+    return sum(found.values())
 
 
 # ---------------------------------------------------------------- refreshes
 
 def _staged_batch(incoming: DataFrame, path: str, partition_col: str) -> tuple[DataFrame, int, set]:
-    """The batch written once, with its number of rows and its partitions, which are counted while it is written."""
-    seen = Observation()
-    incoming.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(partition_col).alias("partitions")) \
-        .write.mode("overwrite").parquet(f"{path}.incoming")
-    return incoming.sparkSession.read.schema(incoming.schema).parquet(f"{path}.incoming"), seen.get["rows"], set(seen.get["partitions"])
+    """The batch written once, with its number of rows and its partitions; only the partition column is read for these."""
+    incoming.write.mode("overwrite").parquet(f"{path}.incoming")
+    batch = incoming.sparkSession.read.schema(incoming.schema).parquet(f"{path}.incoming")
+    rows = {r[0]: r[1] for r in batch.groupBy(partition_col).count().collect()}
+    return batch, sum(rows.values()), set(rows)
 
 
 def replace_by_key(incoming: DataFrame, path: str, keys: list[str], partition_col: str, name: str = "table",
@@ -111,10 +115,8 @@ def replace_partitions(incoming: DataFrame, path: str, partition_col: str, parti
     publish(spark, path, partition_col)
     stored = read_stored(spark, path)
     deleted = 0 if stored is None else stored.where(F.col(partition_col).isin(partitions)).count()
-    seen = Observation()
-    stage(incoming.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_col, set(partitions))
-    publish(spark, path, partition_col)
-    return RefreshCounts(name, deleted, seen.get["rows"])
+    stage(incoming, path, partition_col, set(partitions))
+    return RefreshCounts(name, deleted, publish(spark, path, partition_col))
 
 
 def overwrite_table(df: DataFrame, path: str, partition_col: str) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakline.constants import FIRST_SEASON
@@ -50,12 +50,11 @@ def refresh_at_bats_store(feed: DataFrame, store: str) -> tuple[RefreshCounts, i
     Returns the at-bat counts and the number of quarantined rows (repeats included).
     """
     # Quarantined rows accumulate per fetch date; a rerun rewrites the same dates.
-    seen = Observation()
-    quarantined_rows(feed).withColumn("fetch_date", utc_date("fetched_at")).observe(seen, F.count(F.lit(1)).alias("rows")) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date").parquet(f"{store}/quarantine_at_bats")
+    bad = materialize(quarantined_rows(feed).withColumn("fetch_date", utc_date("fetched_at")), "quarantined")
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date").parquet(f"{store}/quarantine_at_bats")
     incoming = at_bats_from_feed(feed).withColumn("month", month_number("game_date"))
     counts = replace_by_key(incoming, f"{store}/at_bats", ["game_pk"], "month", "at_bats", ["game_date", "game_pk", "at_bat"])
-    return counts, seen.get["rows"]
+    return counts, bad.count()
 
 
 def refresh_games_store(at_bats: DataFrame, schedule_docs: DataFrame, park_pages: DataFrame,
