@@ -1,12 +1,13 @@
-"""Leak audit: features of past dates must not change when later at-bats are removed."""
+"""Audits of the feature table: values that later at-bats change, and batter games that never reach it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.plans.enrich import enhanced_at_bats
-from streakline.plans.features import FEATURES, model_input_rows
+from streakline.constants import MIN_GAME_PA, MIN_GAMES, MIN_PA
+from streakline.plans.enrich import enhanced_at_bats, enriched_table
+from streakline.plans.features import FEATURES, families, family_lookups, game_day_rows, model_input_rows
 from streakline.session import materialize
 from streakline.sources import read_raw
 
@@ -45,3 +46,33 @@ def feature_leak_audit(spark: SparkSession, source_dir: str, cut_date: str = AUD
     cut_feed = feed.where(F.col("game_date") < F.lit(cut_date).cast("date"))
     cut = model_input_rows(materialize(enhanced_at_bats(spark, source_dir, cut_feed)))
     return value_changes(full, cut, cut_date)
+
+
+# ---------------------------------------------------------------- batter games without a feature row
+
+# The count that each threshold looks at, by the family that holds it.
+THRESHOLDS = {"batter_game": ("g_50g", MIN_GAMES, "few_games"), "batter_pa": ("pa_200pa", MIN_PA, "few_pa"),
+              "pitcher": ("bf_200bf", MIN_PA, "few_bf"), "bullpen": ("bf_200bf_bullpen", MIN_PA, "few_bullpen_bf")}
+
+
+def lost_rows(enhanced: DataFrame) -> DataFrame:
+    """Batter games that the feature table leaves out, with every join and threshold that they fail.
+
+    Each family adds one column to a label row: its count where it has a threshold, else whether it was found.
+    """
+    rows = game_day_rows(enhanced)
+    missing, few = [], []
+    for name, state, keys in family_lookups(families(enhanced)):
+        count, least, reason = THRESHOLDS.get(name, (None, None, None))
+        rows = rows.join(state.select(*keys, (F.col(count) if count else F.lit(1)).alias(f"_{name}")), keys, "left")
+        missing.append(F.when(F.col(f"_{name}").isNull(), F.lit(f"trailing_{name}")))
+        if count:
+            few.append(F.when(F.col(f"_{name}") < least, F.lit(reason)))
+    reasons = F.array_compact(F.array(F.when(F.col("pa") < MIN_GAME_PA, F.lit("short_game")), *missing, *few,
+                                      F.when(F.col("hp_to_1b").isNull(), F.lit("no_run_time"))))
+    return rows.select("game_date", "game_pk", "home", "batter", "pa", "h", reasons.alias("reasons")).where(F.size("reasons") > 0)
+
+
+def lost_feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why batter games never reach the model."""
+    return lost_rows(enriched_table(spark, source_dir))

@@ -263,11 +263,15 @@ def _keyed_measures() -> dict[str, Column]:
     return {m: F.col(m) for m in ["tracked", "bip", "h", "k", "bb", "x"]}
 
 
-def _families(enhanced: DataFrame, games: DataFrame) -> dict[str, DataFrame]:
-    """All eight morning snapshots from two passes of the trailing operator."""
-    pa = materialize(trailing_snapshot(_keyed_rows(enhanced), KEY, "game_date", PA_ORDER, PA_WINDOW,
+def families(enhanced: DataFrame, window_games: int = GAMES_WINDOW, window_pas: int = PA_WINDOW) -> dict[str, DataFrame]:
+    """All eight morning snapshots from two passes of the trailing operator.
+
+    Columns are named after the usual windows, whatever the windows given.
+    """
+    games = batter_game_rows(enhanced)
+    pa = materialize(trailing_snapshot(_keyed_rows(enhanced), KEY, "game_date", PA_ORDER, window_pas,
                                        _keyed_measures(), fractional=("x",)), "pa-families")
-    g = materialize(trailing_snapshot(_keyed_games(games), KEY, "game_date", GAME_ORDER, GAMES_WINDOW,
+    g = materialize(trailing_snapshot(_keyed_games(games), KEY, "game_date", GAME_ORDER, window_games,
                                       game_measures(), fractional=("xba_sum",)), "game-families")
     out = {name: _split_family(pa, i, keys, kind, sfx) for i, (name, keys, kind, sfx) in enumerate(PA_FAMILIES)}
     for i, (name, split, sfx) in enumerate(GAME_FAMILIES):
@@ -383,19 +387,21 @@ def _rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(mapping)
 
 
+def family_lookups(fam: dict[str, DataFrame]) -> list[tuple[str, DataFrame, list[str]]]:
+    """Each family with the columns of a label or slate row that find its state, in the order of the joins."""
+    starter = {"pitcher": "opp_sp"}
+    return [(name, _rename(fam[name], starter if "opp_sp" in keys else {}), ["game_date", *keys]) for name, keys in [
+        ("batter_game", ["batter"]), ("batter_game_home", ["batter", "home"]),
+        ("batter_pa", ["batter"]), ("batter_pa_hand", ["batter", "rhp"]),
+        ("pitcher", ["opp_sp"]), ("pitcher_side", ["opp_sp", "rhb"]),
+        ("bullpen", ["opponent"]), ("batter_vs_pitcher", ["batter", "opp_sp"])]]
+
+
 def assemble(base: DataFrame, fam: dict[str, DataFrame]) -> DataFrame:
-    """Inner-join the eight families onto label/slate rows (keys as in the family tables)."""
-    d = ["game_date"]
-    df = (base
-          .join(fam["batter_game"], [*d, "batter"])
-          .join(fam["batter_game_home"], [*d, "batter", "home"])
-          .join(fam["batter_pa"], [*d, "batter"])
-          .join(fam["batter_pa_hand"], [*d, "batter", "rhp"])
-          .join(_rename(fam["pitcher"], {"pitcher": "opp_sp"}), [*d, "opp_sp"])
-          .join(_rename(fam["pitcher_side"], {"pitcher": "opp_sp"}), [*d, "opp_sp", "rhb"])
-          .join(fam["bullpen"], [*d, "opponent"])
-          .join(_rename(fam["batter_vs_pitcher"], {"pitcher": "opp_sp"}), [*d, "batter", "opp_sp"]))
-    return df
+    """Inner-join the eight families onto label/slate rows."""
+    for _, state, keys in family_lookups(fam):
+        base = base.join(state, keys)
+    return base
 
 
 def apply_thresholds(df: DataFrame, min_games: int = MIN_GAMES, min_pa: int = MIN_PA) -> DataFrame:
@@ -403,12 +409,10 @@ def apply_thresholds(df: DataFrame, min_games: int = MIN_GAMES, min_pa: int = MI
                     & (F.col("bf_200bf") >= min_pa) & (F.col("bf_200bf_bullpen") >= min_pa))
 
 
-def model_input_rows(enhanced: DataFrame, min_game_pa: int = MIN_GAME_PA) -> DataFrame:
-    """Labelled feature rows: label rows joined to the eight morning snapshots, thresholds applied."""
-    games = batter_game_rows(enhanced)
-    fam = _families(enhanced, games)
-    df = assemble(game_day_rows(enhanced), fam)
-    df = apply_thresholds(df.where(F.col("pa") >= min_game_pa))
+def model_input_rows(enhanced: DataFrame, window_games: int = GAMES_WINDOW, window_pas: int = PA_WINDOW) -> DataFrame:
+    """Labelled feature rows: label rows joined to the eight morning snapshots, each at least half a window full."""
+    df = assemble(game_day_rows(enhanced), families(enhanced, window_games, window_pas))
+    df = apply_thresholds(df.where(F.col("pa") >= MIN_GAME_PA), window_games // 2, window_pas // 2)
     out = df.select(*ROW_KEYS, "h", *[F.col(f).cast("double").alias(f) for f in FEATURES])
     return out.na.drop("any")
 

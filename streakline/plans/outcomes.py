@@ -1,4 +1,4 @@
-"""How the picks would have fared: several probability cuts, and models retrained before every season."""
+"""How the picks would have fared: by probability cut, season, trailing windows and streak length."""
 
 from __future__ import annotations
 
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from streakline.operators.islands import streak_runs
 from streakline.plans.backtest import daily_results, top_picks
-from streakline.plans.features import FEATURES, build_model_input
+from streakline.plans.enrich import enriched_table
+from streakline.plans.features import FEATURES, build_model_input, model_input_rows
 from streakline.plans.model import (
-    LABEL, components_needed, fit_logistic, has_both_labels, load_classifier, model_path, score_rows, split_dates,
+    CLASSIFIERS, LABEL, accuracy_report, backtest_scored, components_needed, fit_classifier, fit_logistic, has_both_labels, labelled,
+    load_classifier, model_path, score_rows, split_dates, train_classifier,
 )
 from streakline.session import materialize
 
@@ -137,3 +139,84 @@ def walk_forward(rows: DataFrame) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return walk_forward(build_model_input(spark, source_dir))
+
+
+# ---------------------------------------------------------------- trailing windows
+
+# Games, and plate appearances or batters faced, that features look back on.
+WINDOWS = [(30, 120), (50, 200), (100, 400)]
+
+
+def compare_windows(enhanced: DataFrame, windows: list[tuple[int, int]] = WINDOWS) -> DataFrame:
+    """Train the logistic classifier once per setting, on the batter games that every setting has features of."""
+    keys = ["game_pk", "home", "batter"]
+    tables = [materialize(model_input_rows(enhanced, *setting), "window-features") for setting in windows]
+    shared = tables[0].select(keys)
+    for table in tables[1:]:
+        shared = shared.join(table.select(keys), keys, "left_semi")
+    shared = materialize(shared, "shared-batter-games")
+    split = None
+    out = []
+    for setting, table in zip(windows, tables):
+        rows = materialize(table.join(shared, keys, "left_semi"), "window-rows")
+        if split is None:
+            split = materialize(split_dates(rows), "date-split")
+            n_rows, n_dates = rows.count(), split.where("is_test").count()
+        model = fit_classifier(rows, split, CLASSIFIERS["log_reg"])
+        measures = (None,) * 4
+        if model:
+            scored = materialize(score_rows(model, labelled(rows, split)).where("is_test"), "window-scores")
+            given = F.when(F.col("h"), F.col("p")).otherwise(1 - F.col("p"))
+            summary = backtest_scored(scored)[2].first()
+            measures = (accuracy_report(scored).first()["accuracy"], scored.agg(F.avg(-F.log(given))).first()[0],
+                        summary["pick_accuracy"], summary["best_streak"])
+        out.append((*setting, n_rows, n_dates, *measures))
+    return enhanced.sparkSession.createDataFrame(
+        out, "window_games int, window_pas int, rows long, test_dates long, test_accuracy double, log_loss double, "
+             "pick_accuracy double, best_streak long")
+
+
+def window_search(spark: SparkSession, source_dir: str, windows: list[tuple[int, int]] = WINDOWS) -> DataFrame:
+    """Which trailing windows make the better features, judged on the same held-out games."""
+    return compare_windows(enriched_table(spark, source_dir), windows)
+
+
+# ---------------------------------------------------------------- streak lengths within reach
+
+SEASON_DAYS = 198
+LONGEST_STREAK = 57
+
+
+def streak_chance(days: tuple[int, int, int], target: int, season_days: int = SEASON_DAYS) -> float:
+    """Chance that a streak reaches `target` within a season of days drawn from days[r] dates with result r.
+
+    Sequences of dates are counted in whole numbers, so tiny chances are exact too.
+    """
+    total = sum(days)
+    at, reached = [1] + [0] * (target - 1), 0
+    for _ in range(season_days):
+        after = [days[0] * sum(at)] + [0] * (target - 1)
+        reached *= total
+        for streak, ways in enumerate(at):
+            for grown in (1, 2):
+                if streak + grown >= target:
+                    reached += ways * days[grown]
+                else:
+                    after[streak + grown] += ways * days[grown]
+        at = after
+    return reached / total ** season_days
+
+
+def streak_chances(results: DataFrame) -> DataFrame:
+    """The chance of each streak length, from one row per date with its `result`."""
+    counts = {r["result"]: r["count"] for r in results.groupBy("result").count().collect()}
+    days = tuple(counts.get(r, 0) for r in range(3))
+    return results.sparkSession.createDataFrame(
+        [(t, streak_chance(days, t) if sum(days) else None, *days) for t in range(1, LONGEST_STREAK + 1)],
+        "target int, chance double, days_0 long, days_1 long, days_2 long")
+
+
+def streak_odds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely the daily picks are to reach each streak length in a season, going by held-out dates."""
+    picks = backtest_scored(train_classifier(spark, source_dir, "log_reg")[1])[0]
+    return streak_chances(daily_results(picks))
