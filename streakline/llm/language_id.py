@@ -28,8 +28,8 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 # Texts are encoded in blocks, so that in a long text the dictionary keeps deciding rather
 # than what the text has said before.
 BLOCK_CHARS = 4096
-# Short texts hold few matches, so they are encoded at a level that finds the shortest ones.
-SHORT_CHARS = 400
+# The level at which every text is encoded, short or long.
+LEVEL = 12
 # A text is rejected when the runner-up needs less than this share of bytes more than the best.
 MIN_MARGIN = 0.01
 
@@ -51,12 +51,14 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
           rows_per_language: int = 400, chars_per_row: int = 400) -> CompressionModel:
     """Cut one dictionary per language out of labelled texts.
 
-    The sample is bounded: at most `rows_per_language` texts, picked by the hash of their
-    content, give up to `chars_per_row` characters each. Texts that begin alike count once, so
-    copies don't take the place of others. Rows without text or language are not used.
+    Each text is cut into passages of up to `chars_per_row` characters and gives the one with the
+    smallest hash, which may stand anywhere in it. Copies give the same one, so they count once. The sample
+    is bounded: it holds the passages of at most `rows_per_language` texts. Rows without text or language are not used.
     """
+    passages = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{chars_per_row}}}"), F.lit(0))
+    chosen = F.array_min(F.transform(passages, lambda x: F.struct(F.xxhash64(x).alias("hash"), x.alias("text"))))
     known = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("lang"), F.substring(text, 1, chars_per_row).alias("text")).distinct()
+        F.col(lang).alias("lang"), chosen["text"].alias("text")).distinct()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     rows = (known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language)
             .select("lang", "text").collect())
@@ -77,23 +79,18 @@ def classify(text: Column, model: CompressionModel) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, margin double, rejected boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        def encoders_of(level: int) -> list[zstandard.ZstdCompressor]:
-            made = []
-            for sample in model.samples:
-                content = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                content.precompute_compress(level=level)
-                made.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False,
+        encoders = []
+        for sample in model.samples:
+            content = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            content.precompute_compress(level=LEVEL)
+            encoders.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False,
                                                      write_checksum=False, write_dict_id=False))
-            return made
-
-        usual, thorough = encoders_of(3), encoders_of(19)
         letter = regex.compile(r"\p{L}")
 
         def judge(value: str | None) -> tuple[str, float, float, bool]:
-            if value is None or not usual or not letter.search(value):
+            if value is None or not encoders or not letter.search(value):
                 return UNDETERMINED, 0.0, 0.0, True
             value = letters_only(value)
-            encoders = thorough if len(value) <= SHORT_CHARS else usual
             blocks = [value[i:i + BLOCK_CHARS].encode("utf-8", "replace")
                       for i in range(0, len(value), BLOCK_CHARS)]
             sizes = [sum(len(e.compress(b)) for b in blocks) for e in encoders]

@@ -282,3 +282,11 @@ def test_surrogates_of_many_names_stay_distinct(spark):
     names = [f"Mr {a}{b}son" for a in "ABCDEFGHIJ" for b in "aeiouy"]
     rows = surrogates.replace_entities(frame(spark, names), "test").collect()
     assert len({r["text"] for r in rows}) == len(names) and not {r["text"] for r in rows} & set(names)
+
+
+def test_languages_are_learned_from_any_part_of_a_text(spark):
+    part = lambda text, place: f"{text}{place} ".translate(str.maketrans("0123456789", "abcdefghij")).rjust(20, "x")
+    texts = [("en", "".join(part(f"{i:03}y", place) for place in range(10))) for i in range(100)]
+    learned = language_id.learn(spark.createDataFrame(texts, "lang string, text string"), chars_per_row=20).samples[0].decode()
+    places = Counter(re.findall(r"y([a-j])\b", learned))
+    assert sum(places.values()) == 100 and len(places) == 10
