@@ -59,9 +59,12 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
     chosen = F.array_min(F.transform(passages, lambda x: F.struct(F.xxhash64(x).alias("hash"), x.alias("text"))))
     known = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
         F.col(lang).alias("lang"), chosen["text"].alias("text")).distinct()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    rows = (known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language)
-            .select("lang", "text").collect())
+    # Smallest hashes are first found in shares of a language, so that no task gets rows from all others.
+    hashed = known.withColumn("hash", F.xxhash64("text")).withColumn("share", F.pmod("hash", F.lit(64)))
+    for group in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("hash")
+        hashed = hashed.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language)
+    rows = hashed.select("lang", "text").collect()
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row["lang"], []).append(row["text"])
