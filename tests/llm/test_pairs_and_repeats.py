@@ -9,7 +9,7 @@ import uuid
 from collections import Counter
 
 from streakline.llm import similar_sets
-from streakline.llm.line_dedup import remove_repeated_lines
+from streakline.llm.line_dedup import MIN_LINES, MIN_WORDS, remove_repeated_lines
 from streakline.llm.repeats import LENGTH, remove_repeats
 from streakline.llm.similar_sets import similar_documents
 
@@ -133,6 +133,36 @@ def test_later_copies_of_long_paragraphs_go(spark):
                      6: (short, 0)}
 
 
+def brute_force_lines(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
+    seen: set[tuple[str, ...]] = set()
+    left = {}
+    for key, text in rows:  # in ascending order of keys
+        lines = (text or "").split("\n")
+        full = [i for i, line in enumerate(lines) if line.strip(" ")]
+        gone: set[int] = set()
+        for start in range(len(full)):
+            for n in range(1, MIN_LINES + 1):
+                at = full[start:start + n]
+                run = tuple(lines[i].strip(" ") for i in at)
+                if len(at) < n or n < MIN_LINES and sum(len(x.split()) for x in run) < MIN_WORDS:
+                    continue
+                if run in seen:
+                    gone |= set(range(at[0], at[-1] + 1))
+                seen.add(run)
+        left[key] = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    return left
+
+
+def test_line_removal_equals_all_windows(spark):
+    # Few different lines, so that runs overlap, repeat within a text and meet at every offset.
+    rng = random.Random(9)
+    lines = [*"abcdefgh", "", "  ", " a", " ".join(f"long{i}" for i in range(60)), " ".join(f"half{i}" for i in range(26))]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.choice((1, 2, 3, 5, 9, 14)))) for _ in range(150)]
+    rows = list(enumerate([*texts, None, "", "a\n" * 3000, texts[0], "z\ny\n" * 3000]))
+    found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == brute_force_lines(rows)
+
+
 def test_line_removal_keeps_other_columns(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc", "x", 7), (2, "a\nb\nc", None, 8)],
                                  "doc_id long, text string, repeated string, n long")
