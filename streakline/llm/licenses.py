@@ -4,6 +4,9 @@ Texts are cut into sentences, each normalised and looked up among known licence
 identifiers found, in order of appearance, are matched against licence rules: sequences of
 identifiers, tried in the order given, so that a whole licence text wins over a part of it.
 
+Known sentences may leave a place open for the owner's name. Statements such as "This code is released
+under the MIT License." are normalised to one opening, so one known sentence stands for all of them.
+
 Defined results: null and empty texts have no sentences and no licences. Licences that occur
 several times are reported each time. An empty table gives an empty result.
 """
@@ -121,6 +124,17 @@ SENTENCES = {
     "cc0-line": "Licensed under CC0 1.0.",
     **{name: sentence for name, (_, sentence) in (GNU_NOTICES | STATED).items()},
 }
+# Known sentences with an open place, written "...", for the names of owners.
+OPEN_SENTENCES = (
+    ("bsd-names", "Neither the name of ... may be used to endorse or promote products derived from this software without "
+                  "specific prior written permission."),
+    ("bsd-names", "Neither the names of ... may be used to endorse or promote products derived from this software without "
+                  "specific prior written permission."),
+    ("bsd-names", "The name of ... may not be used to endorse or promote products derived from this software without "
+                  "specific prior written permission."),
+    ("bsd-names", "The names of ... may not be used to endorse or promote products derived from this software without "
+                  "specific prior written permission."),
+)
 # Licence rules in the order in which they are tried: (licence, its sentences in order).
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -158,15 +172,21 @@ RULES = (
     *((licence, (name,)) for name, (licence, _) in (GNU_NOTICES | STATED).items()),
 )
 # A sentence also ends before a list number and at a line that is blank but for comment marks.
-SENTENCE_END = re.compile(r"\n[\s*#/;%-]*(?:\(?\d{1,2}[.)]|\(?[a-z]\)|•)[ \t]+|(?<=[.!?])\s+|\n[\s*#/;%-]*\n"
+# It doesn't end at an owner's "Inc." before "nor the names of its contributors", or at the initial in "the name of A. Author".
+SENTENCE_END = re.compile(r"\n[\s*#/;%-]*(?:\(?\d{1,2}[.)]|\(?[a-z]\)|•)[ \t]+|(?<=[.!?])(?<!\bname of [A-Z]\.)\s+(?!\s|[*#/;%-]+\s+nor\b|nor\b)|\n[\s*#/;%-]*\n"
                           r"|(?<=:)\n(?=[ \t]*-[ \t])")
 # A plus sign tells "or later" identifiers from others.
 WORD = re.compile(r"\w+\+?")
+# Openings that all say "licensed under", with up to three words for the thing licensed.
+OPENING = re.compile(r"(?:th(?:is|e|ese) (?:\w+ ){1,3}?(?:is|are) )?(?:licensed|released|distributed|published|(?:made )?available) "
+                     r"under (?:the terms of )?(?:the )?")
 FOUND = "n_sentences long, licences array<struct<licence:string,first_sentence:long,last_sentence:long>>"
 
 
 def normalise(sentence: str) -> str:
-    return " ".join(WORD.findall(sentence.lower()))
+    words = " ".join(WORD.findall(sentence.lower())).replace("licence", "license")
+    opening = OPENING.match(words)
+    return f"licensed under {words[opening.end():]}" if opening else words
 
 
 def known_sentences(sentences: dict[str, str] = SENTENCES) -> dict[str, str]:
@@ -174,19 +194,33 @@ def known_sentences(sentences: dict[str, str] = SENTENCES) -> dict[str, str]:
     return {normalise(s): name for name, s in reversed(sentences.items())}
 
 
-def recognise(sentences: list[str], known: dict[str, str]) -> list[tuple[int, str]]:
+def open_places(sentences: tuple = OPEN_SENTENCES) -> list[tuple[str, str, str]]:
+    """(words before the open place, words after it, identifier) of each sentence."""
+    return [(f"{normalise(before)} ", f" {normalise(after)}", name)
+            for name, sentence in sentences for before, after in [sentence.split("...")]]
+
+
+def identify(sentence: str, known: dict[str, str], places: list[tuple[str, str, str]]) -> str | None:
+    """The identifier of a normalised sentence; at least one word fills an open place."""
+    return known.get(sentence) or next((name for before, after, name in places if sentence.startswith(before)
+                                        and sentence.endswith(after) and len(sentence) > len(before) + len(after)), None)
+
+
+def recognise(sentences: list[str], known: dict[str, str], places: list | None = None) -> list[tuple[int, str]]:
     """(sentence number, identifier) of every known sentence.
 
     A sentence may run over several lines; if it isn't known as a whole, its lines are looked
     up one by one, since headings and list items end without a full stop.
     """
+    places = open_places() if places is None else places
     found = []
     for i, sentence in enumerate(sentences):
-        name = known.get(normalise(sentence))
+        name = identify(normalise(sentence), known, places)
         if name:
             found.append((i, name))
         elif "\n" in sentence:
-            found += [(i, known[x]) for x in map(normalise, sentence.split("\n")) if x in known]
+            names = [identify(normalise(line), known, places) for line in sentence.split("\n")]
+            found += [(i, name) for name in names if name]
     return found
 
 
@@ -203,16 +237,17 @@ def match_rules(found: list[tuple[int, str]], rules: tuple = RULES) -> list[dict
     return matches
 
 
-def scan(text: Column, sentences: dict[str, str] | None = None, rules: tuple = RULES) -> Column:
+def scan(text: Column, sentences: dict[str, str] | None = None, rules: tuple = RULES,
+         open_sentences: tuple = OPEN_SENTENCES) -> Column:
     """A struct (n_sentences, licences) for each text."""
-    known = known_sentences(sentences or SENTENCES)
+    known, places = known_sentences(sentences or SENTENCES), open_places(open_sentences)
 
     @F.pandas_udf(FOUND)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             cut = [[s for s in SENTENCE_END.split(t or "") if s.strip()] for t in texts]
             yield pd.DataFrame({"n_sentences": [len(x) for x in cut],
-                                "licences": [match_rules(recognise(x, known), rules) for x in cut]})
+                                "licences": [match_rules(recognise(x, known, places), rules) for x in cut]})
 
     return find(text)
 

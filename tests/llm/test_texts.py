@@ -171,6 +171,44 @@ def test_licences_in_source_headers(mark):
                                f"3. {wrapped('bsd-names')}")) == ["BSD-3-Clause"]
 
 
+@pytest.mark.parametrize("clause", [
+    "Neither the name of Example Org nor the names of its contributors may",
+    "Neither the name of Example, Inc. nor the names of its\n * contributors may",
+    "Neither the name of Example Inc.\n * nor the names of its contributors may",
+    "Neither the names of the owners nor of any contributors may",
+    "The name of A. Author may not",
+])
+def test_three_clauses_with_any_owner(clause):
+    known = licenses.SENTENCES
+    text = f"{known['bsd-grant']}\n1. {known['bsd-source']}\n2. {known['bsd-binary']}\n3. "
+    end = "be used to endorse or promote products derived from this software without specific prior written permission."
+    assert licences_of(f"{text}{clause} {end}\n\nMore.") == ["BSD-3-Clause"]
+    assert licences_of(f"{text}{clause} be blamed.") == ["BSD-2-Clause"]
+
+
+def test_statements_in_other_words():
+    expected = {
+        "This code is released under the MIT License.": ["MIT"],
+        "The source code is made available under the terms of the MIT licence.": ["MIT"],
+        "These files are licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "This project is distributed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "This code is not released under the MIT License.": [],
+        "We asked them whether the code is released under the MIT License.": [],
+    }
+    assert {text: licences_of(text) for text in expected} == expected
+
+
+def test_licence_scan_of_odd_rows(spark):
+    notice = licenses.SENTENCES["mit-line"]
+    texts = [None, "", " \n\n ", notice, f"{notice}\n{notice}", f"{'Some words. ' * 50_000}{notice}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = {r["id"]: (r["f"]["n_sentences"], [tuple(x) for x in r["f"]["licences"]])
+             for r in rows.select("id", licenses.scan(rows["text"]).alias("f")).collect()}
+    assert found == {0: (0, []), 1: (0, []), 2: (0, []), 3: (1, [("MIT", 0, 0)]), 4: (2, [("MIT", 0, 0), ("MIT", 1, 1)]),
+                     5: (50_001, [("MIT", 50_000, 50_000)])}
+    assert rows.limit(0).select(licenses.scan(rows["text"])).count() == 0
+
+
 def test_other_common_licences():
     gnu = ("This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\n"
            "License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any "
