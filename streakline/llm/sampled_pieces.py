@@ -5,8 +5,8 @@ all paths to each position; a backward pass draws one path in proportion to its
 draws come from the row's key, so a row is cut the same way whatever partition or run it is in.
 
 Pieces of the model never reach across the start of a word, so each distinct word of a batch
-needs one forward pass, however often it occurs. Runs of over 96 characters without a blank
-are cut every 96 characters first. Characters outside the vocabulary become byte pieces.
+needs one forward pass, however often it occurs. Words of any length are drawn whole.
+Characters outside the vocabulary become byte pieces.
 
 Defined results: a null text gives null ids, an empty text no ids. Equal texts under different
 keys are cut independently, equal rows alike.
@@ -32,11 +32,13 @@ from streakline.llm.words import mixed
 BLANK = "▁"
 # Stands for a blank mark that the text itself holds; no valid text has this code point.
 OWN_MARK = "\ud800"
-WORD = re.compile(f"\n|{BLANK}{{0,16}}[^{BLANK}\n]{{1,96}}|{BLANK}{{1,96}}")
+WORD = re.compile(f"\n|{BLANK}*+[^{BLANK}\n]++|{BLANK}++")
 STEP = np.uint64(0x9E3779B97F4A7C15)
-# Log weight added for each character, to keep path weights of long words near one. All paths
-# of a word have the same characters, so it doesn't change their odds.
+# Log weight added for each character, to keep path weights near one. All paths of a word have
+# the same characters, so it doesn't change their odds.
 PER_CHAR = 2.5
+# After so many characters at least, the path weights of a long word are scaled back to one.
+RESCALE = 32
 
 
 @dataclass(frozen=True)
@@ -123,15 +125,20 @@ class PieceSampler:
                         + PER_CHAR * size)
         total = np.zeros(len(chars) + 1)
         total[-1] = 1  # reached by index -1: the start of a word
-        flow = np.empty(len(end))
+        odds = np.empty(len(end))
         steps = np.searchsorted(place[end], np.arange(int(lengths.max()) + 1))
-        for a, b in zip(steps[:-1], steps[1:]):
-            flow[a:b] = total[origin[a:b]] * weight[a:b]
+        period, back = max(RESCALE, self.longest), np.arange(self.longest)
+        for at, (a, b) in enumerate(zip(steps[:-1], steps[1:]), 1):
+            flow = total[origin[a:b]] * weight[a:b]
             heads = np.flatnonzero(np.diff(end[a:b], prepend=-1))
-            total[end[a:b][heads]] = np.add.reduceat(flow[a:b], heads)
+            total[end[a:b][heads]] = np.add.reduceat(flow, heads)
+            odds[a:b] = flow / total[end[a:b]]
+            if at % period == 0:  # only the positions that later pieces can start from
+                here = end[a:b][heads]
+                total[here[:, None] - back] /= total[here][:, None]
         order = np.argsort(end, kind="stable")
         end, origin, piece = end[order], origin[order], piece[order]
-        share = np.cumsum(flow[order] / total[end])
+        share = np.cumsum(odds[order])
         # Sums end exactly at whole numbers, whatever was lost in rounding.
         final = np.append(np.diff(end) > 0, True)
         return Lattice(ends, np.where(final, end + 1, share), origin, piece)

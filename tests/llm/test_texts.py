@@ -114,6 +114,21 @@ def test_samples_follow_path_weights():
         assert abs(drawn[path] / 20000 - w / sum(weight.values())) < 0.015
 
 
+def test_long_words_are_drawn_whole():
+    sampler = sampled_pieces.PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.5)
+    for text in ("international" * 700, "\U0001f980" * 3000, " " * 500 + "word", "a\n" + "é" * 2000 + " b"):
+        draws = sampler.encode([text] * 3, [1, 2, 1])
+        assert [sampler.decode(ids) for ids in draws] == [text] * 3
+        assert np.array_equal(draws[0], draws[2])
+    # Pieces stand across every position of a long word in as many draws as of a short one.
+    across = np.zeros(13 * 40)
+    for ids in sampler.encode(["international" * 40] * 400, list(range(400))):
+        ends = np.cumsum([len(sampler.bytes[i]) for i in ids.tolist()]) - 1
+        across += ~np.isin(np.arange(1, len(across) + 1), ends)
+    share = across.reshape(40, 13)[1:-1] / 400
+    assert np.abs(share - share.mean(axis=0)).max() < 0.15
+
+
 def test_packing_places_every_piece_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, *["same text"] * 30, "Don't STOP, it's 12:30. ΑΣ ΣΣ. İstanbul İ. a,. b", *["x y " * n for n in range(1, 40)]]
