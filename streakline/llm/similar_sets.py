@@ -1,4 +1,4 @@
-"""Groups of documents with nearly the same word shingles: a Jaccard join by PartEnum signatures.
+"""Groups of documents with nearly the same word shingles: a Jaccard join by signatures of hash partitions.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches 0.75. Sets of one size
 band spread their shingles over as many partitions of the hash space as the band has members; each
