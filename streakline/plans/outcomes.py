@@ -6,17 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streakline.constants import CV_FOLDS, SEED
 from streakline.operators.islands import streak_runs
+from streakline.operators.validation import cross_validate
 from streakline.plans.backtest import daily_results, top_picks
 from streakline.plans.enrich import enriched_table
 from streakline.plans.features import FEATURES, build_model_input, model_input_rows
 from streakline.plans.model import (
-    CLASSIFIERS, LABEL, accuracy_report, backtest_scored, components_needed, fit_classifier, fit_logistic, has_both_labels, labelled,
-    load_classifier, model_path, score_rows, split_dates, train_classifier,
+    CLASSIFIERS, LABEL, REG_PARAMS, accuracy_report, backtest_scored, components_needed, fit_classifier, labelled, load_classifier,
+    model_path, score_rows, split_dates, train_classifier,
 )
 from streakline.session import materialize
 
@@ -94,45 +95,43 @@ def components_of(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_components(rows: DataFrame, weights: np.ndarray, offsets: np.ndarray) -> DataFrame:
-    """Rows with the vector `features` of their components, and the label."""
+    """The components of each row as the array `x`, and the label."""
 
     @F.pandas_udf("array<double>")
     def project(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for features in batches:
             yield pd.Series(list(np.stack(features.to_list()) @ weights + offsets))
 
-    return rows.withColumn("features", array_to_vector(project(F.array(*FEATURES)))).withColumn(LABEL, F.col("h").cast("double"))
+    return rows.select(project(F.array(*FEATURES)).alias("x"), F.col("h").cast("double").alias(LABEL))
 
 
 def walk_forward(rows: DataFrame) -> DataFrame:
     """One row per season whose earlier seasons have both labels: how a model of those seasons alone picks in it."""
     schema = "season int, train_rows long, game_days long, picks long, hit_rate double, pick_accuracy double, best_streak long"
     season = F.year("game_date")
-    scored, train_rows = [], {}
+    labels = {r["season"]: r["labels"] for r in rows.groupBy(season.alias("season")).agg(F.collect_set("h").alias("labels")).collect()}
+    models, seen = [], set()
     known = np.zeros((len(FEATURES) + 1, len(FEATURES) + 1))
     for year, own in season_products(rows).items():
-        earlier = rows.where(season < year)
-        if known[0, 0] and has_both_labels(earlier):
-            projection = components_of(known)
-            train = with_components(earlier, *projection).select("features", LABEL).cache()
-            model = fit_logistic(train)
-            train.unpersist()
-            scored.append(score_rows(model, with_components(rows.where(season == year), *projection)).select(
-                season.alias("season"), "game_date", "game_pk", "batter", "p", "h"))
-            train_rows[year] = round(known[0, 0])
+        if len(seen) == 2:
+            weights, offsets = components_of(known)
+            fitted = cross_validate(with_components(rows.where(season < year), weights, offsets), REG_PARAMS, CV_FOLDS, SEED)
+            # Scaling, components and regression are all linear: one weight for each feature.
+            models.append((year, round(known[0, 0]), float(fitted.intercept + offsets @ fitted.coefficients),
+                           (weights @ fitted.coefficients).tolist()))
         known = known + own
-    if not scored:
+        seen.update(labels[year])
+    if not models:
         return rows.sparkSession.createDataFrame([], schema)
-    every = scored[0]
-    for part in scored[1:]:
-        every = every.unionByName(part)
-    every = materialize(every, "walk-forward-scores")
+    trained = rows.sparkSession.createDataFrame(models, "season int, train_rows long, intercept double, weights array<double>")
+    margin = sum((F.col("weights")[i] * F.col(f) for i, f in enumerate(FEATURES)), F.col("intercept"))
+    every = materialize(rows.withColumn("season", season).join(F.broadcast(trained), "season").select(
+        "season", "game_date", "game_pk", "batter", (1 / (1 + F.exp(-margin))).alias("p"), "h"), "walk-forward-scores")
     days = materialize(daily_results(top_picks(every)).withColumn("season", season), "walk-forward-days")
     best = streak_runs(days, partition=["season"]).groupBy("season").agg(F.max("length").alias("best_streak"))
     picks = days.groupBy("season").agg(F.sum("n_picks").alias("picks"), (F.sum("hits") / F.sum("n_picks")).alias("pick_accuracy"))
-    trained = rows.sparkSession.createDataFrame(list(train_rows.items()), "season int, train_rows long")
     return (every.groupBy("season").agg(F.count_distinct("game_date").alias("game_days"), F.avg(F.col("h").cast("double")).alias("hit_rate"))
-            .join(trained, "season").join(picks, "season").join(best, "season", "left")
+            .join(trained.select("season", "train_rows"), "season").join(picks, "season").join(best, "season", "left")
             .select("season", "train_rows", "game_days", "picks", "hit_rate", "pick_accuracy",
                     F.coalesce("best_streak", F.lit(0)).cast("long").alias("best_streak")))
 
