@@ -86,3 +86,10 @@ def test_running_before_equals_cumulative_sum(spark):
     pdf = pdf.set_index("seq")
     assert (got.loc[pdf.index, "n"] == pdf["n_w"]).all()
     assert (got.loc[pdf.index, "flag"] == pdf["flag_w"]).all()
+
+
+def test_a_snapshot_shuffles_its_rows_once(spark, capsys):
+    df = spark.createDataFrame(_random_rows(5), "ent long, day date, game int, seq int, flag int, x double")
+    trailing_snapshot(df, ["ent"], "day", ["game", "seq"], 10, {"flag": F.col("flag"), "x": F.col("x")}, ("x",)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
