@@ -14,7 +14,7 @@ from streakline.operators.islands import streak_runs
 from streakline.operators.validation import cross_validate
 from streakline.plans.backtest import daily_results, top_picks
 from streakline.plans.enrich import enriched_table
-from streakline.plans.features import FEATURES, build_model_input, model_input_rows
+from streakline.plans.features import FEATURES, build_model_input, model_input_by_window
 from streakline.plans.model import (
     CLASSIFIERS, LABEL, REG_PARAMS, accuracy_report, backtest_scored, components_needed, fit_classifier, labelled, load_classifier,
     model_path, score_rows, split_dates, train_classifier,
@@ -149,7 +149,7 @@ WINDOWS = [(30, 120), (50, 200), (100, 400)]
 def compare_windows(enhanced: DataFrame, windows: list[tuple[int, int]] = WINDOWS) -> DataFrame:
     """Train the logistic classifier once per setting, on the batter games that every setting has features of."""
     keys = ["game_pk", "home", "batter"]
-    tables = [materialize(model_input_rows(enhanced, *setting), "window-features") for setting in windows]
+    tables = [materialize(rows, "window-features") for rows in model_input_by_window(enhanced, windows)]
     shared = tables[0].select(keys)
     for table in tables[1:]:
         shared = shared.join(table.select(keys), keys, "left_semi")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from streakline.operators.trailing import running_before, trailing_as_of, trailing_snapshot
+from streakline.operators.trailing import running_before, trailing_as_of, trailing_snapshot, trailing_snapshots
 
 
 def _random_rows(seed: int, n: int = 600):
@@ -93,3 +93,15 @@ def test_a_snapshot_shuffles_its_rows_once(spark, capsys):
     trailing_snapshot(df, ["ent"], "day", ["game", "seq"], 10, {"flag": F.col("flag"), "x": F.col("x")}, ("x",)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_window_sizes_share_one_shuffle(spark, capsys):
+    rows = spark.range(400).select((F.col("id") % 3).alias("who"), F.expr("date_add(date'2024-01-01', int(id / 7))").alias("day"), "id",
+                                   (F.col("id") % 5 / 8).alias("x"))
+    given = (["who"], "day", ["id"])
+    both = trailing_snapshots(rows, *given, [4, 50], {"x": F.col("x")}, ("x",))
+    for n in (4, 50):
+        alone = trailing_snapshot(rows, *given, n, {"x": F.col("x")}, ("x",))
+        assert sorted(alone.collect()) == sorted(both.select("who", "day", f"rows_{n}", f"x_{n}").collect())
+    both.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
