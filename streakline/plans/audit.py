@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streakline.constants import MIN_GAME_PA, MIN_GAMES, MIN_PA
 from streakline.plans.enrich import enhanced_at_bats, enriched_table
-from streakline.plans.features import FEATURES, families, family_lookups, game_day_rows, model_input_rows
+from streakline.plans.features import FEATURES, build_model_input, families, family_lookups, game_day_rows, model_input_rows
 from streakline.session import materialize
 from streakline.sources import read_raw
 
@@ -15,37 +15,31 @@ AUDIT_CUT = "2020-09-01"
 RELATIVE_TOLERANCE = 1e-9
 
 
-def long_values(rows: DataFrame) -> DataFrame:
-    """(game_date, game_pk, batter, feature, value) for the 36 features and the label as 1/0."""
-    cells = F.array(F.struct(F.lit("h").alias("feature"), F.col("h").cast("double").alias("value")),
-                    *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-                      for f in FEATURES])
-    return rows.select("game_date", "game_pk", "batter", F.explode(cells).alias("c")).select(
-        "game_date", "game_pk", "batter", "c.feature", "c.value")
+def value_changes(full: DataFrame, cut: DataFrame, cut_date) -> DataFrame:
+    """Feature values before `cut_date` that differ between two feature tables (or exist in one).
 
+    Whole rows are joined, and only then taken apart into the label as 1/0 and the 36 features.
+    """
+    names = ["h", *FEATURES]
 
-def value_changes(full: DataFrame, cut: DataFrame, cut_date) -> DataFrame:
-    """Feature values before `cut_date` that differ between two feature tables (or exist in one)."""
-    d = F.lit(cut_date).cast("date")
-    a = long_values(full.where(F.col("game_date") < d)).withColumnRenamed("value", "full_value") \
-        .withColumnRenamed("game_date", "_d1")
-    b = long_values(cut.where(F.col("game_date") < d)).withColumnRenamed("value", "cut_value") \
-        .withColumnRenamed("game_date", "_d2")
-    joined = a.join(b, ["game_pk", "batter", "feature"], "full")
+    def earlier(rows: DataFrame, side: str) -> DataFrame:
+        return rows.where(F.col("game_date") < F.lit(cut_date).cast("date")).select(
+            "game_pk", "batter", F.array(*[F.col(n).cast("double") for n in names]).alias(side))
+    cells = F.array(*[F.struct(F.lit(n).alias("feature"), F.col("_full")[i].alias("full_value"), F.col("_cut")[i].alias("cut_value"))
+                      for i, n in enumerate(names)])
     fa, fb = F.col("full_value"), F.col("cut_value")
     scale = F.greatest(F.abs(fa), F.abs(fb))
     differs = (fa.isNull() != fb.isNull()) | (F.abs(fa - fb) > F.lit(RELATIVE_TOLERANCE) * scale)
-    return joined.where(F.coalesce(differs, F.lit(False))).select(
-        "game_pk", "batter", "feature", "full_value", "cut_value")
+    return (earlier(full, "_full").join(earlier(cut, "_cut"), ["game_pk", "batter"], "full")
+            .select("game_pk", "batter", F.explode(cells).alias("cell")).select("game_pk", "batter", "cell.*")
+            .where(F.coalesce(differs, F.lit(False))))
 
 
 def feature_leak_audit(spark: SparkSession, source_dir: str, cut_date: str = AUDIT_CUT) -> DataFrame:
     """Every feature value of a date before `cut_date` that changes when the feed is cut there."""
-    feed = read_raw(spark, source_dir, "pa_feed")
-    full = model_input_rows(materialize(enhanced_at_bats(spark, source_dir, feed)))
-    cut_feed = feed.where(F.col("game_date") < F.lit(cut_date).cast("date"))
+    cut_feed = read_raw(spark, source_dir, "pa_feed").where(F.col("game_date") < F.lit(cut_date).cast("date"))
     cut = model_input_rows(materialize(enhanced_at_bats(spark, source_dir, cut_feed)))
-    return value_changes(full, cut, cut_date)
+    return value_changes(build_model_input(spark, source_dir), cut, cut_date)
 
 
 # ---------------------------------------------------------------- batter games without a feature row
