@@ -6,6 +6,7 @@ import math
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from streakline.plans import features, model
@@ -121,3 +122,20 @@ def test_network_beats_the_base_rate_law(spark, sf01):
 def test_correlations_without_rows_are_null(spark, rows):
     out = model.correlations(rows.limit(1)).collect()
     assert len(out) == 630 and all(r["corr"] is None for r in out)
+
+
+def test_a_classifier_gets_its_training_rows_in_equal_shares(spark):
+    values = {name: (F.rand(i) if i else F.col("id")) for i, name in enumerate(features.FEATURES)}
+    rows = spark.range(4000, numPartitions=1).withColumns(values | {
+        "game_date": F.date_add(F.lit("2024-04-01").cast("date"), (F.col("id") % 20).cast("int")), "h": F.rand(99) < 0.6})
+    seen = {}
+
+    def fit(train):
+        seen["columns"] = set(train.columns)
+        seen["shares"] = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+        return LogisticRegression(maxIter=1).fit(train)
+
+    assert model.fit_classifier(rows, model.split_dates(rows), model.Classifier(fit))
+    assert seen["columns"] == {"game_date", "features", "label"}
+    assert len(seen["shares"]) == 2 * spark.sparkContext.defaultParallelism and sum(seen["shares"]) == 14 * 200
+    assert max(seen["shares"]) <= 1.1 * min(seen["shares"])
