@@ -8,9 +8,11 @@ import re
 import uuid
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from streakline.llm import similar_sets
 from streakline.llm.line_dedup import MIN_LINES, MIN_WORDS, remove_repeated_lines
-from streakline.llm.repeats import LENGTH, remove_repeats
+from streakline.llm.repeats import LENGTH, remove_repeats, rows_that_share
 from streakline.llm.similar_sets import similar_documents
 
 SCHEMA = "doc_id long, text string"
@@ -107,6 +109,23 @@ def test_repeated_strings_equal_all_windows(spark):
     assert got == brute_force_repeats(rows)
 
 
+def test_rows_of_a_frequent_value_are_dealt_over_tasks(spark):
+    value = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") < 100, F.col("id") % 10).otherwise(F.col("id"))
+    rows = spark.range(0, 40000, 1, 8).select("id", value.alias("core"))
+    small = {"skewJoin.skewedPartitionThresholdInBytes": "10k", "skewJoin.skewedPartitionFactor": "2",
+             "advisoryPartitionSizeInBytes": "10k"}
+    before = {f"spark.sql.adaptive.{k}": spark.conf.get(f"spark.sql.adaptive.{k}") for k in small}
+    try:
+        for name, size in small.items():
+            spark.conf.set(f"spark.sql.adaptive.{name}", size)
+        found = rows_that_share(rows, "core").select("id", "core", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    assert sorted(r["id"] for r in found) == [i for i in range(40000) if i % 2 == 0 or i < 100]
+    assert len({r["task"] for r in found if r["core"] == -1}) > 1
+
+
 def test_repeated_strings_of_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
