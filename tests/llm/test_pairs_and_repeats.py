@@ -112,12 +112,12 @@ def test_repeated_strings_equal_all_windows(spark):
 def test_rows_of_a_frequent_value_are_dealt_over_tasks(spark):
     value = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") < 100, F.col("id") % 10).otherwise(F.col("id"))
     rows = spark.range(0, 40000, 1, 8).select("id", value.alias("core"))
-    small = {"skewJoin.skewedPartitionThresholdInBytes": "10k", "skewJoin.skewedPartitionFactor": "2",
-             "advisoryPartitionSizeInBytes": "10k"}
-    before = {f"spark.sql.adaptive.{k}": spark.conf.get(f"spark.sql.adaptive.{k}") for k in small}
+    small = {"adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "adaptive.skewJoin.skewedPartitionFactor": "2",
+             "adaptive.advisoryPartitionSizeInBytes": "10k", "autoBroadcastJoinThreshold": "-1"}
+    before = {f"spark.sql.{k}": spark.conf.get(f"spark.sql.{k}") for k in small}
     try:
         for name, size in small.items():
-            spark.conf.set(f"spark.sql.adaptive.{name}", size)
+            spark.conf.set(f"spark.sql.{name}", size)
         found = rows_that_share(rows, "core").select("id", "core", F.spark_partition_id().alias("task")).collect()
     finally:
         for name, size in before.items():
